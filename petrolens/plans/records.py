@@ -98,4 +98,4 @@ def build_field_records(spark: SparkSession, cells: DataFrame, out_dir: str) ->
 
 def field_records_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed yearly field records of a data folder's cell export."""
-    return build_field_records(spark, read_cells(spark, data_dir), job_dir(spark, "field_records"))
+    return build_field_records(spark, read_cells(spark, data_dir), job_dir(spark, "field_records", data_dir))

@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what the queries with an exact answer return."""
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -191,7 +191,7 @@ def read_year(spark: SparkSession, path: str, spec: SegmentSpec, year: int | Non
 
 
 def _segment_job(spark: SparkSession, data_dir: str, spec: SegmentSpec, year: int) -> DataFrame:
-    return run_segmentation(spark, read_cells(spark, data_dir), spec, year, job_dir(spark, f"segment_{spec.name}"))
+    return run_segmentation(spark, read_cells(spark, data_dir), spec, year, job_dir(spark, f"segment_{spec.name}", data_dir))
 
 
 DEFAULT_YEAR = 2010
@@ -241,7 +241,7 @@ def segment_area_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     each year's partition.
     """
     spec = SEGMENTS["area"]
-    out_dir = job_dir(spark, "segment_area_all_years")
+    out_dir = job_dir(spark, "segment_area_all_years", data_dir)
     prepared = prepare(read_cells(spark, data_dir), spec, year_rule="integer").where(
         F.col("year").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -287,3 +287,16 @@ def segment_label_summary(spark: SparkSession, data_dir: str, year: int = DEFAUL
         .join(F.broadcast(areas), "area_id", "left")
     )
     return joined.groupBy("area_name", "cluster_type").agg(F.count("*").alias("fields"))
+
+
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate area quartiles per year, as cheap class boundaries.
+
+    ``percentile_approx`` keeps a bounded summary per year and task (rank
+    error about n / accuracy), merged on the map side.
+    """
+    prepared = prepare(read_cells(spark, data_dir), SEGMENTS["area"], year_rule="integer")
+    usable = prepared.where(F.col("year").isNotNull() & F.col("reason").isNull())
+    q = F.percentile_approx("area", [0.25, 0.5, 0.75], accuracy)
+    return usable.groupBy("year").agg(F.count("*").alias("n"), q.alias("_q")).select(
+        "year", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))

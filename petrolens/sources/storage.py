@@ -10,6 +10,7 @@ crash never mixes with the leftovers of the failed attempt.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -34,8 +35,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    return posixpath.join(work_root(spark), "petrolens", job)
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Output folder of a job; ``source`` (the input folder) keeps the state of
+    runs over different inputs apart."""
+    base = posixpath.join(work_root(spark), "petrolens", job)
+    if source is None:
+        return base
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return posixpath.join(base, tag)
 
 
 def _fs(spark: SparkSession, path: str):
