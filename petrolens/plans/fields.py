@@ -238,3 +238,104 @@ def time_range(spark: SparkSession, data_dir: str, lo="2017-03-01", hi="2017-04-
     """Edits strictly between two instants (texts are midnights)."""
     edits = _edits(spark, data_dir)
     return search.apply(edits, search.time_range("edited_at", lo, hi)).select(*EDIT_LISTING)
+
+
+# DuckDB SQL stating the exact results of the jobs above.
+FIELD_COLUMNS_SQL = "id, province_id, company_id, name, field_code, longitude, latitude, status"
+
+FIELDS_WITH_COORDINATES_SQL = f"""
+SELECT {FIELD_COLUMNS_SQL} FROM oil_fields
+WHERE longitude IS NOT NULL AND longitude <> '' AND latitude IS NOT NULL AND latitude <> ''
+"""
+
+FIELDS_PROVINCE_7_PRODUCING_SQL = f"SELECT {FIELD_COLUMNS_SQL} FROM oil_fields WHERE province_id = 7 AND status = 0"
+
+FIELDS_NAMED_KELPAX_PRODUCING_SQL = (
+    f"SELECT {FIELD_COLUMNS_SQL} FROM oil_fields WHERE name = 'Kelpax Block' AND status = 0"
+)
+
+FIELDS_NAME_CONTAINS_GAS_F_SQL = f"SELECT {FIELD_COLUMNS_SQL} FROM oil_fields WHERE lower(name) LIKE '%gas f%'"
+
+FIELDS_PAGE_3_SQL = """
+SELECT * FROM (SELECT row_number() OVER (ORDER BY field_code, id) AS pos, id, field_code, name FROM oil_fields)
+WHERE pos BETWEEN 51 AND 75
+"""
+
+FIELDS_PAGE_SUMMARY_SQL = """
+WITH n AS (SELECT count(*) AS rows, CAST(ceil(count(*) / 10.0) AS BIGINT) AS pages FROM oil_fields),
+c AS (SELECT rows, pages, CASE WHEN pages = 0 THEN 0 ELSE least(greatest(9, 1), pages) END AS current FROM n)
+SELECT rows, pages, 1 AS first, greatest(current - 1, 1) AS previous, current,
+       least(current + 1, pages) AS next, pages AS last
+FROM c
+"""
+
+COMPANY_1_SHUT_IN_TO_ABANDONED_SQL = f"""
+SELECT id, province_id, company_id, name, field_code, longitude, latitude,
+       CASE WHEN company_id = 1 AND status = 1 THEN 2 ELSE status END AS status
+FROM oil_fields
+"""
+
+_WINNING_UPSERTS = """
+SELECT * FROM (SELECT DISTINCT * FROM field_edits WHERE batch_no = {b} AND action = 'upsert'
+               AND oil_field_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY oil_field_id ORDER BY edited_at DESC, edit_id DESC) = 1
+"""
+
+PATCH_BATCH_2_SQL = f"""
+WITH w AS ({_WINNING_UPSERTS.format(b=2)})
+SELECT f.id, coalesce(w.province_id, f.province_id) AS province_id,
+       coalesce(w.company_id, f.company_id) AS company_id, coalesce(w.name, f.name) AS name, f.field_code,
+       coalesce(w.longitude, f.longitude) AS longitude, coalesce(w.latitude, f.latitude) AS latitude,
+       coalesce(w.status, f.status) AS status
+FROM oil_fields f LEFT JOIN w ON w.oil_field_id = f.id
+"""
+
+AUDIT_BATCH_3_SQL = f"""
+WITH w AS ({_WINNING_UPSERTS.format(b=3)})
+SELECT f.id, coalesce(w.name, f.name) AS name, coalesce(w.province_id, f.province_id) AS province_id,
+       coalesce(w.company_id, f.company_id) AS company_id, coalesce(w.status, f.status) AS status,
+       w.edited_at AS created_at, w.edited_by AS created_by, w.edited_at AS updated_at,
+       w.edited_by AS updated_by, false AS disabled
+FROM oil_fields f JOIN w ON w.oil_field_id = f.id
+"""
+
+UPDATE_BATCH_1_SQL = f"""
+WITH w AS ({_WINNING_UPSERTS.format(b=1)})
+SELECT f.id,
+       CASE WHEN w.oil_field_id IS NULL THEN f.province_id ELSE w.province_id END AS province_id,
+       CASE WHEN w.oil_field_id IS NULL THEN f.company_id ELSE w.company_id END AS company_id,
+       CASE WHEN w.oil_field_id IS NULL THEN f.name ELSE w.name END AS name,
+       CASE WHEN w.oil_field_id IS NULL THEN f.field_code ELSE w.field_code END AS field_code,
+       CASE WHEN w.oil_field_id IS NULL THEN f.longitude ELSE w.longitude END AS longitude,
+       CASE WHEN w.oil_field_id IS NULL THEN f.latitude ELSE w.latitude END AS latitude,
+       CASE WHEN w.oil_field_id IS NULL THEN f.status ELSE w.status END AS status
+FROM oil_fields f LEFT JOIN w ON w.oil_field_id = f.id
+"""
+
+WITHOUT_DELETED_FIELDS_SQL = f"""
+SELECT {FIELD_COLUMNS_SQL} FROM oil_fields
+WHERE id NOT IN (SELECT oil_field_id FROM field_edits WHERE action = 'delete' AND oil_field_id IS NOT NULL)
+"""
+
+_EDIT_LISTING_SQL = "edit_id, batch_no, oil_field_id, action, field_code, edited_by, edited_at"
+
+EDITS_IN_MARCH_2017_SQL = f"""
+SELECT {_EDIT_LISTING_SQL} FROM field_edits
+WHERE edited_at >= TIMESTAMP '2017-03-01 00:00:00' AND edited_at < TIMESTAMP '2017-04-01 00:00:00'
+"""
+
+EDITS_BETWEEN_MARCH_AND_APRIL_SQL = f"""
+SELECT {_EDIT_LISTING_SQL} FROM field_edits
+WHERE edited_at > TIMESTAMP '2017-03-01 00:00:00' AND edited_at < TIMESTAMP '2017-04-01 00:00:00'
+"""
+
+BLOCK_EDITS_PAGE_2_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY edited_at DESC, edit_id, batch_no, oil_field_id, action, field_code, name,
+                                     province_id, company_id, longitude, latitude, status, edited_by) AS pos,
+         edit_id, name, edited_by, edited_at
+  FROM field_edits
+  WHERE lower(name) LIKE '%block%'
+    AND edited_at >= TIMESTAMP '2017-02-01 00:00:00' AND edited_at < TIMESTAMP '2017-05-01 00:00:00')
+WHERE pos BETWEEN 21 AND 40
+"""

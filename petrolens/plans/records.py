@@ -99,3 +99,31 @@ def build_field_records(spark: SparkSession, cells: DataFrame, out_dir: str) ->
 def field_records_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed yearly field records of a data folder's cell export."""
     return build_field_records(spark, read_cells(spark, data_dir), job_dir(spark, "field_records", data_dir))
+
+
+# DuckDB SQL stating the exact result of ``field_records_build``.
+def _duck_number(c: str) -> str:
+    t = f"trim({c}, ' ')"
+    ok = rf"regexp_full_match({t}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    return f"(CASE WHEN {ok} AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+_PIVOT = ",\n       ".join(
+    f"max(value) FILTER (WHERE qualifier = '{q}') AS {n}"
+    for q, n in [(YEAR_QUALIFIER, "nf")] + TEXT_QUALIFIERS + NUMBER_QUALIFIERS
+)
+_INVALID = ", ".join(
+    f"CASE WHEN {n} IS NOT NULL AND {_duck_number(n)} IS NULL THEN '{q}' END" for q, n in sorted(NUMBER_QUALIFIERS)
+)
+
+FIELD_RECORDS_SQL = f"""
+WITH cur AS (
+  SELECT row_key, qualifier, value FROM field_cells WHERE family = 'info'
+  QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY version DESC) = 1),
+p AS (SELECT row_key, {_PIVOT} FROM cur GROUP BY row_key)
+SELECT row_key, CAST(trim(nf, ' ') AS INTEGER) AS year,
+       {", ".join(n for _, n in TEXT_QUALIFIERS)},
+       {", ".join(f"{_duck_number(n)} AS {n}" for _, n in NUMBER_QUALIFIERS)},
+       list_filter([{_INVALID}], lambda x: x IS NOT NULL) AS invalid_columns
+FROM p WHERE regexp_full_match(trim(nf, ' '), '[0-9]{{4}}')
+"""

@@ -152,3 +152,76 @@ def nest_children(spark: SparkSession, data_dir: str) -> DataFrame:
     provinces = read_table(spark, data_dir, "provinces").select("id", "name")
     fields = read_table(spark, data_dir, "oil_fields")
     return relations.nest_children(provinces, fields, "province_id", ["id", "name", "field_code"], out="fields")
+
+
+# DuckDB SQL stating the exact results of the jobs above.
+_LAST_ENTERED = """
+SELECT * FROM field_status
+QUALIFY row_number() OVER (PARTITION BY oil_field_id, year ORDER BY id DESC) = 1
+"""
+
+DEDUPED_STATUS_SQL = f"""
+SELECT id, oil_field_id, year, status, recovery_degree, water_cut, annual_output, developed_proven
+FROM ({_LAST_ENTERED})
+"""
+
+WATER_CUT_TREND_SQL = f"""
+SELECT oil_field_id, year, water_cut,
+       lag(year) OVER (PARTITION BY oil_field_id ORDER BY year) AS prev_year,
+       water_cut - lag(water_cut) OVER (PARTITION BY oil_field_id ORDER BY year) AS change
+FROM ({_LAST_ENTERED})
+"""
+
+COMPANY_RESERVES_SQL = """
+WITH latest AS (
+  SELECT oil_field_id, developed_proven FROM field_status
+  QUALIFY row_number() OVER (PARTITION BY oil_field_id ORDER BY year DESC, id DESC) = 1),
+per AS (
+  SELECT f.company_id, count(*) AS fields, sum(l.developed_proven) AS total
+  FROM oil_fields f LEFT JOIN latest l ON l.oil_field_id = f.id GROUP BY f.company_id)
+SELECT c.id AS company_id, c.name AS company_name, coalesce(p.fields, 0) AS fields,
+       p.total AS developed_proven_total
+FROM companies c LEFT JOIN per p ON p.company_id = c.id
+"""
+
+PROVINCE_ROLLUP_SQL = f"""
+SELECT f.province_id, s.year, count(DISTINCT s.oil_field_id) AS fields,
+       avg(s.water_cut) AS avg_water_cut, sum(s.annual_output) AS total_output
+FROM ({_LAST_ENTERED}) s JOIN oil_fields f ON f.id = s.oil_field_id
+GROUP BY f.province_id, s.year
+"""
+
+STATUS_PAGE_2010_SQL = """
+WITH q AS (SELECT id, oil_field_id, year, status FROM field_status WHERE year = 2010),
+n AS (SELECT count(*) AS total_rows FROM q),
+r AS (SELECT row_number() OVER (ORDER BY oil_field_id, id) AS pos, * FROM q)
+SELECT r.pos, r.id, r.oil_field_id, r.year, r.status, n.total_rows,
+       CAST(ceil(n.total_rows / 100.0) AS BIGINT) AS pages
+FROM r, n WHERE r.pos BETWEEN 101 AND 200
+"""
+
+WATER_CUT_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY water_cut, id) AS pos, id, oil_field_id, year, water_cut FROM field_status
+"""
+
+LATEST_SHUT_IN_SQL = """
+SELECT id, oil_field_id, year, status, water_cut FROM field_status WHERE status = 1
+ORDER BY year DESC, id LIMIT 1
+"""
+
+TOP_50_WATER_CUT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY water_cut DESC, id) AS INTEGER) AS pos, id, oil_field_id, year, water_cut
+FROM field_status ORDER BY water_cut DESC, id LIMIT 50
+"""
+
+FIELD_COMPANY_SQL = """
+SELECT f.id, f.field_code, f.name, f.company_id, c.name AS company_name
+FROM oil_fields f LEFT JOIN companies c ON c.id = f.company_id
+"""
+
+STATUS_HIERARCHY_SQL = """
+SELECT s.id, s.year, s.oil_field_id, f.field_code, f.name AS field_name, p.name AS province_name,
+       a.name AS area_name
+FROM field_status s LEFT JOIN oil_fields f ON f.id = s.oil_field_id
+LEFT JOIN provinces p ON p.id = f.province_id LEFT JOIN areas a ON a.id = p.area_id
+"""

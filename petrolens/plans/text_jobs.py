@@ -73,3 +73,51 @@ def coactor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_coactor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.approx_coactor_degree(_cast_lines(spark, data_dir))
+
+
+# DuckDB SQL stating the exact results of the jobs above.  Lines split on
+# U+0020 with trailing empty tokens dropped; a line of spaces has no tokens.
+DUCKDB_TOKENS = (
+    "CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(line, ' '), ' ') END"
+)
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({DUCKDB_TOKENS}) AS word FROM text_lines) GROUP BY word
+"""
+
+TOP_100_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM c ORDER BY count DESC, word LIMIT 100
+"""
+
+TOTAL_UTF16_LENGTH_SQL = r"""
+SELECT CAST(coalesce(sum(length(line) + len(regexp_extract_all(line, '[\x{10000}-\x{10FFFF}]'))), 0) AS BIGINT)
+       AS total_length
+FROM text_lines
+"""
+
+TEXT_WIDTH_SQL = r"""
+SELECT path, line_no,
+       CAST(length(line) + len(regexp_extract_all(line, '[\x{0391}-\x{FFE5}]'))
+            + 3 * len(regexp_extract_all(line, '[\x{10000}-\x{10FFFF}]')) AS BIGINT) AS width
+FROM text_lines
+"""
+
+_PAIRS = f"""
+WITH t AS (SELECT {DUCKDB_TOKENS} AS tok FROM cast_lines),
+i AS (SELECT tok, unnest(range(1, len(tok) + 1)) AS i FROM t),
+p AS (SELECT tok[i] AS src, unnest(tok[1:i - 1]) AS dst FROM i)
+"""
+
+PAIRS_SQL = _PAIRS + "SELECT src, dst FROM p"
+DISTINCT_PAIRS_SQL = _PAIRS + "SELECT DISTINCT src, dst FROM p"
+PAIR_COUNTS_SQL = _PAIRS + "SELECT src, dst, count(*) AS n FROM p GROUP BY src, dst"
+
+COACTOR_DEGREE_SQL = f"""
+WITH t AS (SELECT list_distinct(list_filter({DUCKDB_TOKENS}, lambda x: x <> '')) AS m FROM cast_lines),
+e AS (SELECT unnest(m) AS a, m FROM t),
+p AS (SELECT a, unnest(m) AS b FROM e)
+SELECT a AS performer, count(DISTINCT b) FILTER (WHERE b <> a) AS partners FROM p GROUP BY a
+"""

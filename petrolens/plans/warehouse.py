@@ -99,3 +99,48 @@ def param_query(spark: SparkSession, data_dir: str, text: str = PARAM_QUERY_TEXT
     args = {"year": 2010, "status": 0} if args is None else args
     register_views(spark, data_dir, ["oil_fields", "field_status"])
     return spark.sql(text, args=args)
+
+
+# DuckDB SQL stating the exact results of the jobs above.
+FIELD_CODE_ORPHANS_SQL = """
+WITH known AS (SELECT DISTINCT value AS field_code FROM (
+  SELECT value FROM field_cells WHERE family = 'info' AND qualifier = 'YQTBM'
+  QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY version DESC) = 1) WHERE value IS NOT NULL)
+SELECT field_code, 'no_field' AS side FROM known WHERE field_code NOT IN (SELECT field_code FROM oil_fields)
+UNION ALL
+SELECT DISTINCT field_code, 'no_records' FROM oil_fields WHERE field_code NOT IN (SELECT field_code FROM known)
+"""
+
+DIMENSION_VIOLATIONS_SQL = """
+WITH problems AS (
+  SELECT 'areas' AS table_name, id, 'duplicate id' AS problem FROM areas GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'provinces', id, 'duplicate id' FROM provinces GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'companies', id, 'duplicate id' FROM companies GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'oil_fields', id, 'duplicate id' FROM oil_fields GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'field_status', id, 'duplicate id' FROM field_status GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'areas', id, 'null column' FROM areas WHERE id IS NULL OR name IS NULL OR status IS NULL
+  UNION ALL SELECT 'provinces', id, 'null column' FROM provinces
+    WHERE id IS NULL OR area_id IS NULL OR name IS NULL OR status IS NULL
+  UNION ALL SELECT 'companies', id, 'null column' FROM companies WHERE id IS NULL OR name IS NULL OR status IS NULL
+  UNION ALL SELECT 'oil_fields', id, 'null column' FROM oil_fields
+    WHERE id IS NULL OR province_id IS NULL OR company_id IS NULL OR name IS NULL OR field_code IS NULL
+       OR longitude IS NULL OR latitude IS NULL OR status IS NULL
+  UNION ALL SELECT 'field_status', id, 'null column' FROM field_status
+    WHERE id IS NULL OR oil_field_id IS NULL OR year IS NULL OR status IS NULL OR recovery_degree IS NULL
+       OR reserve_ratio IS NULL OR water_cut IS NULL OR annual_output IS NULL OR developed_proven IS NULL
+       OR undeveloped_proven IS NULL OR developed_tech_recoverable IS NULL
+       OR undeveloped_tech_recoverable IS NULL OR developed_econ_recoverable IS NULL
+       OR undeveloped_econ_recoverable IS NULL
+  UNION ALL SELECT 'provinces', id, 'missing parent' FROM provinces p
+    WHERE NOT EXISTS (SELECT 1 FROM areas a WHERE a.id = p.area_id)
+  UNION ALL SELECT 'oil_fields', id, 'missing parent' FROM oil_fields f
+    WHERE NOT EXISTS (SELECT 1 FROM provinces p WHERE p.id = f.province_id)
+  UNION ALL SELECT 'oil_fields', id, 'missing parent' FROM oil_fields f
+    WHERE NOT EXISTS (SELECT 1 FROM companies c WHERE c.id = f.company_id)
+  UNION ALL SELECT 'field_status', id, 'missing parent' FROM field_status s
+    WHERE NOT EXISTS (SELECT 1 FROM oil_fields f WHERE f.id = s.oil_field_id)
+  UNION ALL SELECT 'field_status', id, 'duplicate field year' FROM (
+    SELECT id, row_number() OVER (PARTITION BY oil_field_id, year ORDER BY id) AS r FROM field_status
+    WHERE oil_field_id IS NOT NULL AND year IS NOT NULL) WHERE r > 1)
+SELECT DISTINCT table_name, CAST(id AS BIGINT) AS id, problem FROM problems
+"""

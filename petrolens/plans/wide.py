@@ -116,3 +116,108 @@ def put_cells(spark: SparkSession, cells: DataFrame, puts: DataFrame, table_dir:
     version = batches.write(stamped)
     view = C.put_cells(base, batches.read(version))
     return view.select("row_key", "family", "qualifier", "value")
+
+
+# DuckDB SQL stating the exact results of the jobs above, over the input
+# tables registered as views under their names.
+CURRENT_CELLS_SQL = """
+SELECT row_key, family, qualifier, version, value FROM field_cells
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) = 1
+"""
+
+DUCKDB_DECIMAL = r"regexp_full_match(trim({c}, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+DUCKDB_FINITE = (
+    "CASE WHEN " + DUCKDB_DECIMAL + " AND isfinite(TRY_CAST(trim({c}, ' ') AS DOUBLE)) "
+    "THEN TRY_CAST(trim({c}, ' ') AS DOUBLE) END"
+)
+
+WIDE_PROJECT_SQL = f"""
+WITH cur AS ({CURRENT_CELLS_SQL})
+SELECT row_key,
+       max(value) FILTER (WHERE qualifier = 'YQTBM') AS "YQTBM",
+       max(value) FILTER (WHERE qualifier = 'MJ') AS "MJ",
+       max(value) FILTER (WHERE qualifier = 'ZHHSL') AS "ZHHSL"
+FROM cur WHERE family = 'info' AND qualifier IN ('YQTBM', 'MJ', 'ZHHSL')
+GROUP BY row_key
+"""
+
+
+def _value_filter_sql(qualifier: str, condition: str) -> str:
+    return f"""
+WITH cur AS ({CURRENT_CELLS_SQL}),
+keys AS (SELECT DISTINCT row_key FROM field_cells),
+v AS (SELECT row_key, value FROM cur WHERE family = 'info' AND qualifier = '{qualifier}')
+SELECT k.row_key, v.value FROM keys k LEFT JOIN v USING (row_key)
+WHERE v.value IS NULL OR ({condition})
+"""
+
+
+COMPARE_BELOW_9_SQL = _value_filter_sql("MJ", "v.value < '9'")
+REGEX_GAS_OR_OILFIELD_SQL = _value_filter_sql("YQTMC", "regexp_matches(v.value, '(?s)(?i)gas|油田')")
+PREFIX_TAR_SQL = _value_filter_sql("PDMC", "starts_with(v.value, 'Tar')")
+SUBSTRING_SAND_SQL = _value_filter_sql("YX", "contains(lower(v.value), 'sand')")
+
+KEYSET_PAGE_SQL = f"""
+WITH cur AS ({CURRENT_CELLS_SQL}),
+keys AS (SELECT DISTINCT row_key FROM field_cells WHERE row_key >= '80' ORDER BY row_key LIMIT 500),
+ranked AS (SELECT row_key, CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS page_rank FROM keys)
+SELECT r.page_rank, c.row_key, c.family, c.qualifier, c.version, c.value
+FROM cur c JOIN ranked r USING (row_key)
+"""
+
+DROP_LOG_FAMILY_SQL = "SELECT row_key, family, qualifier, version, value FROM field_cells WHERE family <> 'log'"
+
+DELETE_KEYS_ENDING_3_SQL = (
+    "SELECT row_key, family, qualifier, version, value FROM field_cells WHERE NOT ends_with(row_key, '3')"
+)
+
+ROW_KEYS_2003_SQL = f"WITH cur AS ({CURRENT_CELLS_SQL}) SELECT * FROM cur WHERE ends_with(row_key, '|2003')"
+
+DISTINCT_YEARS_SQL = f"""
+WITH cur AS ({CURRENT_CELLS_SQL})
+SELECT DISTINCT value AS nf FROM cur
+WHERE family = 'info' AND qualifier = 'NF' AND value IS NOT NULL ORDER BY nf
+"""
+
+FIELD_RECORD_COUNT_SQL = "SELECT count(DISTINCT row_key) AS rows FROM field_cells WHERE family = 'info'"
+
+COMPACT_THREE_VERSIONS_SQL = """
+SELECT row_key, family, qualifier, version, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) AS r
+  FROM (SELECT DISTINCT row_key, family, qualifier, version, value FROM field_cells))
+WHERE r <= 3
+"""
+
+PUT_CELLS_SQL = """
+WITH keys AS (SELECT DISTINCT row_key FROM field_cells),
+puts AS (
+  SELECT row_key, 'info' AS family, 'CHECKED' AS qualifier, 'yes' AS value FROM keys WHERE ends_with(row_key, '7')
+  UNION ALL SELECT row_key, 'info', 'MJ', '0' FROM keys WHERE ends_with(row_key, '1')
+  UNION ALL SELECT 'ff|YT99999999|2016', 'info', 'MJ', '0'),
+top AS (SELECT max(version) AS m FROM field_cells),
+allc AS (
+  SELECT row_key, family, qualifier, version, value FROM field_cells
+  UNION ALL SELECT p.row_key, p.family, p.qualifier, top.m + 1, p.value FROM puts p, top)
+SELECT row_key, family, qualifier, value FROM allc
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) = 1
+"""
+
+LOG_READINGS_SQL = f"""
+WITH cur AS (
+  SELECT row_key, qualifier, value FROM field_cells
+  WHERE family = 'log' AND regexp_full_match(qualifier, '[A-Z]+_[0-9]{{10}}')
+  QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY version DESC) = 1),
+typed AS (
+  SELECT row_key, split_part(qualifier, '_', 1) AS metric,
+         CAST(try_strptime(right(qualifier, 10), '%Y%m%d%H') AS TIMESTAMP) AS reading_hour,
+         {DUCKDB_FINITE.format(c='value')} AS value
+  FROM cur)
+SELECT * FROM typed WHERE reading_hour IS NOT NULL
+"""
+
+DAILY_READING_SUMMARY_SQL = f"""
+WITH r AS ({LOG_READINGS_SQL})
+SELECT row_key, metric, CAST(reading_hour AS DATE) AS day, count(*) AS readings, count(value) AS valid,
+       avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
+FROM r GROUP BY row_key, metric, CAST(reading_hour AS DATE)
+"""

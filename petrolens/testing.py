@@ -1,0 +1,69 @@
+"""Helpers to compare a Spark result with DuckDB SQL over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+
+def duckdb_rows(data_dir: str, sql: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+def _norm(v, digits: int):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        if v == 0:
+            return 0.0
+        return float(f"{v:.{digits}g}")
+    if isinstance(v, decimal.Decimal):
+        return _norm(float(v), digits)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, digits) for x in v)
+    return v
+
+
+def as_bag(rows, digits: int = 9) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+
+
+def compare(spark_df, data_dir: str, sql: str, digits: int = 9):
+    """Return (ok, message): same columns and same multiset of rows."""
+    cols, expected = duckdb_rows(data_dir, sql)
+    got_cols = spark_df.columns
+    if [c.lower() for c in got_cols] != [c.lower() for c in cols]:
+        return False, f"columns differ: {got_cols} vs {cols}"
+    got = as_bag(spark_df.collect(), digits)
+    exp = as_bag(expected, digits)
+    if got == exp:
+        return True, f"{sum(exp.values())} rows match"
+    missing = list((exp - got).items())[:3]
+    extra = list((got - exp).items())[:3]
+    return False, f"got {sum(got.values())} rows, expected {sum(exp.values())}; missing {missing}; extra {extra}"
