@@ -73,13 +73,15 @@ def _group_col(group_col: str | None) -> Column:
 
 
 def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | None = None,
-        max_rounds: int = 20, seed: int = 17) -> KMeansModel:
+        max_rounds: int = 20, seed: int = 17, tolerance: float = 1e-12) -> KMeansModel:
     """Fit one k-means model per group value (or one overall).
 
     ``points`` holds ``features`` (array<double> of one width) and, optionally,
     ``group_col``.  ``k`` is an int or a dict group -> k.  ``id_cols`` name a
     stable identity of each row used to draw the start; without them the
-    vector itself is hashed.
+    vector itself is hashed.  A group stops refining once no centre moves
+    by more than ``tolerance`` relative to its size: its assignment is then
+    stable, and further rounds would only repeat it.
     """
     g = _group_col(group_col)
     ident = [F.col(c) for c in id_cols] if id_cols else [F.col(features)]
@@ -87,17 +89,15 @@ def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | Non
         g.alias("_g"), F.col(features).alias("_x"), F.xxhash64(*ident, F.lit(seed)).alias("_h"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        groups = [r["_g"] for r in pts.select("_g").distinct().collect()]
-        k_of = {grp: (k[grp] if isinstance(k, dict) else int(k)) for grp in groups}
-        centers = _kmeans_pp_start(pts, k_of, seed)
+        centers = _kmeans_pp_start(pts, k, seed)
+        groups = list(centers)
         rounds = 0
         done = {grp: False for grp in groups}
         while rounds < max_rounds and not all(done.values()):
             new = _lloyd_round(pts, centers)
             rounds += 1
             for grp in groups:
-                if new[grp] == centers[grp]:
-                    done[grp] = True
+                done[grp] = _settled(centers[grp], new[grp], tolerance)
             centers = new
         return KMeansModel({grp: sorted(cs) for grp, cs in centers.items()}, rounds, done)
     finally:
@@ -110,31 +110,49 @@ def _uniform(h: Column, salt: int) -> Column:
     return ((mixed.bitwiseAND(F.lit(_MANTISSA))).cast("double") + 0.5) / float(1 << 53)
 
 
-def _kmeans_pp_start(pts: DataFrame, k_of: dict, seed: int) -> dict:
+def _settled(old, new, tolerance: float) -> bool:
+    for a, b in zip(old, new):
+        scale = 1.0 + sum(x * x for x in a)
+        if sum((x - y) ** 2 for x, y in zip(a, b)) > (tolerance ** 2) * scale:
+            return False
+    return True
+
+
+def _kmeans_pp_start(pts: DataFrame, k, seed: int) -> dict:
     """k-means++ seeding: each next centre drawn with probability ~ D^2.
 
     Weighted choice by the largest ``log(u) / D^2`` (exponential keys), one
-    aggregate per drawn centre for all groups at once.  When every point
-    already sits on a centre the group repeats a centre.
+    aggregate per drawn centre for all groups at once; the first draw also
+    finds the groups.  When every point already sits on a centre the group
+    repeats a centre.
     """
-    centers = {grp: [] for grp in k_of}
-    for j in range(max(k_of.values(), default=0)):
-        wanting = [grp for grp, kk in k_of.items() if kk > j]
-        if not wanting:
+    centers: dict = {}
+    k_of: dict = {}
+    j = 0
+    while True:
+        wanting = [grp for grp, kk in k_of.items() if kk > j] if j else None
+        if j and not wanting:
             break
         u = _uniform(F.col("_h"), seed * 1000 + j)
         if j == 0:
             key = u
+            source = pts
         else:
-            d2 = nearest(F.col("_x"), F.try_element_at(_centers_map({g_: centers[g_] for g_ in wanting}), F.col("_g"))).d
+            d2 = nearest(F.col("_x"), F.try_element_at(_centers_map({g_: centers[g_] for g_ in wanting}),
+                                                       F.col("_g"))).d
             key = F.when(d2 > 0, F.log(u) / d2).otherwise(F.lit(-math.inf))
+            source = pts.where(F.col("_g").isin(wanting))
         picked = (
-            pts.where(F.col("_g").isin(wanting))
-            .groupBy("_g").agg(F.max(F.struct(key.alias("key"), F.col("_h"), F.col("_x"))).alias("p"))
+            source.groupBy("_g").agg(F.max(F.struct(key.alias("key"), F.col("_h"), F.col("_x"))).alias("p"))
             .collect()
         )
         for row in picked:
-            centers[row["_g"]].append([float(v) for v in row["p"]["_x"]])
+            grp = row["_g"]
+            if j == 0:
+                k_of[grp] = k[grp] if isinstance(k, dict) else int(k)
+                centers[grp] = []
+            centers[grp].append([float(v) for v in row["p"]["_x"]])
+        j += 1
     return centers
 
 
