@@ -39,12 +39,13 @@ def conform_column(col: Column, source: T.DataType, target: T.DataType) -> Colum
 
 
 def conform(df: DataFrame, target: T.StructType) -> DataFrame:
-    """``df`` reshaped to ``target`` by field name."""
+    """``df`` reshaped to ``target`` by field name; the result has the target's
+    types, with every nested field nullable as the target declares."""
     have = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in target.fields:
         if f.name in have:
-            cols.append(conform_column(F.col(f.name), have[f.name], f.dataType).alias(f.name))
+            cols.append(conform_column(F.col(f.name), have[f.name], f.dataType).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
