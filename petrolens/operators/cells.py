@@ -75,13 +75,16 @@ def value_filter(cells: DataFrame, family: str, qualifier: str,
     Every distinct row key of the table is considered (any family); a null
     current value counts as absent and keeps the row, as the store does for
     rows without the tested column.  Output: ``row_key, value``.
+
+    The pass over the whole table reads only the ``row_key`` column; the
+    tested column is read with the family and qualifier filter pushed to the
+    scan.  Both sides are aggregated by row key, so the outer join reuses
+    their partitioning instead of shuffling again.
     """
-    cond = (F.col("family") == family) & (F.col("qualifier") == qualifier)
-    per_key = cells.groupBy("row_key").agg(_latest(cond).alias("cur"))
-    value = F.col("cur.value")
-    return per_key.select("row_key", value.alias("value")).where(
-        F.col("value").isNull() | predicate(F.col("value"))
-    )
+    keys = cells.select("row_key").distinct()
+    values = value_current(cells, family, qualifier)
+    joined = keys.join(values, "row_key", "left")
+    return joined.where(F.col("value").isNull() | predicate(F.col("value"))).select("row_key", "value")
 
 
 def compare_filter(cells: DataFrame, family: str, qualifier: str, op: str, constant: str) -> DataFrame:
@@ -154,13 +157,15 @@ def drop_family(cells: DataFrame, family: str) -> DataFrame:
 def compact_cells(cells: DataFrame, max_versions: int = 3) -> DataFrame:
     """At most ``max_versions`` newest distinct versions per cell, copies once.
 
-    Exact copies are removed first (map-side combined), then a rank over the
-    cell key keeps the newest versions; a cell has few versions, so each
-    window partition is small even when one row key is very large.
+    A dense rank over the cell key keeps the newest versions (copies share a
+    rank), then copies are dropped; the second step reuses the window's
+    partitioning, so the table is shuffled once.  A cell has few versions,
+    so each window partition is small even when one row key is very large.
     """
     w = Window.partitionBy(*CELL_KEY).orderBy(F.col("version").desc())
-    distinct = cells.select(*CELL_COLUMNS).dropDuplicates(["row_key", "family", "qualifier", "version"])
-    return distinct.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_versions).drop("_r")
+    ranked = cells.select(*CELL_COLUMNS).withColumn("_r", F.dense_rank().over(w))
+    kept = ranked.where(F.col("_r") <= max_versions).drop("_r")
+    return kept.dropDuplicates(["row_key", "family", "qualifier", "version"])
 
 
 def distinct_values(cells: DataFrame, family: str, qualifier: str, name: str = "value") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from petrolens.functions.parsing import finite_decimal, integer_text, valid_year
 from petrolens.operators import kmeans
+from petrolens.operators.cells import value_current
 from petrolens.plans.records import COLUMN_OF, raw_records
 from petrolens.sources.storage import job_dir, write_year_partitions
 from petrolens.sources.tables import read_cells, read_table
@@ -95,16 +96,31 @@ def _encode(col: Column, vocabulary) -> Column:
     return F.coalesce(pos, F.lit(0)).cast("double") * 100.0
 
 
-def prepare(cells: DataFrame, spec: SegmentSpec, year_rule: str = "four_digit") -> DataFrame:
+def records_of_years(cells: DataFrame, years, year_rule: str = "four_digit") -> DataFrame:
+    """The cells of the row keys whose current ``NF`` is one of ``years``.
+
+    Only the small ``NF`` column is aggregated over all records; the other
+    cells are cut down to those keys by a semi join before the record pivot,
+    so the pivot shuffles the requested years' cells, not all years'.
+    """
+    rule = valid_year if year_rule == "four_digit" else integer_text
+    keys = value_current(cells, "info", "NF").where(rule(F.col("value")).isin(list(years))).select("row_key")
+    return cells.join(keys, "row_key", "left_semi")
+
+
+def prepare(cells: DataFrame, spec: SegmentSpec, year_rule: str = "four_digit", years=None) -> DataFrame:
     """Records with ``year``, parsed features, ``features`` and ``reason``.
 
     ``reason`` is null for usable records, else names the first missing or
-    unreadable feature.  Encoded features always read (unknown is 0).
+    unreadable feature.  Encoded features always read (unknown is 0).  With
+    ``years`` only those years' records are built.
     """
     quals = ["NF"] + DESCRIPTIVE + spec.qualifiers
+    if years is not None:
+        cells = records_of_years(cells, years, year_rule)
     raw = raw_records(cells, quals)
-    year = valid_year("nf") if year_rule == "four_digit" else integer_text("nf")
-    cols = [F.col("row_key"), year.alias("year")] + [F.col(c) for c in DESCRIPTIVE_COLUMNS]
+    year_col = valid_year("nf") if year_rule == "four_digit" else integer_text("nf")
+    cols = [F.col("row_key"), year_col.alias("year")] + [F.col(c) for c in DESCRIPTIVE_COLUMNS]
     parsed = []
     reason = F.lit(None).cast("string")
     for q in reversed(spec.numeric):
@@ -171,7 +187,7 @@ def run_segmentation(spark: SparkSession, cells: DataFrame, spec: SegmentSpec, y
     is replaced as a whole, so a rerun after a failure never leaves
     duplicate rows, and other years stay untouched.
     """
-    prepared = prepare(cells, spec).where(F.col("year") == year).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = prepare(cells, spec, years=[year]).where(F.col("year") == year).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result, _, assigned = segment_records(prepared, spec)
         write_year_partitions(result, posixpath.join(out_dir, "result"))
@@ -258,8 +274,8 @@ def segment_area_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_score_next_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Fit the area model on ``year`` and score the fields of ``year + 1``."""
     spec = SEGMENTS["area"]
-    prepared = prepare(read_cells(spark, data_dir), spec, year_rule="integer").where(
-        F.col("reason").isNull() & F.col("year").isin(year, year + 1)).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = prepare(read_cells(spark, data_dir), spec, year_rule="integer", years=[year, year + 1]).where(
+        F.col("reason").isNull()).persist(StorageLevel.MEMORY_AND_DISK)
     model = kmeans.fit(prepared.where(F.col("year") == year), "features", K, id_cols=["row_key"],
                        max_rounds=MAX_ROUNDS)
     scored = kmeans.assign(prepared.where(F.col("year") == year + 1), "features", model)
