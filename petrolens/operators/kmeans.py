@@ -1,7 +1,8 @@
 """Reproducible Euclidean k-means as DataFrame aggregates.
 
-Lloyd's algorithm (Lloyd, 1982) with a k-means++ start (Arthur and
-Vassilvitskii, 2007).  The points stay distributed: every step is one pass over
+Lloyd's algorithm (Lloyd, 1982), started from k-means++ (Arthur and
+Vassilvitskii, 2007) run on a bounded sample of each group, the way k-means||
+(Bahmani et al., 2012) finishes on its candidate set.  The points stay distributed: every step is one pass over
 the persisted points that ends in an aggregate of at most ``groups x k`` rows,
 and only the centres (the model, ``groups x k x dim`` numbers) travel to the
 driver.  Centres reach the executors as a literal map inside the expression,
@@ -10,23 +11,22 @@ so nothing is joined or shuffled with the points.
 Several independent models can be fitted in the same passes by giving a
 group column (one model per year, or one per k in a cost sweep).
 
-Determinism: the random choices of the start come from a hash of each point's
-id and the seed, not from partition layout, so the same data gives the same
-start on any cluster.  Clusters are numbered by ascending centre
+Determinism: the start sample is chosen by a hash of each point's id and the
+seed, not by partition layout, so the same data gives the same start on any
+cluster.  Clusters are numbered by ascending centre
 (lexicographic for vectors), ties in assignment go to the lower id, and an
 empty cluster keeps its centre.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MANTISSA = (1 << 53) - 1
 _NO_GROUP = "__all__"
 
 
@@ -73,7 +73,8 @@ def _group_col(group_col: str | None) -> Column:
 
 
 def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | None = None,
-        max_rounds: int = 20, seed: int = 17, tolerance: float = 1e-12) -> KMeansModel:
+        max_rounds: int = 20, seed: int = 17, tolerance: float = 1e-12,
+        sample_size: int = 4096) -> KMeansModel:
     """Fit one k-means model per group value (or one overall).
 
     ``points`` holds ``features`` (array<double> of one width) and, optionally,
@@ -89,7 +90,7 @@ def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | Non
         g.alias("_g"), F.col(features).alias("_x"), F.xxhash64(*ident, F.lit(seed)).alias("_h"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = _kmeans_pp_start(pts, k, seed)
+        centers = _sample_start(pts, k, seed, sample_size)
         groups = list(centers)
         rounds = 0
         done = {grp: False for grp in groups}
@@ -104,12 +105,6 @@ def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | Non
         pts.unpersist()
 
 
-def _uniform(h: Column, salt: int) -> Column:
-    """A uniform number in (0, 1) from a row hash, independent of layout."""
-    mixed = F.xxhash64(h, F.lit(salt))
-    return ((mixed.bitwiseAND(F.lit(_MANTISSA))).cast("double") + 0.5) / float(1 << 53)
-
-
 def _settled(old, new, tolerance: float) -> bool:
     for a, b in zip(old, new):
         scale = 1.0 + sum(x * x for x in a)
@@ -118,44 +113,65 @@ def _settled(old, new, tolerance: float) -> bool:
     return True
 
 
-def _kmeans_pp_start(pts: DataFrame, k, seed: int) -> dict:
-    """k-means++ seeding: each next centre drawn with probability ~ D^2.
+def _sample_start(pts: DataFrame, k, seed: int, sample_size: int) -> dict:
+    """Starting centres from a bounded sample of each group.
 
-    Weighted choice by the largest ``log(u) / D^2`` (exponential keys), one
-    aggregate per drawn centre for all groups at once; the first draw also
-    finds the groups.  When every point already sits on a centre the group
-    repeats a centre.
+    One pass keeps, per group, the ``sample_size`` points with the smallest
+    seeded hash (a uniform sample that does not depend on partition layout;
+    the rank limit is applied in every task before the shuffle, so at most
+    ``sample_size`` points per group and task move).  On the driver, the
+    sample is seeded with k-means++ and refined with Lloyd's algorithm, as the
+    last step of k-means|| does with its candidates.  The full-data rounds
+    then start near a fixed point.
     """
-    centers: dict = {}
-    k_of: dict = {}
-    j = 0
-    while True:
-        wanting = [grp for grp, kk in k_of.items() if kk > j] if j else None
-        if j and not wanting:
-            break
-        u = _uniform(F.col("_h"), seed * 1000 + j)
-        if j == 0:
-            key = u
-            source = pts
-        else:
-            d2 = nearest(F.col("_x"), F.try_element_at(_centers_map({g_: centers[g_] for g_ in wanting}),
-                                                       F.col("_g"))).d
-            key = F.when(d2 > 0, F.log(u) / d2).otherwise(F.lit(-math.inf))
-            source = pts.where(F.col("_g").isin(wanting))
-        picked = (
-            source.groupBy("_g").agg(F.max(F.struct(key.alias("key"), F.col("_h"), F.col("_x"))).alias("p"))
-            .collect()
-        )
-        for row in picked:
-            grp = row["_g"]
-            if j == 0:
-                k_of[grp] = k[grp] if isinstance(k, dict) else int(k)
-                centers[grp] = []
-            centers[grp].append([float(v) for v in row["p"]["_x"]])
-        j += 1
+    w = Window.partitionBy("_g").orderBy("_s", "_h")
+    sample = (
+        pts.withColumn("_s", F.xxhash64(F.col("_h"), F.lit(seed)))
+        .withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") <= sample_size)
+        .select("_g", "_s", "_h", "_x")
+        .collect()
+    )
+    by_group: dict = {}
+    for row in sample:
+        by_group.setdefault(row["_g"], []).append((row["_s"], row["_h"], row["_x"]))
+    centers = {}
+    for grp, items in by_group.items():
+        items.sort(key=lambda t: (t[0], t[1]))
+        x = np.array([list(t[2]) for t in items], dtype=float)
+        kk = k[grp] if isinstance(k, dict) else int(k)
+        centers[grp] = _local_fit(x, kk, seed)
     return centers
 
 
+def _local_fit(x: np.ndarray, k: int, seed: int, rounds: int = 100) -> list[list[float]]:
+    """k-means++ seeding and Lloyd refinement of a small in-memory sample."""
+    rng = np.random.default_rng(seed)
+    centers = [x[0]]
+    d2 = ((x - x[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        if total <= 0:
+            centers.append(centers[0])
+            continue
+        pick = rng.choice(len(x), p=d2 / total)
+        centers.append(x[pick])
+        d2 = np.minimum(d2, ((x - x[pick]) ** 2).sum(axis=1))
+    c = np.array(centers, dtype=float)
+    for _ in range(rounds):
+        dist = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        nearest_id = dist.argmin(axis=1)
+        new = c.copy()
+        for j in range(k):
+            members = x[nearest_id == j]
+            if len(members):
+                new[j] = members.mean(axis=0)
+        if np.array_equal(new, c):
+            break
+        c = new
+    return [[float(v) for v in row] for row in c]
+
+
 def _lloyd_round(pts: DataFrame, centers: dict) -> dict:
     """One refinement: every point to its nearest centre, centres to the means."""
     cmap = _centers_map(centers)

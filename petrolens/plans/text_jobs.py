@@ -54,7 +54,7 @@ def cooccurrence_pairs(spark: SparkSession, data_dir: str, out_path: str | None
     """
     pairs = T.cooccurrence_pairs(_cast_lines(spark, data_dir))
     if out_path is None:
-        out_path = posixpath.join(job_dir(spark, "cooccurrence_pairs"), uuid.uuid4().hex)
+        out_path = posixpath.join(job_dir(spark, "cooccurrence_pairs", data_dir), uuid.uuid4().hex)
     write_pair_text(pairs, out_path)
     return pairs
 

@@ -35,14 +35,28 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+RUN_CONF = "petrolens.run"
+
+
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """Output folder of a job; ``source`` (the input folder) keeps the state of
-    runs over different inputs apart."""
-    base = posixpath.join(work_root(spark), "petrolens", job)
-    if source is None:
-        return base
-    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return posixpath.join(base, tag)
+    """Output folder of a job.
+
+    ``source`` (the input folder) keeps the state of runs over different
+    inputs apart, and the library version keeps state written by an older
+    release from being resumed.  A session may set ``petrolens.run`` to give
+    a run its own namespace (for example a fresh benchmark run).
+    """
+    from petrolens import __version__
+
+    parts = [work_root(spark), "petrolens"]
+    run = spark.conf.get(RUN_CONF, None)
+    if run:
+        parts.append(f"run-{run}")
+    parts.append(job)
+    if source is not None:
+        ident = f"{__version__}|{source.rstrip('/')}"
+        parts.append(hashlib.sha1(ident.encode("utf-8")).hexdigest()[:12])
+    return posixpath.join(*parts)
 
 
 def _fs(spark: SparkSession, path: str):
