@@ -149,16 +149,25 @@ class VersionedTable:
         return version
 
 
-def write_year_partitions(df: DataFrame, path: str, partition_col: str = "year") -> None:
+def write_year_partitions(df: DataFrame, path: str, partition_col: str = "year",
+                          cluster_by=("row_key",), num_partitions: int | None = None) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay.
 
     Dynamic partition overwrite makes a rerun of a job for the same year
-    replace that year's rows instead of appending duplicates.
+    replace that year's rows instead of appending duplicates.  Rows are first
+    range-partitioned by (partition column, ``cluster_by``): each task writes
+    a contiguous key range, so a partition gets a few files sorted by key
+    instead of one small file per task, and a large year still spreads over
+    several tasks.
     """
     spark = df.sparkSession
+    if num_partitions is None:
+        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [partition_col] + [c for c in cluster_by if c in df.columns]
+    laid_out = df.repartitionByRange(num_partitions, *keys)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
