@@ -27,14 +27,14 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_NO_GROUP = "__all__"
+ALL = "__all__"
 
 
 def _vec(values) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def _centers_map(centers: dict) -> Column:
+def centers_map(centers: dict) -> Column:
     """Literal map group key -> array of centres."""
     parts = []
     for g, cs in centers.items():
@@ -64,12 +64,12 @@ class KMeansModel:
     rounds: int = 0
     converged: dict = field(default_factory=dict)
 
-    def centers_of(self, group=_NO_GROUP) -> list[list[float]]:
+    def centers_of(self, group=ALL) -> list[list[float]]:
         return self.centers[group]
 
 
 def _group_col(group_col: str | None) -> Column:
-    return F.col(group_col) if group_col else F.lit(_NO_GROUP)
+    return F.col(group_col) if group_col else F.lit(ALL)
 
 
 def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | None = None,
@@ -174,7 +174,7 @@ def _local_fit(x: np.ndarray, k: int, seed: int, rounds: int = 100) -> list[list
 
 def _lloyd_round(pts: DataFrame, centers: dict) -> dict:
     """One refinement: every point to its nearest centre, centres to the means."""
-    cmap = _centers_map(centers)
+    cmap = centers_map(centers)
     near = nearest(F.col("_x"), F.try_element_at(cmap, F.col("_g")))
     dim = len(next(iter(c for cs in centers.values() for c in cs)))
     assigned = pts.select("_g", near.i.alias("_c"), "_x")
@@ -190,7 +190,7 @@ def _lloyd_round(pts: DataFrame, centers: dict) -> dict:
 def assign(points: DataFrame, features: str, model: KMeansModel, group_col: str | None = None,
            prefix: str = "") -> DataFrame:
     """Add ``cluster_id`` (nearest sorted centre), ``center`` and ``distance``."""
-    cmap = _centers_map(model.centers)
+    cmap = centers_map(model.centers)
     centers = F.try_element_at(cmap, _group_col(group_col))
     near = nearest(F.col(features), centers)
     return (

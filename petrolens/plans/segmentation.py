@@ -160,15 +160,16 @@ def segment_records(prepared: DataFrame, spec: SegmentSpec, group_col: str | Non
                     k: int = K, max_rounds: int = MAX_ROUNDS):
     """Fit, assign, cost and label usable prepared records.
 
-    Returns ``(result, model)``.  With ``group_col`` one model is fitted per
-    value of that column, in the same passes over the data.
+    Returns ``(result, model, assigned)``; ``assigned`` is persisted and the
+    caller unpersists it once ``result`` is written.  With ``group_col`` one
+    model is fitted per value of that column, in the same passes over the data.
     """
     usable = prepared.where(F.col("reason").isNull()).persist(StorageLevel.MEMORY_AND_DISK)
     model = kmeans.fit(usable, "features", k, id_cols=["row_key"], group_col=group_col, max_rounds=max_rounds)
     assigned = kmeans.assign(usable, "features", model, group_col=group_col).persist(StorageLevel.MEMORY_AND_DISK)
     cost = kmeans.costs(assigned, group_col)
-    centers_lit = kmeans._centers_map(model.centers)
-    group_centers = F.try_element_at(centers_lit, F.col(group_col) if group_col else F.lit(kmeans._NO_GROUP))
+    centers_lit = kmeans.centers_map(model.centers)
+    group_centers = F.try_element_at(centers_lit, F.col(group_col) if group_col else F.lit(kmeans.ALL))
     x = F.col(COLUMN_OF[spec.numeric[0]]) if spec.threshold_labels else None
     result = assigned.select(
         "*",
@@ -279,11 +280,11 @@ def kmeans_score_next_year(spark: SparkSession, data_dir: str, year: int = DEFAU
     model = kmeans.fit(prepared.where(F.col("year") == year), "features", K, id_cols=["row_key"],
                        max_rounds=MAX_ROUNDS)
     scored = kmeans.assign(prepared.where(F.col("year") == year + 1), "features", model)
-    centers = kmeans._centers_map(model.centers)
+    centers = kmeans.centers_map(model.centers)
     return scored.select(
         "row_key", "year", "area", "cluster_id", "center", "distance",
         label(spec, F.col("area"), F.col("cluster_id"),
-              F.try_element_at(centers, F.lit(kmeans._NO_GROUP))).alias("cluster_type"),
+              F.try_element_at(centers, F.lit(kmeans.ALL))).alias("cluster_type"),
     )
 
 

@@ -66,6 +66,11 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
