@@ -317,3 +317,19 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     q = F.percentile_approx("area", [0.25, 0.5, 0.75], accuracy)
     return usable.groupBy("year").agg(F.count("*").alias("n"), q.alias("_q")).select(
         "year", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
+
+
+def segment_cost_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and area class: records, centre and the year's model cost.
+
+    Summarises the all-years area segmentation so drift of the class
+    boundaries and of the fit quality can be followed over the years.
+    """
+    seg = segment_area_all_years(spark, data_dir)
+    return seg.groupBy("year", "cluster_id").agg(
+        F.count("*").alias("fields"),
+        F.first("center").alias("center"),
+        F.first("cluster_cost").alias("cluster_cost"),
+        F.min("area").alias("min_area"),
+        F.max("area").alias("max_area"),
+    )

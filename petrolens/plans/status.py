@@ -225,3 +225,56 @@ SELECT s.id, s.year, s.oil_field_id, f.field_code, f.name AS field_name, p.name
 FROM field_status s LEFT JOIN oil_fields f ON f.id = s.oil_field_id
 LEFT JOIN provinces p ON p.id = f.province_id LEFT JOIN areas a ON a.id = p.area_id
 """
+
+
+def status_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status records with values outside their physical range, one row per problem.
+
+    Flags water cut outside 0..100 %, negative annual output, zero or negative
+    reserves-to-production ratio, recovery degree outside 0..100 %, and any
+    negative reserve figure, so they can be reviewed before they reach the
+    yearly rollups.  ``value`` is the offending value.
+    """
+    status = _status(spark, data_dir)
+    checks = [
+        ("water_cut", (F.col("water_cut") < 0) | (F.col("water_cut") > 100), "water cut outside 0..100"),
+        ("annual_output", F.col("annual_output") < 0, "negative annual output"),
+        ("reserve_ratio", F.col("reserve_ratio") <= 0, "reserve ratio not positive"),
+        ("recovery_degree", (F.col("recovery_degree") < 0) | (F.col("recovery_degree") > 100),
+         "recovery degree outside 0..100"),
+    ] + [(c, F.col(c) < 0, f"negative {c.replace('_', ' ')}") for c in (
+        "developed_proven", "undeveloped_proven", "developed_tech_recoverable", "undeveloped_tech_recoverable",
+        "developed_econ_recoverable", "undeveloped_econ_recoverable")]
+    flagged = status.select(
+        "id", "oil_field_id", "year",
+        F.explode(F.array(*[
+            F.when(cond, F.struct(F.lit(col).alias("measure"), F.col(col).alias("value"), F.lit(why).alias("problem")))
+            for col, cond, why in checks
+        ])).alias("p"),
+    ).where(F.col("p").isNotNull())
+    return flagged.select("id", "oil_field_id", "year", "p.measure", "p.value", "p.problem")
+
+
+STATUS_ANOMALIES_SQL = """
+SELECT id, oil_field_id, year, measure, value, problem FROM (
+  SELECT id, oil_field_id, year, 'water_cut' AS measure, water_cut AS value,
+         'water cut outside 0..100' AS problem FROM field_status WHERE water_cut < 0 OR water_cut > 100
+  UNION ALL SELECT id, oil_field_id, year, 'annual_output', annual_output, 'negative annual output'
+    FROM field_status WHERE annual_output < 0
+  UNION ALL SELECT id, oil_field_id, year, 'reserve_ratio', reserve_ratio, 'reserve ratio not positive'
+    FROM field_status WHERE reserve_ratio <= 0
+  UNION ALL SELECT id, oil_field_id, year, 'recovery_degree', recovery_degree, 'recovery degree outside 0..100'
+    FROM field_status WHERE recovery_degree < 0 OR recovery_degree > 100
+  UNION ALL SELECT id, oil_field_id, year, 'developed_proven', developed_proven, 'negative developed proven'
+    FROM field_status WHERE developed_proven < 0
+  UNION ALL SELECT id, oil_field_id, year, 'undeveloped_proven', undeveloped_proven, 'negative undeveloped proven'
+    FROM field_status WHERE undeveloped_proven < 0
+  UNION ALL SELECT id, oil_field_id, year, 'developed_tech_recoverable', developed_tech_recoverable,
+    'negative developed tech recoverable' FROM field_status WHERE developed_tech_recoverable < 0
+  UNION ALL SELECT id, oil_field_id, year, 'undeveloped_tech_recoverable', undeveloped_tech_recoverable,
+    'negative undeveloped tech recoverable' FROM field_status WHERE undeveloped_tech_recoverable < 0
+  UNION ALL SELECT id, oil_field_id, year, 'developed_econ_recoverable', developed_econ_recoverable,
+    'negative developed econ recoverable' FROM field_status WHERE developed_econ_recoverable < 0
+  UNION ALL SELECT id, oil_field_id, year, 'undeveloped_econ_recoverable', undeveloped_econ_recoverable,
+    'negative undeveloped econ recoverable' FROM field_status WHERE undeveloped_econ_recoverable < 0)
+"""

@@ -68,3 +68,10 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     ok, message = compare(job(spark, data_dir), data_dir, sql)
     assert ok, message
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_status_anomalies_match_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    ok, message = compare(ST.status_anomalies(spark, data_dir), data_dir, ST.STATUS_ANOMALIES_SQL)
+    assert ok, message

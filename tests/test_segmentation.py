@@ -103,3 +103,15 @@ def test_vector_job_and_sweep(spark, sf001):
     assert sweep[1].centers[0] == pytest.approx(mean)
     assert sweep[1].cost == pytest.approx(sum(sum((a - b) ** 2 for a, b in zip(p, mean)) for p in pts))
     assert sweep[8].cost <= sweep[1].cost
+
+
+def test_cost_by_year_summarises_the_all_years_segmentation(spark, sf001):
+    rows = S.segment_cost_by_year(spark, sf001).collect()
+    seg = S.segment_area_all_years(spark, sf001).collect()
+    assert sum(r.fields for r in rows) == len(seg)
+    by_year = {}
+    for r in rows:
+        by_year.setdefault(r.year, set()).add(r.cluster_cost)
+    assert all(len(v) == 1 for v in by_year.values())
+    for r in rows:
+        assert r.min_area <= r.max_area
