@@ -60,14 +60,19 @@ def typed_records(cells: DataFrame) -> DataFrame:
     """All record columns typed, plus ``year`` (null when not a valid year)."""
     quals = [YEAR_QUALIFIER] + [q for q, _ in TEXT_QUALIFIERS] + [q for q, _ in NUMBER_QUALIFIERS]
     raw = raw_records(cells, quals)
+    parsed = raw.select(
+        "row_key", "nf", *[F.col(n) for _, n in TEXT_QUALIFIERS],
+        *[F.col(n).alias(f"_raw_{n}") for _, n in NUMBER_QUALIFIERS],
+        *[finite_decimal(n).alias(n) for _, n in NUMBER_QUALIFIERS],
+    )
     invalid = F.array_compact(F.array(*[
-        F.when(F.col(n).isNotNull() & finite_decimal(n).isNull(), F.lit(q)) for q, n in sorted(NUMBER_QUALIFIERS)
+        F.when(F.col(f"_raw_{n}").isNotNull() & F.col(n).isNull(), F.lit(q)) for q, n in sorted(NUMBER_QUALIFIERS)
     ]))
-    return raw.select(
+    return parsed.select(
         "row_key",
         valid_year("nf").alias("year"),
         *[F.col(n) for _, n in TEXT_QUALIFIERS],
-        *[finite_decimal(n).alias(n) for _, n in NUMBER_QUALIFIERS],
+        *[F.col(n) for _, n in NUMBER_QUALIFIERS],
         invalid.alias("invalid_columns"),
         F.col("nf"),
     )

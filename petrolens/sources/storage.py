@@ -170,9 +170,5 @@ def write_year_partitions(df: DataFrame, path: str, partition_col: str = "year",
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [partition_col] + [c for c in cluster_by if c in df.columns]
     laid_out = df.repartitionByRange(num_partitions, *keys)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        laid_out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(partition_col).parquet(path)
