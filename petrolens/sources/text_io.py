@@ -38,3 +38,17 @@ def _finite_piece(p):
 def write_pair_text(pairs: DataFrame, path: str) -> None:
     """Write each pair as the line ``(src,dst)``; an existing folder raises."""
     pairs.select(F.format_string("(%s,%s)", "src", "dst").alias("value")).write.mode("errorifexists").text(path)
+
+
+def vector_scan(spark: SparkSession, path: str, width: int = 3) -> DataFrame:
+    """Numeric vectors from a text file of space-separated numbers.
+
+    One row per line with ``line``, ``features`` and ``reason`` (see
+    ``parse_vectors``); the caller keeps the valid rows.
+    """
+    return parse_vectors(text_scan(spark, path), width)
+
+
+def tagged_range(spark: SparkSession, n: int, slices: int, tag: str) -> DataFrame:
+    """The integers ``0..n-1`` over ``slices`` partitions, each with a constant tag."""
+    return spark.range(0, n, 1, slices).select(F.col("id").alias("value"), F.lit(tag).alias("tag"))

@@ -84,3 +84,27 @@ def test_distinct_words_per_path(spark):
                                "path string, line_no long, line string")
     got = {r.path: (r.lines, r.distinct_words) for r in T.approx_distinct_words(df).collect()}
     assert got == {"p": (3, 3), "q": (1, 1)}
+
+
+def test_text_and_vector_scans_read_files(spark, tmp_path):
+    from petrolens.sources.text_io import tagged_range, text_scan, vector_scan
+    path = tmp_path / "points.txt"
+    path.write_text("1.0 2.0 3.0\n1.0  2.0 3.0\n4 5 6 \nx 1 2\n\n")  # made-up vector lines
+    assert [r.line for r in text_scan(spark, str(path)).collect()] == [
+        "1.0 2.0 3.0", "1.0  2.0 3.0", "4 5 6 ", "x 1 2", ""]
+    got = [(r.features, r.reason is None) for r in vector_scan(spark, str(path)).collect()]
+    assert got == [([1.0, 2.0, 3.0], True), (None, False), ([4.0, 5.0, 6.0], True), (None, False), (None, False)]
+    rng = tagged_range(spark, 200, 2, "hello")
+    assert rng.rdd.getNumPartitions() == 2
+    assert rng.count() == 200 and rng.where("tag = 'hello'").count() == 200
+
+
+def test_pair_text_sink_refuses_to_overwrite(spark, tmp_path):
+    import pytest
+    from petrolens.sources.text_io import write_pair_text
+    pairs = T.cooccurrence_pairs(lines(spark, ["a b c"]))
+    out = str(tmp_path / "pairs")
+    write_pair_text(pairs, out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["(b,a)", "(c,a)", "(c,b)"]
+    with pytest.raises(Exception):
+        write_pair_text(pairs, out)
