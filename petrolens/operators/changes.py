@@ -53,14 +53,22 @@ def delete_rows(table: DataFrame, keys: DataFrame, key: str, delete_key: str) ->
     return table.join(k, table[key] == k["_dk"], "left_anti")
 
 
-def append_with_new_ids(table: DataFrame, new_rows: DataFrame, key: str, seq: str) -> DataFrame:
+def append_with_new_ids(table: DataFrame, new_rows: DataFrame, key: str, seq: str,
+                        reserved: DataFrame | None = None) -> DataFrame:
     """Append rows with ids above every existing id.
 
-    A new row's id is ``max(id) + 1 + (seq - min(seq))`` for a column ``seq``
-    that is distinct among the new rows (such as an edit id): no window, no
-    single-task numbering, and the same input always gives the same ids.
+    A new row's id is ``top + 1 + (seq - min(seq))`` for a column ``seq``
+    that is distinct among the new rows (such as an edit id), where ``top``
+    is the largest existing id or, if larger, the largest id in the one-column
+    table ``reserved`` (ids that changes refer to, which a new row must not
+    take).  No window, no single-task numbering, and the same input always
+    gives the same ids.
     """
-    bounds = table.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top")).crossJoin(
+    top = table.agg(F.max(key).alias("_top"))
+    if reserved is not None:
+        top = top.crossJoin(reserved.agg(F.max(reserved.columns[0]).alias("_res"))).select(
+            F.greatest("_top", "_res").alias("_top"))
+    bounds = top.select(F.coalesce("_top", F.lit(0)).alias("_top")).crossJoin(
         new_rows.agg(F.min(seq).alias("_lo")))
     ids = new_rows.crossJoin(F.broadcast(bounds)).withColumn(
         key, (F.col("_top") + 1 + (F.col(seq) - F.col("_lo"))).cast(dict(table.dtypes)[key]))

@@ -142,14 +142,17 @@ def audit_merge(spark: SparkSession, data_dir: str, batch: int = 3) -> DataFrame
     )
 
 
-def _insert(fields: DataFrame, new_rows: DataFrame) -> DataFrame:
+def _insert(fields: DataFrame, new_rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """Append new fields with ids above every existing id and every id the
+    edits refer to, so no later edit can address a newly inserted row."""
     rows = new_rows.select("edit_id", *REPLACEABLE)
-    return changes.append_with_new_ids(fields, rows, "id", "edit_id")
+    return changes.append_with_new_ids(fields, rows, "id", "edit_id", reserved=edits.select("oil_field_id"))
 
 
 def insert_rows(spark: SparkSession, data_dir: str, batch: int = 1) -> DataFrame:
     """Append the batch's new fields with fresh ids and publish the table."""
-    new = _insert(_fields(spark, data_dir), new_field_rows(_edits(spark, data_dir), batch))
+    edits = _edits(spark, data_dir)
+    new = _insert(_fields(spark, data_dir), new_field_rows(edits, batch), edits)
     return publish(spark, new, posixpath.join(job_dir(spark, "insert_rows", data_dir), "oil_fields"))
 
 
@@ -165,7 +168,7 @@ def upsert_rows(spark: SparkSession, data_dir: str, batch: int = 1) -> DataFrame
     edits = _edits(spark, data_dir)
     upd = winning_updates(edits, batch)
     updated = changes.update_rows(_fields(spark, data_dir), upd, "id", "oil_field_id", REPLACEABLE)
-    new = _insert(updated, new_field_rows(edits, batch))
+    new = _insert(updated, new_field_rows(edits, batch), edits)
     return publish(spark, new, posixpath.join(job_dir(spark, "upsert_rows", data_dir), "oil_fields"))
 
 
@@ -185,7 +188,7 @@ def apply_batch(fields: DataFrame, edits: DataFrame, batch: int) -> DataFrame:
     kept = changes.delete_rows(fields, deletes, "id", "oil_field_id")
     patched = changes.patch_rows(kept, upserts, "id", "oil_field_id", EDITABLE)
     inserts = in_batch.where((F.col("action") == "upsert") & F.col("oil_field_id").isNull())
-    return _insert(patched, inserts)
+    return _insert(patched, inserts, edits)
 
 
 def apply_edit_batches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -339,3 +342,47 @@ SELECT * FROM (
     AND edited_at >= TIMESTAMP '2017-02-01 00:00:00' AND edited_at < TIMESTAMP '2017-05-01 00:00:00')
 WHERE pos BETWEEN 21 AND 40
 """
+
+# Inserted ids are not fixed, so these state the rows without their ids.
+_NEW_FIELDS_BATCH_1 = """
+SELECT DISTINCT edit_id, province_id, company_id, name, field_code, longitude, latitude, status
+FROM field_edits WHERE batch_no = 1 AND action = 'upsert' AND oil_field_id IS NULL
+"""
+
+FIELDS_AFTER_INSERTS_NO_IDS_SQL = f"""
+SELECT province_id, company_id, name, field_code, longitude, latitude, status FROM oil_fields
+UNION ALL
+SELECT province_id, company_id, name, field_code, longitude, latitude, status FROM ({_NEW_FIELDS_BATCH_1})
+"""
+
+FIELDS_AFTER_UPSERTS_NO_IDS_SQL = f"""
+SELECT province_id, company_id, name, field_code, longitude, latitude, status FROM ({UPDATE_BATCH_1_SQL})
+UNION ALL
+SELECT province_id, company_id, name, field_code, longitude, latitude, status FROM ({_NEW_FIELDS_BATCH_1})
+"""
+
+
+def _all_batches_sql(batches) -> str:
+    steps = ["s0 AS (SELECT id, province_id, company_id, name, field_code, longitude, latitude, status "
+             "FROM oil_fields)"]
+    for b in batches:
+        steps.append(f"""e{b} AS (SELECT DISTINCT * FROM field_edits WHERE batch_no = {b})""")
+        steps.append(f"""w{b} AS (SELECT * FROM e{b} WHERE oil_field_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY oil_field_id ORDER BY edited_at DESC, edit_id DESC) = 1)""")
+        steps.append(f"""s{b} AS (
+  SELECT f.id, coalesce(w.province_id, f.province_id) AS province_id,
+         coalesce(w.company_id, f.company_id) AS company_id, coalesce(w.name, f.name) AS name, f.field_code,
+         coalesce(w.longitude, f.longitude) AS longitude, coalesce(w.latitude, f.latitude) AS latitude,
+         coalesce(w.status, f.status) AS status
+  FROM s{b - 1} f LEFT JOIN w{b} w ON w.oil_field_id = f.id
+  WHERE w.action IS DISTINCT FROM 'delete'
+  UNION ALL
+  SELECT NULL, province_id, company_id, name, field_code, longitude, latitude, status
+  FROM e{b} WHERE action = 'upsert' AND oil_field_id IS NULL)""")
+    last = batches[-1]
+    return ("WITH " + ",\n".join(steps) + f"\nSELECT province_id, company_id, name, field_code, longitude, "
+            f"latitude, status FROM s{last}")
+
+
+# The field table after edit batches 1 to 5, without the ids of inserted rows.
+FIELDS_AFTER_ALL_BATCHES_NO_IDS_SQL = _all_batches_sql([1, 2, 3, 4, 5])

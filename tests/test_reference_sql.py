@@ -75,3 +75,27 @@ def test_status_anomalies_match_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     ok, message = compare(ST.status_anomalies(spark, data_dir), data_dir, ST.STATUS_ANOMALIES_SQL)
     assert ok, message
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (FJ.insert_rows, FJ.FIELDS_AFTER_INSERTS_NO_IDS_SQL),
+    (FJ.upsert_rows, FJ.FIELDS_AFTER_UPSERTS_NO_IDS_SQL),
+], ids=["insert_rows", "upsert_rows"])
+def test_inserted_rows_match_sql_apart_from_new_ids(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    out = job(spark, data_dir)
+    ids = [r.id for r in out.collect()]
+    assert len(ids) == len(set(ids))
+    ok, message = compare(out.drop("id"), data_dir, sql)
+    assert ok, message
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_all_batches_match_sql_apart_from_new_ids(spark, data_root, folder, tmp_path):
+    data_dir = f"{data_root}/{folder}"
+    out = FJ.apply_edit_batches(spark, data_dir, state_dir=str(tmp_path / "state"))
+    ids = [r.id for r in out.collect()]
+    assert len(ids) == len(set(ids))
+    ok, message = compare(out.drop("id"), data_dir, FJ.FIELDS_AFTER_ALL_BATCHES_NO_IDS_SQL)
+    assert ok, message
