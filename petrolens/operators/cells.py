@@ -110,18 +110,35 @@ def bitmask_filter(cells: DataFrame, family: str, qualifier: str, op: str, mask:
     return value_filter(cells, family, qualifier, lambda v: B.bitmask_match(v, op, mask))
 
 
+def _smallest_keys(n: int):
+    """Per task: the ``n`` smallest distinct values of a one-column string batch stream."""
+    def smallest(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        best = None
+        for batch in batches:
+            keys = pc.unique(batch.column(0))
+            if best is not None:
+                keys = pc.unique(pa.concat_arrays([best, keys]))
+            best = pc.take(keys, pc.sort_indices(keys)[:n])
+        if best is not None:
+            yield pa.RecordBatch.from_arrays([best], names=["row_key"])
+    return smallest
+
+
 def keyset_page(cells: DataFrame, start_key: str, n: int) -> DataFrame:
     """Current cells of the ``n`` smallest row keys at or after ``start_key``.
 
-    Only the page's keys are ever sorted (a top-n per task, then a merge of
-    n rows), the start bound is pushed to the scan, and the page keys (at
-    most n rows) are broadcast to prune the cells before aggregation.
+    Each task keeps only its ``n`` smallest distinct keys (Arrow batches,
+    byte order) before anything is shuffled, so a page moves at most
+    ``n x tasks`` keys however large the table; the start bound is pushed to
+    the scan, and the page keys (at most n rows) are broadcast to prune the
+    cells before aggregation.
     """
-    keys = (
-        cells.where(F.col("row_key") >= F.lit(start_key))
-        .select("row_key").distinct()
-        .orderBy("row_key").limit(n)
-    )
+    candidates = cells.where(F.col("row_key") >= F.lit(start_key)).select("row_key").mapInArrow(
+        _smallest_keys(n), "row_key string")
+    keys = candidates.distinct().orderBy("row_key").limit(n)
     ranked = keys.withColumn("page_rank", F.row_number().over(Window.orderBy("row_key")).cast("int"))
     page_cells = cells.where(F.col("row_key") >= F.lit(start_key)).join(
         F.broadcast(ranked.select("row_key")), "row_key", "left_semi")
