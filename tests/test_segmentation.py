@@ -31,12 +31,24 @@ def check_segments(rows, feature, labels=None, prefix=None):
         assert all(r.cluster_type == f"{prefix}{r.cluster_id + 1}" for r in rows)
 
 
-def test_area_segmentation_properties_and_rerun(spark, sf001):
-    rows = S.segment_area(spark, sf001, 2010).collect()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_area_segmentation_properties_and_rerun(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = S.segment_area(spark, data_dir, 2010).collect()
     check_segments(rows, lambda r: [r.area], labels=S.SIZE_LABELS)
     assert {r.year for r in rows} == {2010}
-    again = S.segment_area(spark, sf001, 2010).collect()
+    again = S.segment_area(spark, data_dir, 2010).collect()
     assert sorted(r.row_key for r in again) == sorted(r.row_key for r in rows)
+    assert len({r.row_key for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("name,feature", [
+    ("segment_recovery", "recovery_degree"), ("segment_thickness", "sediment_thickness"),
+    ("segment_proven", "proven_degree"), ("segment_water_cut", "water_cut"),
+])
+def test_level_segmentations_on_odd_rows(spark, odd, name, feature):
+    rows = getattr(S, name)(spark, odd, 2010).collect()
+    check_segments(rows, lambda r: [r[feature]], labels=S.LEVEL_LABELS)
 
 
 def test_reserves_and_geology_label_by_cluster(spark, sf001):
@@ -115,3 +127,19 @@ def test_cost_by_year_summarises_the_all_years_segmentation(spark, sf001):
     assert all(len(v) == 1 for v in by_year.values())
     for r in rows:
         assert r.min_area <= r.max_area
+
+
+def test_field_records_are_stored_by_year_with_a_quarantine(spark, sf001):
+    import posixpath
+
+    from petrolens.plans import records as R
+    from petrolens.sources.storage import job_dir
+    recs = R.field_records_build(spark, sf001)
+    out = job_dir(spark, "field_records", sf001)
+    stored = spark.read.parquet(posixpath.join(out, "records"))
+    assert "year" in stored.columns and stored.count() == recs.count()
+    assert {r.year for r in recs.select("year").distinct().collect()} == {
+        int(r.year) for r in stored.select("year").distinct().collect()}
+    bad = spark.read.parquet(posixpath.join(out, "quarantine")).collect()
+    assert bad and all(r.reason in ("missing year", "invalid year") for r in bad)
+    assert not ({r.row_key for r in bad} & {r.row_key for r in recs.select("row_key").collect()})
