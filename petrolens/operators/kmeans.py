@@ -43,6 +43,13 @@ def centers_map(centers: dict) -> Column:
     return F.create_map(*parts)
 
 
+def group_centers(centers: dict, group: Column) -> Column:
+    """The centres of the row's group as array<array<double>> (null if none)."""
+    if not centers:
+        return F.lit(None).cast("array<array<double>>")
+    return F.try_element_at(centers_map(centers), group)
+
+
 def squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
@@ -174,8 +181,7 @@ def _local_fit(x: np.ndarray, k: int, seed: int, rounds: int = 100) -> list[list
 
 def _lloyd_round(pts: DataFrame, centers: dict) -> dict:
     """One refinement: every point to its nearest centre, centres to the means."""
-    cmap = centers_map(centers)
-    near = nearest(F.col("_x"), F.try_element_at(cmap, F.col("_g")))
+    near = nearest(F.col("_x"), group_centers(centers, F.col("_g")))
     dim = len(next(iter(c for cs in centers.values() for c in cs)))
     assigned = pts.select("_g", near.i.alias("_c"), "_x")
     sums = assigned.groupBy("_g", "_c").agg(
@@ -190,8 +196,7 @@ def _lloyd_round(pts: DataFrame, centers: dict) -> dict:
 def assign(points: DataFrame, features: str, model: KMeansModel, group_col: str | None = None,
            prefix: str = "") -> DataFrame:
     """Add ``cluster_id`` (nearest sorted centre), ``center`` and ``distance``."""
-    cmap = centers_map(model.centers)
-    centers = F.try_element_at(cmap, _group_col(group_col))
+    centers = group_centers(model.centers, _group_col(group_col))
     near = nearest(F.col(features), centers)
     return (
         points.withColumn("_near", near)

@@ -168,8 +168,7 @@ def segment_records(prepared: DataFrame, spec: SegmentSpec, group_col: str | Non
     model = kmeans.fit(usable, "features", k, id_cols=["row_key"], group_col=group_col, max_rounds=max_rounds)
     assigned = kmeans.assign(usable, "features", model, group_col=group_col).persist(StorageLevel.MEMORY_AND_DISK)
     cost = kmeans.costs(assigned, group_col)
-    centers_lit = kmeans.centers_map(model.centers)
-    group_centers = F.try_element_at(centers_lit, F.col(group_col) if group_col else F.lit(kmeans.ALL))
+    group_centers = kmeans.group_centers(model.centers, F.col(group_col) if group_col else F.lit(kmeans.ALL))
     x = F.col(COLUMN_OF[spec.numeric[0]]) if spec.threshold_labels else None
     result = assigned.select(
         "*",
@@ -200,8 +199,16 @@ def run_segmentation(spark: SparkSession, cells: DataFrame, spec: SegmentSpec, y
     return read_year(spark, posixpath.join(out_dir, "result"), spec, year)
 
 
+def result_schema(spec: SegmentSpec) -> str:
+    """DDL of a pipeline's result table."""
+    head = ("row_key string, year int, cluster_id int, cluster_type string, cluster_cost double, "
+            "center array<double>, field_code string, field_name string, basin_name string, reservoir_type string")
+    feats = [f"{COLUMN_OF[q]} double" for q in spec.numeric] + [f"{COLUMN_OF[q]} string" for q, _ in spec.encoded]
+    return ", ".join([head] + feats)
+
+
 def read_year(spark: SparkSession, path: str, spec: SegmentSpec, year: int | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = spark.read.schema(result_schema(spec)).parquet(path)
     if year is not None:
         df = df.where(F.col("year") == year)
     return df.withColumn("year", F.col("year").cast("int")).select(*output_columns(spec))
@@ -280,11 +287,10 @@ def kmeans_score_next_year(spark: SparkSession, data_dir: str, year: int = DEFAU
     model = kmeans.fit(prepared.where(F.col("year") == year), "features", K, id_cols=["row_key"],
                        max_rounds=MAX_ROUNDS)
     scored = kmeans.assign(prepared.where(F.col("year") == year + 1), "features", model)
-    centers = kmeans.centers_map(model.centers)
+    centers = kmeans.group_centers(model.centers, F.lit(kmeans.ALL))
     return scored.select(
         "row_key", "year", "area", "cluster_id", "center", "distance",
-        label(spec, F.col("area"), F.col("cluster_id"),
-              F.try_element_at(centers, F.lit(kmeans.ALL))).alias("cluster_type"),
+        label(spec, F.col("area"), F.col("cluster_id"), centers).alias("cluster_type"),
     )
 
 

@@ -143,3 +143,9 @@ def test_field_records_are_stored_by_year_with_a_quarantine(spark, sf001):
     bad = spark.read.parquet(posixpath.join(out, "quarantine")).collect()
     assert bad and all(r.reason in ("missing year", "invalid year") for r in bad)
     assert not ({r.row_key for r in bad} & {r.row_key for r in recs.select("row_key").collect()})
+
+
+def test_a_year_without_records_gives_empty_results(spark, sf001):
+    assert S.segment_area(spark, sf001, 1900).count() == 0
+    assert S.segment_reserves(spark, sf001, 1900).count() == 0
+    assert S.kmeans_score_next_year(spark, sf001, 1900).count() == 0
