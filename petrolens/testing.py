@@ -54,16 +54,35 @@ def as_bag(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def compare(spark_df, data_dir: str, sql: str, digits: int = 9):
-    """Return (ok, message): same columns and same multiset of rows."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def compare(spark_df, data_dir: str, sql: str, digits: int = 6, rel: float = 1e-9):
+    """Return (ok, message): same columns and the same multiset of rows.
+
+    Rows are paired after sorting on a coarse rounding of their floats, then
+    compared with a relative tolerance, so summation order cannot matter.
+    """
     cols, expected = duckdb_rows(data_dir, sql)
     got_cols = spark_df.columns
     if [c.lower() for c in got_cols] != [c.lower() for c in cols]:
         return False, f"columns differ: {got_cols} vs {cols}"
-    got = as_bag(spark_df.collect(), digits)
-    exp = as_bag(expected, digits)
-    if got == exp:
-        return True, f"{sum(exp.values())} rows match"
-    missing = list((exp - got).items())[:3]
-    extra = list((got - exp).items())[:3]
-    return False, f"got {sum(got.values())} rows, expected {sum(exp.values())}; missing {missing}; extra {extra}"
+    got = [tuple(_norm(v, 17) for v in r) for r in spark_df.collect()]
+    exp = [tuple(_norm(v, 17) for v in r) for r in expected]
+    if len(got) != len(exp):
+        return False, f"got {len(got)} rows, expected {len(exp)}"
+
+    def key(row):
+        return repr(tuple(_norm(v, digits) for v in row))
+
+    got.sort(key=key)
+    exp.sort(key=key)
+    for g, e in zip(got, exp):
+        if not _close(g, e, rel):
+            return False, f"first difference: got {g}, expected {e}"
+    return True, f"{len(exp)} rows match"
