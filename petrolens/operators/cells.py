@@ -174,15 +174,15 @@ def drop_family(cells: DataFrame, family: str) -> DataFrame:
 def compact_cells(cells: DataFrame, max_versions: int = 3) -> DataFrame:
     """At most ``max_versions`` newest distinct versions per cell, copies once.
 
-    A dense rank over the cell key keeps the newest versions (copies share a
-    rank), then copies are dropped; the second step reuses the window's
-    partitioning, so the table is shuffled once.  A cell has few versions,
-    so each window partition is small even when one row key is very large.
+    Copies are dropped first with a map-side-combined aggregate, so even a
+    cell version repeated across a third of the table reaches the shuffle
+    once per task.  A rank over the cell key then keeps the newest versions,
+    with the limit also applied in each task before the window's shuffle.
     """
+    distinct = cells.groupBy("row_key", "family", "qualifier", "version").agg(F.first("value").alias("value"))
     w = Window.partitionBy(*CELL_KEY).orderBy(F.col("version").desc())
-    ranked = cells.select(*CELL_COLUMNS).withColumn("_r", F.dense_rank().over(w))
-    kept = ranked.where(F.col("_r") <= max_versions).drop("_r")
-    return kept.dropDuplicates(["row_key", "family", "qualifier", "version"])
+    ranked = distinct.withColumn("_r", F.row_number().over(w))
+    return ranked.where(F.col("_r") <= max_versions).select(*CELL_COLUMNS)
 
 
 def distinct_values(cells: DataFrame, family: str, qualifier: str, name: str = "value") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolens.operators.cells import value_current
@@ -39,10 +39,10 @@ def check_dimensions(tables: dict) -> DataFrame:
         missing = c.join(p, c[fk] == p["_pid"], "left_anti")
         found.append(missing.select(F.lit(child).alias("table_name"), F.col("id").cast("long"),
                                     F.lit("missing parent").alias("problem")))
-    status = tables["field_status"]
-    w = Window.partitionBy("oil_field_id", "year").orderBy("id")
-    repeat = status.where(F.col("oil_field_id").isNotNull() & F.col("year").isNotNull()) \
-        .withColumn("_r", F.row_number().over(w)).where(F.col("_r") > 1)
+    status = tables["field_status"].where(F.col("oil_field_id").isNotNull() & F.col("year").isNotNull())
+    first_id = status.groupBy("oil_field_id", "year").agg(F.min("id").alias("_first"))
+    repeat = status.join(first_id, ["oil_field_id", "year"]).where(
+        F.col("id").isNull() | (F.col("id") > F.col("_first")))
     found.append(repeat.select(F.lit("field_status").alias("table_name"), F.col("id").cast("long"),
                                F.lit("duplicate field year").alias("problem")))
     return reduce(DataFrame.unionByName, found).distinct()

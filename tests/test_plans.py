@@ -47,7 +47,7 @@ def test_water_cut_window_is_partitioned_by_field(spark, sf001):
     assert "SinglePartition" not in plan
 
 
-def test_compaction_shuffles_once_with_a_map_side_limit(spark, sf001):
+def test_compaction_drops_copies_before_ranking(spark, sf001):
     plan = plan_of(C.compact_cells(read_cells(spark, sf001), 3))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_first" in plan
     assert "WindowGroupLimit" in plan
