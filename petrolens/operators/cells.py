@@ -234,3 +234,13 @@ def daily_reading_summary(readings: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
+
+
+def reading_coverage(readings: DataFrame, hours_per_day: int = 24) -> DataFrame:
+    """Per (row_key, metric, day): hours with a reading, hours with a valid
+    value, and the share of the day's hours covered by valid readings."""
+    daily = readings.groupBy("row_key", "metric", F.to_date("reading_hour").alias("day")).agg(
+        F.count_distinct("reading_hour").alias("hours"),
+        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("reading_hour"))).alias("valid_hours"),
+    )
+    return daily.withColumn("coverage", F.col("valid_hours") / F.lit(float(hours_per_day)))

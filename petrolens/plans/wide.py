@@ -83,6 +83,11 @@ def daily_reading_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily_reading_summary(C.log_readings(read_cells(spark, data_dir)))
 
 
+def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's hours with a valid reading, per field record and metric."""
+    return C.reading_coverage(C.log_readings(read_cells(spark, data_dir)))
+
+
 def compact_cells(spark: SparkSession, data_dir: str, max_versions: int = 3) -> DataFrame:
     """Keep the newest versions of each cell and publish them as a new table version."""
     compacted = C.compact_cells(read_cells(spark, data_dir), max_versions)
@@ -221,3 +226,11 @@ SELECT row_key, metric, CAST(reading_hour AS DATE) AS day, count(*) AS readings,
        avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
 FROM r GROUP BY row_key, metric, CAST(reading_hour AS DATE)
 """
+
+READING_COVERAGE_SQL = f"""
+WITH r AS ({LOG_READINGS_SQL})
+SELECT row_key, metric, CAST(reading_hour AS DATE) AS day, count(DISTINCT reading_hour) AS hours,
+       count(DISTINCT CASE WHEN value IS NOT NULL THEN reading_hour END) AS valid_hours,
+       count(DISTINCT CASE WHEN value IS NOT NULL THEN reading_hour END) / 24.0 AS coverage
+FROM r GROUP BY row_key, metric, CAST(reading_hour AS DATE)
+"""

@@ -26,6 +26,7 @@ CASES = [
     (WJ.compact_cells, WJ.COMPACT_THREE_VERSIONS_SQL),
     (WJ.log_readings, WJ.LOG_READINGS_SQL),
     (WJ.daily_reading_summary, WJ.DAILY_READING_SUMMARY_SQL),
+    (WJ.reading_coverage, WJ.READING_COVERAGE_SQL),
     (TJ.word_count, TJ.WORD_COUNT_SQL),
     (TJ.top_words, TJ.TOP_100_WORDS_SQL),
     (TJ.total_length, TJ.TOTAL_UTF16_LENGTH_SQL),
