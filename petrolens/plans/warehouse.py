@@ -144,3 +144,53 @@ WITH problems AS (
     WHERE oil_field_id IS NOT NULL AND year IS NOT NULL) WHERE r > 1)
 SELECT DISTINCT table_name, CAST(id AS BIGINT) AS id, problem FROM problems
 """
+
+
+# Record columns and the status columns holding the same measure.
+RECONCILED_MEASURES = [("water_cut", "water_cut"), ("recovery_degree", "recovery_degree"),
+                       ("reserve_ratio", "reserve_ratio")]
+
+
+def status_record_mismatches(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9) -> DataFrame:
+    """Field-years whose status table and wide-column record disagree on a measure.
+
+    Records are matched to fields by field code and to the last entered status
+    row of the same year; a measure is reported when both sides have a value
+    and they differ by more than ``rel_tol`` relative.
+    """
+    from petrolens.plans.records import typed_records
+    from petrolens.plans.status import last_entered
+
+    records = typed_records(read_cells(spark, data_dir)).where(F.col("year").isNotNull()).select(
+        "field_code", "year", *[F.col(r).alias(f"rec_{r}") for r, _ in RECONCILED_MEASURES])
+    fields = read_table(spark, data_dir, "oil_fields").select(F.col("id").alias("oil_field_id"), "field_code")
+    status = last_entered(read_table(spark, data_dir, "field_status"), [s for _, s in RECONCILED_MEASURES]) \
+        .select("oil_field_id", "year", *[F.col(s).alias(f"st_{s}") for _, s in RECONCILED_MEASURES])
+    joined = records.join(fields, "field_code").join(status, ["oil_field_id", "year"])
+    diffs = []
+    for r, s in RECONCILED_MEASURES:
+        a, b = F.col(f"rec_{r}"), F.col(f"st_{s}")
+        differ = a.isNotNull() & b.isNotNull() & (
+            F.abs(a - b) > F.lit(rel_tol) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b)))
+        diffs.append(F.when(differ, F.struct(F.lit(r).alias("measure"), a.alias("record_value"),
+                                             b.alias("status_value"))))
+    out = joined.select("field_code", "year", F.explode(F.array(*diffs)).alias("d")).where(F.col("d").isNotNull())
+    return out.select("field_code", "year", "d.measure", "d.record_value", "d.status_value")
+
+
+def _mismatch_sql() -> str:
+    from petrolens.plans.records import FIELD_RECORDS_SQL
+
+    parts = []
+    for r, st in RECONCILED_MEASURES:
+        parts.append(f"""SELECT r.field_code, r.year, '{r}' AS measure, r.{r} AS record_value, s.{st} AS status_value
+  FROM rec r JOIN oil_fields f ON f.field_code = r.field_code
+  JOIN st s ON s.oil_field_id = f.id AND s.year = r.year
+  WHERE r.{r} IS NOT NULL AND s.{st} IS NOT NULL
+    AND abs(r.{r} - s.{st}) > 1e-9 * greatest(1.0, abs(r.{r}), abs(s.{st}))""")
+    return (f"WITH rec AS ({FIELD_RECORDS_SQL}),\n"
+            "st AS (SELECT * FROM field_status QUALIFY row_number() OVER "
+            "(PARTITION BY oil_field_id, year ORDER BY id DESC) = 1)\n" + "\nUNION ALL\n".join(parts))
+
+
+STATUS_RECORD_MISMATCHES_SQL = _mismatch_sql()
