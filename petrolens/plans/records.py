@@ -101,6 +101,19 @@ def build_field_records(spark: SparkSession, cells: DataFrame, out_dir: str) ->
     return written.select(*[f.name for f in RECORD_SCHEMA.fields])
 
 
+def field_year_scan(spark: SparkSession, data_dir: str, year: int = 2010) -> DataFrame:
+    """Typed field records of one year.
+
+    The year's row keys are found from the ``NF`` cells alone; a semi join
+    then cuts the other cells to those keys before the record pivot.
+    """
+    cells = read_cells(spark, data_dir)
+    nf = pivot_current(cells, "info", [YEAR_QUALIFIER], ["nf"])
+    keys = nf.where(valid_year("nf") == year).select("row_key")
+    records = typed_records(cells.join(keys, "row_key", "left_semi"))
+    return records.where(F.col("year") == year).select(*[f.name for f in RECORD_SCHEMA.fields])
+
+
 def field_records_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed yearly field records of a data folder's cell export."""
     return build_field_records(spark, read_cells(spark, data_dir), job_dir(spark, "field_records", data_dir))
@@ -132,3 +145,5 @@ SELECT row_key, CAST(trim(nf, ' ') AS INTEGER) AS year,
        list_filter([{_INVALID}], lambda x: x IS NOT NULL) AS invalid_columns
 FROM p WHERE regexp_full_match(trim(nf, ' '), '[0-9]{{4}}')
 """
+
+FIELD_RECORDS_2010_SQL = f"SELECT * FROM ({FIELD_RECORDS_SQL}) WHERE year = 2010"

@@ -13,6 +13,7 @@ from petrolens.testing import compare
 
 CASES = [
     (RJ.field_records_build, RJ.FIELD_RECORDS_SQL),
+    (RJ.field_year_scan, RJ.FIELD_RECORDS_2010_SQL),
     (WJ.wide_scan, WJ.CURRENT_CELLS_SQL),
     (WJ.wide_project, WJ.WIDE_PROJECT_SQL),
     (WJ.compare_filter, WJ.COMPARE_BELOW_9_SQL),
