@@ -2,20 +2,23 @@
 
 Lloyd's algorithm (Lloyd, 1982), started from k-means++ (Arthur and
 Vassilvitskii, 2007) run on a bounded sample of each group, the way k-means||
-(Bahmani et al., 2012) finishes on its candidate set.  The points stay distributed: every step is one pass over
-the persisted points that ends in an aggregate of at most ``groups x k`` rows,
-and only the centres (the model, ``groups x k x dim`` numbers) travel to the
-driver.  Centres reach the executors as a literal map inside the expression,
-so nothing is joined or shuffled with the points.
+(Bahmani et al., 2012) finishes on its candidate set.
+
+The points stay distributed.  The start takes one pass that keeps a bounded,
+hash-ordered sample per group; every refinement round is one pass over the
+persisted points ending in an aggregate of at most ``groups x k`` rows.  Only
+the sample and the centres (the model, ``groups x k x dim`` numbers) reach the
+driver, and the centres return to the executors as a literal map inside the
+expression, so nothing is joined or shuffled with the points.
 
 Several independent models can be fitted in the same passes by giving a
 group column (one model per year, or one per k in a cost sweep).
 
 Determinism: the start sample is chosen by a hash of each point's id and the
 seed, not by partition layout, so the same data gives the same start on any
-cluster.  Clusters are numbered by ascending centre
-(lexicographic for vectors), ties in assignment go to the lower id, and an
-empty cluster keeps its centre.
+cluster.  Clusters are numbered by ascending centre (lexicographic for
+vectors), ties in assignment go to the lower id, and an empty cluster keeps
+its centre.
 """
 
 from __future__ import annotations
