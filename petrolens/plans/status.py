@@ -278,3 +278,11 @@ SELECT id, oil_field_id, year, measure, value, problem FROM (
   UNION ALL SELECT id, oil_field_id, year, 'undeveloped_econ_recoverable', undeveloped_econ_recoverable,
     'negative undeveloped econ recoverable' FROM field_status WHERE undeveloped_econ_recoverable < 0)
 """
+
+FIELDS_PER_PROVINCE_SQL = """
+WITH kids AS (
+  SELECT province_id, list(struct_pack(id := id, name := name, field_code := field_code) ORDER BY id) AS fields
+  FROM oil_fields GROUP BY province_id)
+SELECT p.id, p.name, coalesce(k.fields, []) AS fields
+FROM provinces p LEFT JOIN kids k ON k.province_id = p.id
+"""

@@ -45,6 +45,7 @@ CASES = [
     (ST.top_n, ST.TOP_50_WATER_CUT_SQL),
     (ST.parent_join, ST.FIELD_COMPANY_SQL),
     (ST.hierarchy_join, ST.STATUS_HIERARCHY_SQL),
+    (ST.nest_children, ST.FIELDS_PER_PROVINCE_SQL),
     (FJ.presence_filter, FJ.FIELDS_WITH_COORDINATES_SQL),
     (FJ.property_filter, FJ.FIELDS_PROVINCE_7_PRODUCING_SQL),
     (FJ.optional_equal, FJ.FIELDS_NAMED_KELPAX_PRODUCING_SQL),
