@@ -61,6 +61,7 @@ def edits(spark):
 
 
 def fields(spark):
+    # Two made-up fields.
     rows = [(1, 1, 1, "one", "A", "1", "1", 0), (2, 2, 2, "two", "B", "2", "2", 0)]
     return spark.createDataFrame(rows, OIL_FIELD_SCHEMA)
 

@@ -76,6 +76,7 @@ def test_time_range_excludes_both_ends_and_rejects_bad_dates(spark):
 
 
 def names(spark):
+    # Made-up field names, including padded and differently cased copies.
     rows = [(1, "Kelpax Block"), (2, "  Kelpax Block"), (3, "kelpax block"), (4, None), (5, "Big Gas Field"),
             (6, "a_b%c")]
     return spark.createDataFrame(rows, "id int, name string")
