@@ -63,3 +63,39 @@ def test_bitmask_needs_same_length_and_a_nonzero_byte(spark):
 def test_nan_is_never_finite(spark):
     df = spark.createDataFrame([(float("nan"),), (math.inf,), (1.0,)], "x double")
     assert df.where(F.abs("x") < float("inf")).count() == 1
+
+
+def java_style_split(line):
+    """Reference tokeniser: split on U+0020, drop trailing empty tokens."""
+    if line != "" and line.strip(" ") == "":
+        return []
+    parts = line.split(" ")
+    while len(parts) > 1 and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def utf16_units(text):
+    return len(text.encode("utf-16-be")) // 2
+
+
+def test_tokeniser_and_lengths_match_a_reference_on_generated_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from([" ", " ", "a", "b", "\t", "é", "Ω", "油", "\U0001F600", ","])
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.text(alphabet=alphabet, max_size=12), min_size=1, max_size=30))
+    def check(lines):
+        df = spark.createDataFrame([(s,) for s in lines], "c string")
+        got = df.select(split_spaces("c").alias("t"), utf16_length("c").alias("n"), display_width("c").alias("w"))
+        for line, row in zip(lines, got.collect()):
+            assert row.t == java_style_split(line)
+            assert row.n == utf16_units(line)
+            wide = sum(2 if 0x0391 <= u <= 0xFFE5 else 1
+                       for u in (int.from_bytes(line.encode("utf-16-be")[i:i + 2], "big")
+                                 for i in range(0, 2 * utf16_units(line), 2)))
+            assert row.w == wide
+
+    check()
