@@ -60,18 +60,22 @@ def cooccurrence_pairs(spark: SparkSession, data_dir: str, out_path: str | None
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ordered performer pairs sharing a cast line."""
     return T.distinct_pairs(_cast_lines(spark, data_dir))
 
 
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each ordered performer pair occurs over all cast lines."""
     return T.pair_counts(_cast_lines(spark, data_dir))
 
 
 def coactor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct co-performers of every performer."""
     return T.coactor_degree(_cast_lines(spark, data_dir))
 
 
 def approx_coactor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct co-performers of every performer (1% error)."""
     return T.approx_coactor_degree(_cast_lines(spark, data_dir))
 
 
