@@ -126,17 +126,26 @@ def _settled(old, new, tolerance: float) -> bool:
 def _sample_start(pts: DataFrame, k, seed: int, sample_size: int) -> dict:
     """Starting centres from a bounded sample of each group.
 
-    One pass keeps, per group, the ``sample_size`` points with the smallest
-    seeded hash (a uniform sample that does not depend on partition layout;
-    the rank limit is applied in every task before the shuffle, so at most
-    ``sample_size`` points per group and task move).  On the driver, the
-    sample is seeded with k-means++ and refined with Lloyd's algorithm, as the
-    last step of k-means|| does with its candidates.  The full-data rounds
-    then start near a fixed point.
+    Each point gets a seeded hash ``u`` in [0, 1), independent of partition
+    layout.  One small aggregate counts the points of each group; points with
+    ``u`` below ``4 x sample_size / count`` pass a filter applied inside the
+    scan, so only about four times the sample size per group is shuffled,
+    and a rank over ``u`` keeps exactly the ``sample_size`` smallest.  On the
+    driver the sample is clustered from several k-means++ starts refined with
+    Lloyd's algorithm, keeping the best, as the last step of k-means|| does
+    with its candidates; the full-data rounds then start near a fixed point.
     """
+    counts = {r["_g"]: r["n"] for r in pts.groupBy("_g").agg(F.count("*").alias("n")).collect()}
+    if not counts:
+        return {}
+    keep = []
+    for grp, n in counts.items():
+        keep += [F.lit(grp), F.lit(min(1.0, 4.0 * sample_size / max(n, 1)))]
+    u = (F.xxhash64(F.col("_h"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
     w = Window.partitionBy("_g").orderBy("_s", "_h")
     sample = (
-        pts.withColumn("_s", F.xxhash64(F.col("_h"), F.lit(seed)))
+        pts.withColumn("_s", u)
+        .where(F.col("_s") < F.try_element_at(F.create_map(*keep), F.col("_g")))
         .withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") <= sample_size)
         .select("_g", "_s", "_h", "_x")
@@ -154,11 +163,23 @@ def _sample_start(pts: DataFrame, k, seed: int, sample_size: int) -> dict:
     return centers
 
 
-def _local_fit(x: np.ndarray, k: int, seed: int, rounds: int = 100) -> list[list[float]]:
-    """k-means++ seeding and Lloyd refinement of a small in-memory sample."""
-    rng = np.random.default_rng(seed)
-    centers = [x[0]]
-    d2 = ((x - x[0]) ** 2).sum(axis=1)
+def _local_fit(x: np.ndarray, k: int, seed: int, rounds: int = 100, restarts: int = 8) -> list[list[float]]:
+    """Best of ``restarts`` k-means++ starts refined by Lloyd's algorithm on a
+    small in-memory sample (lowest sample cost wins; ties to the first)."""
+    best, best_cost = None, None
+    for r in range(restarts):
+        c = _local_lloyd(x, _plus_plus(x, k, np.random.default_rng([seed, r])), rounds)
+        cost = float(((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum())
+        if best_cost is None or cost < best_cost:
+            best, best_cost = c, cost
+    return [[float(v) for v in row] for row in best]
+
+
+def _plus_plus(x: np.ndarray, k: int, rng) -> np.ndarray:
+    """k-means++ seeding: each next centre drawn with probability ~ D^2."""
+    first = int(rng.integers(len(x)))
+    centers = [x[first]]
+    d2 = ((x - x[first]) ** 2).sum(axis=1)
     for _ in range(1, k):
         total = d2.sum()
         if total <= 0:
@@ -167,19 +188,21 @@ def _local_fit(x: np.ndarray, k: int, seed: int, rounds: int = 100) -> list[list
         pick = rng.choice(len(x), p=d2 / total)
         centers.append(x[pick])
         d2 = np.minimum(d2, ((x - x[pick]) ** 2).sum(axis=1))
-    c = np.array(centers, dtype=float)
+    return np.array(centers, dtype=float)
+
+
+def _local_lloyd(x: np.ndarray, c: np.ndarray, rounds: int) -> np.ndarray:
     for _ in range(rounds):
-        dist = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-        nearest_id = dist.argmin(axis=1)
+        nearest_id = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
         new = c.copy()
-        for j in range(k):
+        for j in range(len(c)):
             members = x[nearest_id == j]
             if len(members):
                 new[j] = members.mean(axis=0)
         if np.array_equal(new, c):
             break
         c = new
-    return [[float(v) for v in row] for row in c]
+    return c
 
 
 def _lloyd_round(pts: DataFrame, centers: dict) -> dict:
