@@ -149,3 +149,16 @@ def test_a_year_without_records_gives_empty_results(spark, sf001):
     assert S.segment_area(spark, sf001, 1900).count() == 0
     assert S.segment_reserves(spark, sf001, 1900).count() == 0
     assert S.kmeans_score_next_year(spark, sf001, 1900).count() == 0
+
+
+def test_reruns_replace_partitions_instead_of_appending(spark, sf001):
+    import posixpath
+
+    from petrolens.plans import records as R
+    from petrolens.sources.storage import job_dir
+    first = S.segment_area_all_years(spark, sf001).count()
+    assert S.segment_area_all_years(spark, sf001).count() == first
+    stored = spark.read.parquet(posixpath.join(job_dir(spark, "segment_area_all_years", sf001), "result"))
+    assert stored.count() == first
+    n = R.field_records_build(spark, sf001).count()
+    assert R.field_records_build(spark, sf001).count() == n
