@@ -118,7 +118,11 @@ def prepare(cells: DataFrame, spec: SegmentSpec, year_rule: str = "four_digit",
     quals = ["NF"] + DESCRIPTIVE + spec.qualifiers
     if years is not None:
         cells = records_of_years(cells, years, year_rule)
-    raw = raw_records(cells, quals)
+    return type_features(raw_records(cells, quals), spec, year_rule)
+
+
+def type_features(raw: DataFrame, spec: SegmentSpec, year_rule: str = "four_digit") -> DataFrame:
+    """Typed year, descriptive columns, parsed features and ``reason`` of raw records."""
     year_col = valid_year("nf") if year_rule == "four_digit" else integer_text("nf")
     cols = [F.col("row_key"), year_col.alias("year")] + [F.col(c) for c in DESCRIPTIVE_COLUMNS]
     parsed = []
@@ -339,3 +343,37 @@ def segment_cost_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("area").alias("min_area"),
         F.max("area").alias("max_area"),
     )
+
+
+
+def segment_year_all(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """All seven segmentations of one year from a single pivot of its records.
+
+    The year's cells are cut down and pivoted once (every attribute any
+    pipeline needs), persisted, and each pipeline then fits, labels and
+    stores its result exactly as its own job does.  Returns one summary row
+    per pipeline: records kept, records quarantined, and the model's cost.
+    """
+    cells = read_cells(spark, data_dir)
+    quals = ["NF"] + DESCRIPTIVE + sorted({q for spec in SEGMENTS.values() for q in spec.qualifiers})
+    raw = raw_records(records_of_years(cells, [year]), quals).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = []
+    try:
+        for name, spec in SEGMENTS.items():
+            out_dir = job_dir(spark, f"segment_{spec.name}", data_dir)
+            prepared = type_features(raw, spec).where(F.col("year") == year).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                result, _, assigned = segment_records(prepared, spec)
+                write_year_partitions(result, posixpath.join(out_dir, "result"))
+                assigned.unpersist()
+                quarantine = prepared.where(F.col("reason").isNotNull()).select("row_key", "year", "reason")
+                write_year_partitions(quarantine, posixpath.join(out_dir, "quarantine"))
+                stored = read_year(spark, posixpath.join(out_dir, "result"), spec, year)
+                stats = stored.agg(F.count("*").alias("n"), F.max("cluster_cost").alias("cost")).first()
+                summary.append((name, year, int(stats["n"]), int(quarantine.count()), stats["cost"]))
+            finally:
+                prepared.unpersist()
+    finally:
+        raw.unpersist()
+    return spark.createDataFrame(summary, "segmentation string, year int, fields bigint, quarantined bigint, "
+                                          "cluster_cost double")

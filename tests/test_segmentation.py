@@ -162,3 +162,12 @@ def test_reruns_replace_partitions_instead_of_appending(spark, sf001):
     assert stored.count() == first
     n = R.field_records_build(spark, sf001).count()
     assert R.field_records_build(spark, sf001).count() == n
+
+
+def test_all_segmentations_of_a_year_share_one_pivot_and_match_single_jobs(spark, sf001):
+    summary = {r.segmentation: r for r in S.segment_year_all(spark, sf001, 2010).collect()}
+    assert sorted(summary) == sorted(S.SEGMENTS)
+    for name in ("area", "water_cut", "geology"):
+        single = getattr(S, f"segment_{name}")(spark, sf001, 2010)
+        assert summary[name].fields == single.count()
+        assert summary[name].cluster_cost == pytest.approx(single.first().cluster_cost, rel=1e-9)
