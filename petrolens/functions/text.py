@@ -32,6 +32,7 @@ def split_spaces(c) -> Column:
 
 
 def supplementary_count(c) -> Column:
+    """Number of code points above U+FFFF (each two UTF-16 units)."""
     return F.regexp_count(_col(c), F.lit(_SUPPLEMENTARY))
 
 

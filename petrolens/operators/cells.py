@@ -88,6 +88,7 @@ def value_filter(cells: DataFrame, family: str, qualifier: str,
 
 
 def compare_filter(cells: DataFrame, family: str, qualifier: str, op: str, constant: str) -> DataFrame:
+    """Row keys whose current value compares to ``constant`` in UTF-8 byte order."""
     return value_filter(cells, family, qualifier, lambda v: B.compare_bytes(v, op, constant))
 
 
@@ -98,15 +99,18 @@ def regex_filter(cells: DataFrame, family: str, qualifier: str, pattern: str, ma
 
 
 def prefix_filter(cells: DataFrame, family: str, qualifier: str, op: str, prefix: str) -> DataFrame:
+    """Row keys whose current value's leading bytes compare to ``prefix``."""
     return value_filter(cells, family, qualifier, lambda v: B.compare_prefix(v, op, prefix))
 
 
 def substring_filter(cells: DataFrame, family: str, qualifier: str, text: str) -> DataFrame:
+    """Row keys whose lower-cased current value contains the lower-cased ``text``."""
     needle = text.lower()
     return value_filter(cells, family, qualifier, lambda v: F.lower(v).contains(F.lit(needle)))
 
 
 def bitmask_filter(cells: DataFrame, family: str, qualifier: str, op: str, mask: bytes) -> DataFrame:
+    """Row keys whose current value's bytes combined with ``mask`` have a non-zero byte."""
     return value_filter(cells, family, qualifier, lambda v: B.bitmask_match(v, op, mask))
 
 
@@ -168,6 +172,7 @@ def delete_wide_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def drop_family(cells: DataFrame, family: str) -> DataFrame:
+    """Every stored cell outside ``family``; row keys with nothing else vanish."""
     return cells.where(F.col("family") != F.lit(family))
 
 

@@ -54,6 +54,7 @@ def group_centers(centers: dict, group: Column) -> Column:
 
 
 def squared_distance(a: Column, b: Column) -> Column:
+    """Squared Euclidean distance of two equal-length double arrays."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 

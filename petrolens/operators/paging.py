@@ -24,6 +24,7 @@ def top_n(df: DataFrame, order, n: int, pos: str = "pos") -> DataFrame:
 
 
 def first_row(df: DataFrame, order) -> DataFrame:
+    """The first row in ``order``, or no row."""
     return df.orderBy(*order).limit(1)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 
 def conform_column(col: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``col`` of type ``source`` reshaped to ``target`` (typed null on mismatch)."""
     if isinstance(target, T.StructType):
         if not isinstance(source, T.StructType):
             return F.lit(None).cast(target)

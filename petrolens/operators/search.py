@@ -18,6 +18,7 @@ _DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
 def all_of(*predicates) -> Column | None:
+    """AND of the given predicates, skipping ``None``; ``None`` when none remain."""
     preds = [p for p in predicates if p is not None]
     if not preds:
         return None
@@ -28,6 +29,7 @@ def all_of(*predicates) -> Column | None:
 
 
 def apply(df: DataFrame, predicate: Column | None) -> DataFrame:
+    """``df`` filtered by ``predicate``, or unchanged when it is ``None``."""
     return df if predicate is None else df.where(predicate)
 
 

@@ -42,6 +42,7 @@ def total_length(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def text_width(lines: DataFrame, key_cols=("path", "line_no"), line_col: str = "line") -> DataFrame:
+    """Display width of every line, keyed by ``key_cols``."""
     return lines.select(*key_cols, display_width(line_col).alias("width"))
 
 
@@ -57,10 +58,12 @@ def cooccurrence_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def distinct_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Distinct ordered co-occurrence pairs (map-side deduplicated)."""
     return cooccurrence_pairs(lines, line_col).distinct()
 
 
 def pair_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Occurrences of each ordered co-occurrence pair."""
     return cooccurrence_pairs(lines, line_col).groupBy("src", "dst").agg(F.count("*").alias("n"))
 
 
@@ -78,6 +81,7 @@ def _unordered_partner_pairs(lines: DataFrame, line_col: str) -> DataFrame:
 
 
 def performers(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Distinct non-empty tokens of all lines."""
     return _line_members(lines, line_col).select(F.explode("_m").alias("performer")).distinct()
 
 

@@ -145,6 +145,7 @@ def type_features(raw: DataFrame, spec: SegmentSpec, year_rule: str = "four_digi
 
 
 def label(spec: SegmentSpec, x: Column, cluster_id: Column, centers: Column) -> Column:
+    """Class label of a row: threshold cut of ``x`` at the sorted centres, or prefix + cluster number."""
     if spec.threshold_labels:
         t = spec.threshold_labels
         cuts = [F.element_at(centers, i + 1)[0] for i in range(3)]
@@ -156,6 +157,7 @@ def label(spec: SegmentSpec, x: Column, cluster_id: Column, centers: Column) ->
 
 
 def output_columns(spec: SegmentSpec) -> list[str]:
+    """Column order of a pipeline's result table."""
     head = ["row_key", "year", "cluster_id", "cluster_type", "cluster_cost", "center"] + DESCRIPTIVE_COLUMNS
     return head + [COLUMN_OF[q] for q in spec.numeric] + [COLUMN_OF[q] for q, _ in spec.encoded]
 
@@ -212,6 +214,7 @@ def result_schema(spec: SegmentSpec) -> str:
 
 
 def read_year(spark: SparkSession, path: str, spec: SegmentSpec, year: int | None = None) -> DataFrame:
+    """A pipeline's stored result rows (one year, or all), in result column order."""
     df = spark.read.schema(result_schema(spec)).parquet(path)
     if year is not None:
         df = df.where(F.col("year") == year)

@@ -67,16 +67,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted entry names of a folder (empty when it does not exist)."""
     fs, hpath, _ = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -94,6 +97,7 @@ def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool =
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file."""
     fs, hpath, jvm = _fs(spark, path)
     stream = fs.open(hpath)
     try:

@@ -15,6 +15,7 @@ from petrolens.sources.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in a data folder."""
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
 
@@ -28,6 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide-column cell export of a data folder."""
     return read_table(spark, data_dir, "field_cells")
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 
 
 def duckdb_rows(data_dir: str, sql: str):
+    """Column names and rows of ``sql`` run by DuckDB over a data folder's tables."""
     import duckdb
 
     con = duckdb.connect()
@@ -51,6 +52,7 @@ def _norm(v, digits: int):
 
 
 def as_bag(rows, digits: int = 9) -> Counter:
+    """Rows as a multiset, floats rounded to ``digits`` significant digits."""
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
