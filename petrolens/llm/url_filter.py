@@ -117,7 +117,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host with A-Z lower-cased, and path; both empty for null and for text without ``://``."""
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-    part = lambda i: F.coalesce(F.regexp_extract(url, parts, i), F.lit(""))
+    part = lambda i: F.coalesce(F.regexp_extract(url, parts, i), F.lit(""))
     return ascii_lower(part(1)), part(2)
 
 
