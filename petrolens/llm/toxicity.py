@@ -31,7 +31,7 @@ DICTIONARY_WORDS = 4_000
 #: A typical word stands after so many different words at least; copies of one passage don't make it typical.
 CONTEXTS = 4
 #: How much more often a toxic word stands in toxic documents than in others.
-CONTRAST = 8.0
+CONTRAST = 20.0
 #: Windows whose lengths a worker remembers.
 REMEMBERED = 400_000
 #: From this many letter groups saved on, a window counts as toxic.
