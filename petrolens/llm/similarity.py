@@ -3,8 +3,8 @@
 Documents with equal sets are one node.  Nodes meet in tiles: those of a size
 band that hold the same n-gram among their ``KEYS`` smallest n-gram hashes.  In
 a tile all are first compared with its most central one, which joins most groups
-of copies at a linear cost; only nodes that are still apart are then compared with
-each other.  Bit counts of hashed signatures bound the overlap of a pair from
+of copies at a linear cost; nodes that are still apart then meet again by the
+rarest of all their n-grams.  Bit counts of hashed signatures bound the overlap of a pair from
 above, and what passes is decided by intersecting the sorted sets.
 
 Two sets with similarity s share none of their k smallest hashes with
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from petrolens.llm.common import document_key, near, read, stored
@@ -36,6 +37,8 @@ ENOUGH = 32
 #: Of a node that can't, the common ones among so many smallest keys are used.
 FEW = 16
 SIGNATURE_BITS = 1024
+#: By this much, no share among the keys exceeds that in the whole set (probability below 1e-9).
+UNLIKELY = 0.43
 #: Rows sent to every task at most.
 BROADCAST_ROWS = 1_000_000
 #: Sets that one task compares with one other in a row.
@@ -104,11 +107,15 @@ def _overlap_bound(one: str, other: str) -> Column:
     return F.least(F.col(f"{one}.size"), F.col(f"{other}.size"), (sizes - apart) / 2)
 
 
+def _needed_overlap(sizes: Column, least: float) -> Column:
+    """Overlap of two similar sets, at least, from the sum of their sizes."""
+    return least / (1 + least) * sizes - 1e-6
+
+
 def similar_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, least: float, words: int) -> DataFrame:
     """Those of ``pairs`` (``one``, ``other``) whose similarity is at least ``least``."""
     a, b = nodes.select("node", "size", "signature").alias("a"), nodes.select("node", "size", "signature").alias("b")
-    # J >= s means an overlap of at least s / (1 + s) of both sizes together.
-    needed = least / (1 + least) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    needed = _needed_overlap(F.col("a.size") + F.col("b.size"), least)
     possible = (
         pairs.join(a, F.col("one") == F.col("a.node")).join(b, F.col("other") == F.col("b.node"))
         .where(_overlap_bound("a", "b") >= needed).select("one", "other")
@@ -141,7 +148,7 @@ def components(links: DataFrame) -> DataFrame:
     return found
 
 
-def _tiles(nodes: DataFrame) -> DataFrame:
+def _tiles(nodes: DataFrame, least: float) -> DataFrame:
     """``gram``, ``band``, ``node`` and ``size`` for the keys by which nodes may meet.
 
     ``centre`` is large for nodes whose keys many others hold: an original among its altered copies.
@@ -149,12 +156,52 @@ def _tiles(nodes: DataFrame) -> DataFrame:
     keys = nodes.select("node", "size", F.posexplode("keys").alias("place", "gram"))
     shared = keys.groupBy("gram").count().where("count > 1")
     met = stored(keys.join(shared, "gram").select("gram", "place", "node", "size", "count", (F.col("count") > COMMON).alias("common")), "keys")
-    of_node = met.groupBy("node").agg(F.count_if("common").alias("commons"), F.sum(F.log("count")).alias("centre"))
-    kept = met.join(of_node, "node").where(~F.col("common") | (F.col("place") < FEW) & (F.least("size", F.lit(KEYS)) - F.col("commons") < F.least(F.lit(ENOUGH), F.col("size") * (ENOUGH / KEYS))))
-    band = F.floor(F.log(F.col("size")) / -math.log(SIMILARITY)).cast("int")
+    of_node = met.groupBy("node").agg(F.count_if("common").alias("commons"), F.count("*").alias("shared"), F.sum(F.log("count")).alias("centre"))
+    # What no other node holds is outside every overlap: with too much of it a node has no partner.
+    alone = F.least("size", F.lit(KEYS)) - F.col("shared")
+    most = F.when(F.col("size") <= KEYS, F.floor((1 - least) * F.col("size") + 1e-9)).otherwise(math.ceil(KEYS * min(1.0, (1 - least) + UNLIKELY)))
+    kept = met.join(of_node, "node").where(alone <= most).where(~F.col("common") | (F.col("place") < FEW) & (F.least("size", F.lit(KEYS)) - F.col("commons") < F.least(F.lit(ENOUGH), F.col("size") * (ENOUGH / KEYS))))
+    band = F.floor(F.log(F.col("size")) / -math.log(least)).cast("int")
     return kept.select("gram", band.alias("band"), "node", "size", "centre")
 
 
+def _ngrams(words: int):
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        substrings = Substrings()
+        for batch in batches:
+            for row in batch.itertuples():
+                grams = ngram_hashes(row.text, substrings, words)
+                yield pd.DataFrame({"node": row.node, "component": row.component, "size": len(grams), "gram": grams.view(np.int64)})
+
+    return expand
+
+
+def _rare_pairs(texts: DataFrame, nodes: DataFrame, least: float, words: int) -> DataFrame:
+    """Pairs of nodes in different components that may be similar.
+
+    With an overlap of ``least`` of either set, two sets share one of their
+    rarest n-grams, as many of each as may be missing in the other plus one.
+    What comes before the first that they share is missing in one of them.
+    """
+    grams = stored(texts.select("node", "component", "text").mapInPandas(_ngrams(words), "node long, component long, size long, gram long"), "ngrams")
+    counts = grams.groupBy("gram").count()
+    rare = W.partitionBy("node").orderBy("count", "gram")
+    needed = F.floor((1 - least) * F.col("size") + 1e-9) + 1
+    rarest = stored(grams.join(counts, "gram").withColumn("place", F.row_number().over(rare)).where((F.col("place") <= needed) & (F.col("count") > 1)), "rarest")
+    # All outside the largest component of an n-gram meet all of other components.
+    groups = rarest.groupBy("gram", "component").agg(F.count("*").alias("nodes")).groupBy("gram").agg(F.count("*").alias("groups"), F.max(F.struct("nodes", "component"))["component"].alias("largest")).where("groups > 1")
+    met = rarest.join(groups.select("gram", "largest"), "gram").join(nodes.select("node", "signature"), "node")
+    x, y = met.where("component <> largest").alias("x"), met.alias("y")
+    both = F.col("x.size") + F.col("y.size")
+    close = (F.col("x.size") >= least * F.col("y.size")) & (F.col("y.size") >= least * F.col("x.size"))
+    early = F.col("x.place") + F.col("y.place") - 2 <= both - 2 * _needed_overlap(both, least)
+    possible = close & early & (_overlap_bound("x", "y") >= _needed_overlap(both, least))
+    return (
+        x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & possible)
+        .select(F.least("x.node", "y.node").alias("one"), F.greatest("x.node", "y.node").alias("other")).distinct()
+    )
+
+
 def group_similar(docs: DataFrame, least: float = SIMILARITY, words: int = WORDS) -> DataFrame:
     """Groups of documents linked by a similarity of at least ``least``.
 
@@ -171,21 +218,16 @@ def group_similar(docs: DataFrame, least: float = SIMILARITY, words: int = WORDS
     nodes = stored(filled.join(sets, ["set", "node"]).dropDuplicates(["set"]).select("node", "size", "keys", "signature"), "nodes")
     texts = texts.select("node", "text")
 
-    tiles = stored(_tiles(nodes), "tiles")
+    tiles = stored(_tiles(nodes, least), "tiles")
     heads = tiles.groupBy("gram", "band").agg(F.max(F.struct("centre", "node"))["node"].alias("one"))
     first = stored(tiles.join(heads, ["gram", "band"]).where("one <> node").select("one", F.col("node").alias("other")).distinct(), "first")
     joined = components(similar_pairs(first, nodes, texts, least, words))
 
-    # Tiles whose nodes are still apart: all outside the largest group meet all of other groups.
-    placed = stored(tiles.join(joined, "node", "left").select("gram", "node", "size", F.coalesce("component", "node").alias("component")), "placed")
-    groups = placed.groupBy("gram", "component").count().groupBy("gram").agg(F.count("*").alias("groups"), F.max(F.struct("count", "component"))["component"].alias("largest")).where("groups > 1")
-    apart = placed.join(groups.select("gram", "largest"), "gram")
-    x, y = apart.where("component <> largest").alias("x"), apart.alias("y")
-    close = (F.col("x.size") >= least * F.col("y.size")) & (F.col("y.size") >= least * F.col("x.size"))
-    second = (
-        x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & close)
-        .select(F.least("x.node", "y.node").alias("one"), F.greatest("x.node", "y.node").alias("other")).distinct()
-    )
+    # Nodes that share tiles but are still apart meet by the rarest of all their n-grams.
+    placed = stored(tiles.join(joined, "node", "left").select("gram", "node", F.coalesce("component", "node").alias("component")), "placed")
+    divided = placed.groupBy("gram").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("gram")
+    apart = stored(placed.join(divided, "gram").select("node", "component").distinct(), "apart")
+    second = _rare_pairs(texts.join(near(apart, BROADCAST_ROWS), "node").dropDuplicates(["node"]), nodes, least, words)
     tried = first.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
     more = similar_pairs(second.join(tried, ["one", "other"], "left_anti"), nodes, texts, least, words)
     # What the first pass joined takes part as links to its component.
