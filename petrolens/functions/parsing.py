@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional point (or a leading point), optional exponent.
-ASCII_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-FOUR_DIGIT_YEAR = r"^[0-9]{4}$"
-ASCII_INTEGER = r"^[+-]?[0-9]{1,9}$"
+ASCII_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+FOUR_DIGIT_YEAR = r"^[0-9]{4}\z"
+ASCII_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -46,4 +46,4 @@ def valid_year(c) -> Column:
 def integer_text(c) -> Column:
     """A trimmed ASCII integer text as int, else null."""
     t = trim_spaces(c)
-    return F.when(t.rlike(ASCII_INTEGER), t.cast("int"))
+    return F.when(t.rlike(ASCII_INTEGER), t.try_cast("int"))

@@ -10,7 +10,8 @@ share of all cells never lands whole in one task before combining.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,8 +70,8 @@ def row_key_lookup(cells: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def value_filter(cells: DataFrame, family: str, qualifier: str,
-                 predicate: Callable[[Column], Column]) -> DataFrame:
-    """Row keys whose current value passes ``predicate``, or that lack one.
+                 predicate: Callable[[Column], Column], keep_missing: bool = True) -> DataFrame:
+    """Row keys whose current value passes ``predicate``, and those that lack one if ``keep_missing``.
 
     Every distinct row key of the table is considered (any family); a null
     current value counts as absent and keeps the row, as the store does for
@@ -84,7 +85,32 @@ def value_filter(cells: DataFrame, family: str, qualifier: str,
     keys = cells.select("row_key").distinct()
     values = value_current(cells, family, qualifier)
     joined = keys.join(values, "row_key", "left")
-    return joined.where(F.col("value").isNull() | predicate(F.col("value"))).select("row_key", "value")
+    lacking = F.col("value").isNull()
+    return joined.where(F.when(lacking, F.lit(keep_missing)).otherwise(predicate(F.col("value")))).select("row_key", "value")
+
+
+@dataclass(frozen=True)
+class Condition:
+    """A condition on one column: ``test`` (None: only presence counts) and whether row keys lacking it pass."""
+
+    qualifier: str
+    test: Callable[[Column], Column] | None = None
+    keep_missing: bool = False
+
+
+def extract(cells: DataFrame, conditions: Sequence[Condition], columns: Sequence[str], family: str = "info") -> DataFrame:
+    """``columns`` of the row keys that meet all ``conditions`` and have at least one of them.
+
+    One pass over the family reads the columns of conditions and output alike;
+    a null current value counts as lacking.
+    """
+    names = list(dict.fromkeys([*(c.qualifier for c in conditions), *columns]))
+    rows = wide_project(cells, family, names)
+    for c in conditions:
+        value = F.col(c.qualifier)
+        passes = F.lit(True) if c.test is None and not c.keep_missing else F.lit(False) if c.test is None else c.test(value)
+        rows = rows.where(F.when(value.isNull(), F.lit(c.keep_missing)).otherwise(passes))
+    return rows.where(F.coalesce(*columns).isNotNull()).select("row_key", *columns)
 
 
 def compare_filter(cells: DataFrame, family: str, qualifier: str, op: str, constant: str) -> DataFrame:
@@ -207,7 +233,7 @@ def row_count(cells: DataFrame, family: str = "info") -> DataFrame:
     return cells.where(F.col("family") == family).agg(F.count_distinct("row_key").alias("rows"))
 
 
-READING_QUALIFIER = r"^([A-Z]+)_([0-9]{10})$"
+READING_QUALIFIER = r"^([A-Z]+)_([0-9]{10})\z"
 
 
 def log_readings(cells: DataFrame, family: str = "log") -> DataFrame:

@@ -75,6 +75,15 @@ def append_with_new_ids(table: DataFrame, new_rows: DataFrame, key: str, seq: st
     return table.unionByName(ids.select(*table.columns))
 
 
+def delete_where(table: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
+    """Bulk delete by predicate; returns (remaining rows, one-row count of removed rows).
+
+    A row on which the predicate is null stays.
+    """
+    hit = F.coalesce(predicate, F.lit(False))
+    return table.where(~hit), table.agg(F.count_if(hit).alias("removed"))
+
+
 def change_where(table: DataFrame, predicate: Column, assignments: dict) -> tuple[DataFrame, DataFrame]:
     """Bulk update by predicate; returns (new table, one-row count of changed rows).
 

@@ -1,56 +1,49 @@
 """Reproducible Euclidean k-means as DataFrame aggregates.
 
-Lloyd's algorithm (Lloyd, 1982), started from k-means++ (Arthur and
-Vassilvitskii, 2007) run on a bounded sample of each group, the way k-means||
-(Bahmani et al., 2012) finishes on its candidate set.
-
-The points stay distributed.  The start takes one pass that keeps a bounded,
-hash-ordered sample per group; every refinement round is one pass over the
-persisted points ending in an aggregate of at most ``groups x k`` rows.  Only
-the sample and the centres (the model, ``groups x k x dim`` numbers) reach the
-driver, and the centres return to the executors as a literal map inside the
+Lloyd's algorithm (Lloyd, 1982), started by k-means|| (Bahmani et al., 2012):
+a few passes over all points draw candidates in proportion to their squared
+distance from those drawn before, one more pass counts the points nearest to
+each candidate, and weighted k-means++ (Arthur and Vassilvitskii, 2007) picks
+the start among them.
+
+The points stay distributed.  What reaches the driver are a few candidates per
+group and, after every pass, an aggregate of at most ``groups x candidates``
+rows.  The centres return to the executors as a constant inside the
 expression, so nothing is joined or shuffled with the points.
 
 Several independent models can be fitted in the same passes by giving a
 group column (one model per year, or one per k in a cost sweep).
 
-Determinism: the start sample is chosen by a hash of each point's id and the
-seed, not by partition layout, so the same data gives the same start on any
-cluster.  Clusters are numbered by ascending centre (lexicographic for
-vectors), ties in assignment go to the lower id, and an empty cluster keeps
-its centre.
+Determinism: draws depend on a hash of each point's id, not on partition
+layout, so the same data gives the same start on any cluster.  Clusters are
+numbered by ascending centre (lexicographic for vectors), ties in assignment go
+to the lower id, and an empty cluster keeps its centre.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALL = "__all__"
 
 
-def _vec(values) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
 def centers_map(centers: dict) -> Column:
-    """Literal map group key -> array of centres."""
-    parts = []
-    for g, cs in centers.items():
-        parts.append(F.lit(g))
-        parts.append(F.array(*[_vec(c) for c in cs]) if cs else F.array().cast("array<array<double>>"))
-    return F.create_map(*parts)
+    """Constant map from a group's key, as text, to its array of centres."""
+    text = json.dumps({str(g): [[float(v) for v in c] for c in cs] for g, cs in centers.items()})
+    return F.from_json(F.lit(text), "map<string, array<array<double>>>")
 
 
 def group_centers(centers: dict, group: Column) -> Column:
     """The centres of the row's group as array<array<double>> (null if none)."""
     if not centers:
         return F.lit(None).cast("array<array<double>>")
-    return F.try_element_at(centers_map(centers), group)
+    return F.try_element_at(centers_map(centers), group.cast("string"))
 
 
 def squared_distance(a: Column, b: Column) -> Column:
@@ -84,8 +77,7 @@ def _group_col(group_col: str | None) -> Column:
 
 
 def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | None = None,
-        max_rounds: int = 20, seed: int = 17, tolerance: float = 1e-12,
-        sample_size: int = 4096) -> KMeansModel:
+        max_rounds: int = 20, seed: int = 17, tolerance: float = 1e-12) -> KMeansModel:
     """Fit one k-means model per group value (or one overall).
 
     ``points`` holds ``features`` (array<double> of one width) and, optionally,
@@ -101,7 +93,7 @@ def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | Non
         g.alias("_g"), F.col(features).alias("_x"), F.xxhash64(*ident, F.lit(seed)).alias("_h"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = _sample_start(pts, k, seed, sample_size)
+        centers = _start(pts, k, seed)
         groups = list(centers)
         rounds = 0
         done = {grp: False for grp in groups}
@@ -124,88 +116,59 @@ def _settled(old, new, tolerance: float) -> bool:
     return True
 
 
-def _sample_start(pts: DataFrame, k, seed: int, sample_size: int) -> dict:
-    """Starting centres from a bounded sample of each group.
+#: Passes that draw candidates, and candidates expected from each, as a multiple of k.
+DRAWS = 3
+OVERSAMPLING = 4
 
-    Each point gets a seeded hash ``u`` in [0, 1), independent of partition
-    layout.  One small aggregate counts the points of each group; points with
-    ``u`` below ``4 x sample_size / count`` pass a filter applied inside the
-    scan, so only about four times the sample size per group is shuffled,
-    and a rank over ``u`` keeps exactly the ``sample_size`` smallest.  On the
-    driver the sample is clustered from several k-means++ starts refined with
-    Lloyd's algorithm, keeping the best, as the last step of k-means|| does
-    with its candidates; the full-data rounds then start near a fixed point.
-    """
-    counts = {r["_g"]: r["n"] for r in pts.groupBy("_g").agg(F.count("*").alias("n")).collect()}
-    if not counts:
+
+def _start(pts: DataFrame, k, seed: int) -> dict:
+    """Starting centres of every group, chosen among candidates drawn over all its points."""
+    first = pts.groupBy("_g").agg(F.min_by("_x", F.struct("_h", "_x")).alias("_x")).collect()
+    candidates = {r["_g"]: [list(r["_x"])] for r in first}
+    if not candidates:
         return {}
-    keep = []
-    for grp, n in counts.items():
-        keep += [F.lit(grp), F.lit(min(1.0, 4.0 * sample_size / max(n, 1)))]
-    u = (F.xxhash64(F.col("_h"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
-    w = Window.partitionBy("_g").orderBy("_s", "_h")
-    sample = (
-        pts.withColumn("_s", u)
-        .where(F.col("_s") < F.try_element_at(F.create_map(*keep), F.col("_g")))
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= sample_size)
-        .select("_g", "_s", "_h", "_x")
-        .collect()
-    )
-    by_group: dict = {}
-    for row in sample:
-        by_group.setdefault(row["_g"], []).append((row["_s"], row["_h"], row["_x"]))
-    centers = {}
-    for grp, items in by_group.items():
-        items.sort(key=lambda t: (t[0], t[1]))
-        x = np.array([list(t[2]) for t in items], dtype=float)
-        kk = k[grp] if isinstance(k, dict) else int(k)
-        centers[grp] = _local_fit(x, kk, seed)
-    return centers
-
-
-def _local_fit(x: np.ndarray, k: int, seed: int, rounds: int = 100, restarts: int = 8) -> list[list[float]]:
-    """Best of ``restarts`` k-means++ starts refined by Lloyd's algorithm on a
-    small in-memory sample (lowest sample cost wins; ties to the first)."""
+    per_group = {g: k[g] if isinstance(k, dict) else int(k) for g in candidates}
+    for draw in range(DRAWS):
+        far = pts.select("_g", "_h", "_x", nearest(F.col("_x"), group_centers(candidates, F.col("_g"))).d.alias("_d"))
+        total = {r["_g"]: r["d"] for r in far.groupBy("_g").agg(F.sum("_d").alias("d")).collect()}
+        rate = {g: OVERSAMPLING * per_group[g] / d for g, d in total.items() if d and d > 0}
+        if not rate:
+            break
+        u = F.xxhash64("_h", F.lit(seed), F.lit(draw)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+        chance = F.col("_d") * literal_by_group(rate, "_g")
+        for row in far.where(u < chance).select("_g", "_h", "_x").orderBy("_g", "_h", "_x").collect():
+            candidates[row["_g"]].append(list(row["_x"]))
+    near = nearest(F.col("_x"), group_centers(candidates, F.col("_g"))).i
+    weights = {g: np.zeros(len(c)) for g, c in candidates.items()}
+    for row in pts.groupBy("_g", near.alias("_c")).agg(F.count("*").alias("n")).collect():
+        weights[row["_g"]][row["_c"]] = row["n"]
+    return {g: _weighted_start(np.array(c, dtype=float), weights[g], per_group[g], seed) for g, c in candidates.items()}
+
+
+def _weighted_start(x: np.ndarray, weight: np.ndarray, k: int, seed: int, restarts: int = 8) -> list[list[float]]:
+    """Cheapest of ``restarts`` weighted k-means++ starts, each refined on the candidates."""
     best, best_cost = None, None
     for r in range(restarts):
-        c = _local_lloyd(x, _plus_plus(x, k, np.random.default_rng([seed, r])), rounds)
-        cost = float(((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum())
+        rng = np.random.default_rng([seed, r])
+        centers = x[[rng.choice(len(x), p=weight / weight.sum())]]
+        while len(centers) < k:
+            chance = weight * ((x[:, None] - centers) ** 2).sum(2).min(1)
+            pick = rng.choice(len(x), p=chance / chance.sum()) if chance.sum() > 0 else 0
+            centers = np.vstack([centers, x[pick]])
+        for _ in range(50):
+            at = ((x[:, None] - centers) ** 2).sum(2).argmin(1)
+            held = np.bincount(at, weight, k)
+            moved = np.array([np.bincount(at, weight * column, k) for column in x.T]).T / np.maximum(held, 1e-300)[:, None]
+            moved[held == 0] = centers[held == 0]
+            if np.allclose(moved, centers, rtol=1e-12, atol=0):
+                break
+            centers = moved
+        cost = float((weight * ((x[:, None] - centers) ** 2).sum(2).min(1)).sum())
         if best_cost is None or cost < best_cost:
-            best, best_cost = c, cost
+            best, best_cost = centers, cost
     return [[float(v) for v in row] for row in best]
 
 
-def _plus_plus(x: np.ndarray, k: int, rng) -> np.ndarray:
-    """k-means++ seeding: each next centre drawn with probability ~ D^2."""
-    first = int(rng.integers(len(x)))
-    centers = [x[first]]
-    d2 = ((x - x[first]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
-            centers.append(centers[0])
-            continue
-        pick = rng.choice(len(x), p=d2 / total)
-        centers.append(x[pick])
-        d2 = np.minimum(d2, ((x - x[pick]) ** 2).sum(axis=1))
-    return np.array(centers, dtype=float)
-
-
-def _local_lloyd(x: np.ndarray, c: np.ndarray, rounds: int) -> np.ndarray:
-    for _ in range(rounds):
-        nearest_id = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        new = c.copy()
-        for j in range(len(c)):
-            members = x[nearest_id == j]
-            if len(members):
-                new[j] = members.mean(axis=0)
-        if np.array_equal(new, c):
-            break
-        c = new
-    return c
-
-
 def _lloyd_round(pts: DataFrame, centers: dict) -> dict:
     """One refinement: every point to its nearest centre, centres to the means."""
     near = nearest(F.col("_x"), group_centers(centers, F.col("_g")))

@@ -53,7 +53,7 @@ def optional_equal(name: str, value, sentinels=()) -> Column | None:
         value = value.strip(" ")
         if value == "":
             return None
-    elif value in sentinels:
+    if value in sentinels:
         return None
     return F.col(name) == F.lit(value)
 

@@ -99,8 +99,8 @@ def coactor_degree(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "performer", F.coalesce("partners", F.lit(0)).cast("long").alias("partners"))
 
 
-def approx_coactor_degree(lines: DataFrame, line_col: str = "line", rsd: float = 0.01) -> DataFrame:
-    """Estimated partner count per token (HyperLogLog++, relative error ``rsd``).
+def approx_coactor_degree(lines: DataFrame, line_col: str = "line", precision: int = 14) -> DataFrame:
+    """Estimated partner count per token, from sketches of 2 ** ``precision`` registers.
 
     Skips the exact version's pair deduplication shuffle: sketches merge on
     the map side, so only one sketch per token and task is shuffled.
@@ -109,15 +109,16 @@ def approx_coactor_degree(lines: DataFrame, line_col: str = "line", rsd: float =
     both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("p"), F.col("b").alias("q")),
                                           F.struct(F.col("b").alias("p"), F.col("a").alias("q")))).alias("e"))
     est = both.groupBy(F.col("e.p").alias("performer")).agg(
-        F.approx_count_distinct("e.q", rsd).alias("partners"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("e.q", precision)).alias("partners"))
     return performers(lines, line_col).join(est, "performer", "left").select(
         "performer", F.coalesce("partners", F.lit(0)).cast("long").alias("partners"))
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.01, line_col: str = "line") -> DataFrame:
+def approx_distinct_words(lines: DataFrame, precision: int = 14, line_col: str = "line") -> DataFrame:
     """Per path: exact line count and estimated distinct tokens, one pass."""
+    # Sketches skip empty text, which counts as a token here.
     exploded = lines.select("path", F.posexplode_outer(split_spaces(line_col)).alias("_p", "word"))
     return exploded.groupBy("path").agg(
         F.count(F.when(F.col("_p").isNull() | (F.col("_p") == 0), 1)).alias("lines"),
-        F.approx_count_distinct("word", rsd).alias("distinct_words"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "word"), precision)), F.lit(0)).alias("distinct_words"),
     )

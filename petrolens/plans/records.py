@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from petrolens.functions.parsing import finite_decimal, valid_year
 from petrolens.operators.cells import pivot_current
-from petrolens.sources.storage import job_dir, write_year_partitions
+from petrolens.sources.storage import VersionedTable, job_dir
 from petrolens.sources.tables import read_cells
 
 # Field attribute qualifiers of family 'info' and the record columns they fill.
@@ -83,21 +83,22 @@ def build_field_records(spark: SparkSession, cells: DataFrame, out_dir: str) ->
 
     Records whose ``NF`` is not a trimmed four-digit year go to
     ``<out_dir>/quarantine`` with the reason and the raw ``NF`` text; the
-    others to ``<out_dir>/records``.  Both are rewritten whole, so a rerun
-    replaces rather than duplicates.  Returns the written records.
+    others to ``<out_dir>/records``.  Both are published as new versions, so
+    nothing of an earlier run remains, whatever year its records had.  Returns the written records.
     """
     records = typed_records(cells).persist()
     try:
         valid = records.where(F.col("year").isNotNull()).drop("nf")
-        write_year_partitions(valid, posixpath.join(out_dir, "records"))
+        table = VersionedTable(spark, posixpath.join(out_dir, "records"))
+        version = table.write(valid.repartitionByRange("year", "row_key"), partition_by=["year"])
         bad = records.where(F.col("year").isNull()).select(
             "row_key", F.col("nf").alias("nf_text"),
             F.when(F.col("nf").isNull(), F.lit("missing year")).otherwise(F.lit("invalid year")).alias("reason"),
         )
-        bad.write.mode("overwrite").parquet(posixpath.join(out_dir, "quarantine"))
+        VersionedTable(spark, posixpath.join(out_dir, "quarantine")).write(bad)
     finally:
         records.unpersist()
-    written = spark.read.schema(RECORD_SCHEMA).parquet(posixpath.join(out_dir, "records"))
+    written = spark.read.schema(RECORD_SCHEMA).parquet(table.location(version))
     return written.select(*[f.name for f in RECORD_SCHEMA.fields])
 
 

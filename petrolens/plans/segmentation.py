@@ -26,7 +26,7 @@ from petrolens.functions.parsing import finite_decimal, integer_text, valid_year
 from petrolens.operators import kmeans
 from petrolens.operators.cells import value_current
 from petrolens.plans.records import COLUMN_OF, raw_records
-from petrolens.sources.storage import job_dir, write_year_partitions
+from petrolens.sources.storage import VersionedTable, job_dir
 from petrolens.sources.tables import read_cells, read_table
 
 DESCRIPTIVE = ["YQTBM", "YQTMC", "PDMC", "YQCLX"]
@@ -144,15 +144,17 @@ def type_features(raw: DataFrame, spec: SegmentSpec, year_rule: str = "four_digi
     return out.withColumn("features", F.array(*[F.col(f) for f in feats]))
 
 
-def label(spec: SegmentSpec, x: Column, cluster_id: Column, centers: Column) -> Column:
-    """Class label of a row: threshold cut of ``x`` at the sorted centres, or prefix + cluster number."""
+def label(spec: SegmentSpec, x: Column, cluster_id: Column, centers: Column, k: int = K) -> Column:
+    """Class label of a row: threshold cut of ``x`` at the sorted centres, or prefix + cluster number.
+
+    A spec names its usual number of classes; any other number is numbered.
+    """
     if spec.threshold_labels:
-        t = spec.threshold_labels
-        cuts = [F.element_at(centers, i + 1)[0] for i in range(3)]
-        return (
-            F.when(x < cuts[0], F.lit(t[0])).when(x < cuts[1], F.lit(t[1]))
-            .when(x < cuts[2], F.lit(t[2])).otherwise(F.lit(t[3]))
-        )
+        names = spec.threshold_labels if k == len(spec.threshold_labels) else [f"{spec.name} {i + 1}" for i in range(k)]
+        out = F.lit(names[-1])
+        for i in range(k - 2, -1, -1):
+            out = F.when(x < F.element_at(centers, i + 1)[0], F.lit(names[i])).otherwise(out)
+        return out
     return F.concat(F.lit(spec.label_prefix), (cluster_id + 1).cast("string"))
 
 
@@ -178,31 +180,40 @@ def segment_records(prepared: DataFrame, spec: SegmentSpec, group_col: str | Non
     x = F.col(COLUMN_OF[spec.numeric[0]]) if spec.threshold_labels else None
     result = assigned.select(
         "*",
-        label(spec, x, F.col("cluster_id"), group_centers).alias("cluster_type"),
+        label(spec, x, F.col("cluster_id"), group_centers, k).alias("cluster_type"),
         kmeans.literal_by_group(cost, group_col).alias("cluster_cost"),
     ).select(*output_columns(spec))
     usable.unpersist()
     return result, model, assigned
 
 
+def _publish(prepared: DataFrame, result: DataFrame, out_dir: str, spec: SegmentSpec, year: int | None = None) -> DataFrame:
+    """Store a run's result and quarantine, replacing those of earlier runs for the year (or for all years)."""
+    spark = result.sparkSession
+    part = "all" if year is None else str(year)
+    quarantine = prepared.where(F.col("reason").isNotNull()).select("row_key", "year", "reason")
+    VersionedTable(spark, posixpath.join(out_dir, "quarantine", part)).write(quarantine)
+    table = VersionedTable(spark, posixpath.join(out_dir, "result", part))
+    version = table.write(result.repartitionByRange("year", "row_key"), partition_by=["year"])
+    return read_year(spark, table.location(version), spec)
+
+
 def run_segmentation(spark: SparkSession, cells: DataFrame, spec: SegmentSpec, year: int,
                      out_dir: str) -> DataFrame:
     """One year's segmentation, stored idempotently; returns the stored rows.
 
-    The year's partition of ``<out_dir>/result`` and ``<out_dir>/quarantine``
-    is replaced as a whole, so a rerun after a failure never leaves
-    duplicate rows, and other years stay untouched.
+    The year's result and quarantine are published as new versions, also when
+    they are empty, so nothing of an earlier run remains; other years stay
+    untouched.
     """
     prepared = prepare(cells, spec, years=[year]).where(F.col("year") == year).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result, _, assigned = segment_records(prepared, spec)
-        write_year_partitions(result, posixpath.join(out_dir, "result"))
+        stored = _publish(prepared, result, out_dir, spec, year)
         assigned.unpersist()
-        quarantine = prepared.where(F.col("reason").isNotNull()).select("row_key", "year", "reason")
-        write_year_partitions(quarantine, posixpath.join(out_dir, "quarantine"))
+        return stored
     finally:
         prepared.unpersist()
-    return read_year(spark, posixpath.join(out_dir, "result"), spec, year)
 
 
 def result_schema(spec: SegmentSpec) -> str:
@@ -268,8 +279,7 @@ def segment_area_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area segmentation of every year, one model per year, fitted together.
 
     All years' models advance in the same passes over the data; results are
-    written partitioned by year with dynamic overwrite, so a rerun replaces
-    each year's partition.
+    published as one new version, so nothing of an earlier run remains.
     """
     spec = SEGMENTS["area"]
     out_dir = job_dir(spark, "segment_area_all_years", data_dir)
@@ -277,13 +287,11 @@ def segment_area_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("year").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result, _, assigned = segment_records(prepared, spec, group_col="year")
-        write_year_partitions(result, posixpath.join(out_dir, "result"))
+        stored = _publish(prepared, result, out_dir, spec)
         assigned.unpersist()
-        quarantine = prepared.where(F.col("reason").isNotNull()).select("row_key", "year", "reason")
-        write_year_partitions(quarantine, posixpath.join(out_dir, "quarantine"))
+        return stored
     finally:
         prepared.unpersist()
-    return read_year(spark, posixpath.join(out_dir, "result"), spec)
 
 
 def kmeans_score_next_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -304,8 +312,8 @@ def kmeans_score_next_year(spark: SparkSession, data_dir: str, year: int = DEFAU
 def segment_label_summary(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Fields per (area, size class) for one year's area segmentation.
 
-    Segmented records join the field table on field code, then the fixed-size
-    province and area tables (broadcast; they hold tens of rows).
+    Segmented records join the field table on field code, then the small
+    province and area tables.
     """
     seg = segment_area(spark, data_dir, year).select("field_code", "cluster_type")
     fields = read_table(spark, data_dir, "oil_fields").select("field_code", "province_id")
@@ -313,8 +321,8 @@ def segment_label_summary(spark: SparkSession, data_dir: str, year: int = DEFAUL
     areas = read_table(spark, data_dir, "areas").select(F.col("id").alias("area_id"), F.col("name").alias("area_name"))
     joined = (
         seg.join(fields, "field_code", "left")
-        .join(F.broadcast(provinces), "province_id", "left")
-        .join(F.broadcast(areas), "area_id", "left")
+        .join(provinces, "province_id", "left")
+        .join(areas, "area_id", "left")
     )
     return joined.groupBy("area_name", "cluster_type").agg(F.count("*").alias("fields"))
 
@@ -367,13 +375,10 @@ def segment_year_all(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
             prepared = type_features(raw, spec).where(F.col("year") == year).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 result, _, assigned = segment_records(prepared, spec)
-                write_year_partitions(result, posixpath.join(out_dir, "result"))
+                stored = _publish(prepared, result, out_dir, spec, year)
                 assigned.unpersist()
-                quarantine = prepared.where(F.col("reason").isNotNull()).select("row_key", "year", "reason")
-                write_year_partitions(quarantine, posixpath.join(out_dir, "quarantine"))
-                stored = read_year(spark, posixpath.join(out_dir, "result"), spec, year)
                 stats = stored.agg(F.count("*").alias("n"), F.max("cluster_cost").alias("cost")).first()
-                summary.append((name, year, int(stats["n"]), int(quarantine.count()), stats["cost"]))
+                summary.append((name, year, int(stats["n"]), int(prepared.where(F.col("reason").isNotNull()).count()), stats["cost"]))
             finally:
                 prepared.unpersist()
     finally:

@@ -7,10 +7,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petrolens.operators import relations
+from petrolens.operators import changes, relations
 from petrolens.operators.paging import first_row as _first_row
 from petrolens.operators.paging import global_positions, page
 from petrolens.operators.paging import top_n as _top_n
+from petrolens.plans.fields import publish
 from petrolens.sources.storage import job_dir
 from petrolens.sources.tables import read_table
 
@@ -33,6 +34,17 @@ def last_entered(status: DataFrame, columns=None) -> DataFrame:
         F.col("_b.id").alias("id"), "oil_field_id", "year", *[F.col(f"_b.{c}").alias(c) for c in columns])
 
 
+def delete_where(spark: SparkSession, data_dir: str, status: int = 2, before_year: int = 2005) -> DataFrame:
+    """Remove the status records with ``status`` from before a year.
+
+    The remaining records are published as a new table version, with the number
+    of removed ones beside it.
+    """
+    old = (F.col("status") == status) & (F.col("year") < before_year)
+    rest, removed = changes.delete_where(read_table(spark, data_dir, "field_status"), old)
+    return publish(spark, rest, posixpath.join(job_dir(spark, "delete_where", data_dir), "field_status"), {"removed": int(removed.first()["removed"])})
+
+
 def dedupe_field_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated status table, written to the job folder and read back."""
     deduped = last_entered(_status(spark, data_dir), DEDUPED_COLUMNS).select(*DEDUPED_COLUMNS)

@@ -41,9 +41,9 @@ def text_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.text_width(_report_lines(spark, data_dir))
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per report file: lines and an estimate of its distinct tokens (relative error ``rsd``)."""
-    return T.approx_distinct_words(_report_lines(spark, data_dir), rsd)
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report file: lines and an estimate of its distinct tokens."""
+    return T.approx_distinct_words(_report_lines(spark, data_dir))
 
 
 def cooccurrence_pairs(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -74,9 +74,9 @@ def coactor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.coactor_degree(_cast_lines(spark, data_dir))
 
 
-def approx_coactor_degree(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct co-performers of every performer (relative error ``rsd``)."""
-    return T.approx_coactor_degree(_cast_lines(spark, data_dir), rsd=rsd)
+def approx_coactor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct co-performers of every performer."""
+    return T.approx_coactor_degree(_cast_lines(spark, data_dir))
 
 
 # DuckDB SQL stating the exact results of the jobs above.  Lines split on

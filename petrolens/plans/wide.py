@@ -53,6 +53,16 @@ def bitmask_filter(spark: SparkSession, data_dir: str, family="info", qualifier=
     return C.bitmask_filter(read_cells(spark, data_dir), family, qualifier, op, mask)
 
 
+def record_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code, basin and year of oil fields recorded since 2005 that state no area."""
+    conditions = [
+        C.Condition("YQCLX", lambda v: v == "oil"),
+        C.Condition("NF", lambda v: v >= "2005", keep_missing=True),
+        C.Condition("MJ", keep_missing=True),
+    ]
+    return C.extract(read_cells(spark, data_dir), conditions, ["YQTBM", "PDMC", "NF"])
+
+
 def keyset_page(spark: SparkSession, data_dir: str, start_key: str = "80", n: int = 500) -> DataFrame:
     """Current cells of the next ``n`` row keys from ``start_key``."""
     return C.keyset_page(read_cells(spark, data_dir), start_key, n)

@@ -87,13 +87,29 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Create a small text file; with ``overwrite=False`` an existing file raises."""
-    fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, bool(overwrite))
+    """Create a small text file whole or not at all; with ``overwrite=False`` an existing file raises.
+
+    The text goes to a file with a name of its own, which then takes the final
+    name.  A stop in between leaves only the former, whose name starts with a dot.
+    """
+    folder, name = posixpath.split(path)
+    draft = posixpath.join(folder, f".{name}-{uuid.uuid4().hex}")
+    fs, hpath, jvm = _fs(spark, draft)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    _rename(spark, draft, path, overwrite)
+
+
+def _rename(spark: SparkSession, source: str, target: str, overwrite: bool) -> None:
+    fs, hpath, jvm = _fs(spark, source)
+    how = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(how, 1)
+    options[0] = how.OVERWRITE if overwrite else how.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(hpath, jvm.org.apache.hadoop.fs.Path(target), options)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
@@ -156,23 +172,3 @@ class VersionedTable:
         writer.parquet(attempt)
         write_text_file(self.spark, posixpath.join(self._commit_dir(), str(version)), attempt)
         return version
-
-
-def write_year_partitions(df: DataFrame, path: str, partition_col: str = "year",
-                          cluster_by=("row_key",), num_partitions: int | None = None) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay.
-
-    Dynamic partition overwrite makes a rerun of a job for the same year
-    replace that year's rows instead of appending duplicates.  Rows are first
-    range-partitioned by (partition column, ``cluster_by``): each task writes
-    a contiguous key range, so a partition gets a few files sorted by key
-    instead of one small file per task, and a large year still spreads over
-    several tasks.
-    """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [partition_col] + [c for c in cluster_by if c in df.columns]
-    laid_out = df.repartitionByRange(num_partitions, *keys)
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_col).parquet(path)

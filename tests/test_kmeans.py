@@ -72,3 +72,19 @@ def test_fewer_distinct_points_than_k_repeat_centres(spark):
     model = kmeans.fit(df, "features", 4, id_cols=["id"])
     assert model.centers_of() == [[1.0]] * 4
     assert kmeans.assign(df, "features", model).where(F.col("cluster_id") != 0).count() == 0
+
+
+def test_large_groups_start_from_candidates_over_all_points(spark):
+    # Five well separated clouds per group, one of them tiny; made up for the test.
+    def cloud(i):
+        return 4 if i % 2500 == 0 else i % 4
+    rows = [(g, i, [1000.0 * g + 100.0 * cloud(i) + (i * 7919 % 1000) / 1000.0]) for g in (1, 2) for i in range(20000)]
+    df = spark.createDataFrame(rows, "g int, id long, features array<double>")
+    fits = [kmeans.fit(df.repartition(n), "features", 5, id_cols=["g", "id"], group_col="g") for n in (2, 9)]
+    assert all(m.rounds <= 20 for m in fits)
+    for g in (1, 2):
+        assert [round((c[0] - 1000 * g) / 100) for c in fits[0].centers[g]] == [0, 1, 2, 3, 4]
+        for a, b in zip(fits[0].centers[g], fits[1].centers[g]):
+            assert a == pytest.approx(b, rel=1e-9)
+    # Each point is within 1 of its cloud's centre, so its squared distance is below 1.
+    assert max(kmeans.costs(kmeans.assign(df, "features", fits[0], group_col="g"), "g").values()) < 20000

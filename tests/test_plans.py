@@ -57,19 +57,3 @@ def test_keyset_page_limits_keys_in_every_task_before_the_shuffle(spark, sf001):
     plan = plan_of(WJ.keyset_page(spark, sf001))
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
     assert "TakeOrderedAndProject" in plan
-
-
-def test_year_partitioned_writes_are_range_laid_out(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-
-    from petrolens.sources.storage import write_year_partitions
-    df = spark.range(1000).select((F.col("id") % 3 + 2000).cast("int").alias("year"),
-                                  F.format_string("k%04d", "id").alias("row_key"))
-    out = str(tmp_path / "t")
-    write_year_partitions(df, out)
-    files = spark.read.parquet(out).select(F.input_file_name().alias("f"), "year").distinct().collect()
-    per_file_years = {}
-    for r in files:
-        per_file_years.setdefault(r.f, set()).add(r.year)
-    assert all(len(v) == 1 for v in per_file_years.values())
-    assert len(per_file_years) <= 8 + 3

@@ -133,14 +133,14 @@ def test_field_records_are_stored_by_year_with_a_quarantine(spark, sf001):
     import posixpath
 
     from petrolens.plans import records as R
-    from petrolens.sources.storage import job_dir
+    from petrolens.sources.storage import VersionedTable, job_dir
     recs = R.field_records_build(spark, sf001)
     out = job_dir(spark, "field_records", sf001)
-    stored = spark.read.parquet(posixpath.join(out, "records"))
+    stored = VersionedTable(spark, posixpath.join(out, "records")).read()
     assert "year" in stored.columns and stored.count() == recs.count()
     assert {r.year for r in recs.select("year").distinct().collect()} == {
         int(r.year) for r in stored.select("year").distinct().collect()}
-    bad = spark.read.parquet(posixpath.join(out, "quarantine")).collect()
+    bad = VersionedTable(spark, posixpath.join(out, "quarantine")).read().collect()
     assert bad and all(r.reason in ("missing year", "invalid year") for r in bad)
     assert not ({r.row_key for r in bad} & {r.row_key for r in recs.select("row_key").collect()})
 
@@ -155,10 +155,10 @@ def test_reruns_replace_partitions_instead_of_appending(spark, sf001):
     import posixpath
 
     from petrolens.plans import records as R
-    from petrolens.sources.storage import job_dir
+    from petrolens.sources.storage import VersionedTable, job_dir
     first = S.segment_area_all_years(spark, sf001).count()
     assert S.segment_area_all_years(spark, sf001).count() == first
-    stored = spark.read.parquet(posixpath.join(job_dir(spark, "segment_area_all_years", sf001), "result"))
+    stored = VersionedTable(spark, posixpath.join(job_dir(spark, "segment_area_all_years", sf001), "result", "all")).read()
     assert stored.count() == first
     n = R.field_records_build(spark, sf001).count()
     assert R.field_records_build(spark, sf001).count() == n
@@ -171,3 +171,34 @@ def test_all_segmentations_of_a_year_share_one_pivot_and_match_single_jobs(spark
         single = getattr(S, f"segment_{name}")(spark, sf001, 2010)
         assert summary[name].fields == single.count()
         assert summary[name].cluster_cost == pytest.approx(single.first().cluster_cost, rel=1e-9)
+
+
+CELL = "row_key string, family string, qualifier string, version long, value string"
+
+
+def _record(key, year, area):
+    return [(key, "info", "NF", 1, year), (key, "info", "MJ", 1, area)]
+
+
+def test_a_rerun_leaves_nothing_of_records_that_moved_or_were_corrected(spark, tmp_path):
+    from petrolens.plans import records as R
+    before = [c for i in range(6) for c in _record(f"k{i}", "2009" if i < 3 else "2010", "x" if i == 5 else str(i))]
+    after = [c for i in range(6) for c in _record(f"k{i}", "2010", str(i))]
+    old, new = (spark.createDataFrame(rows, CELL) for rows in (before, after))
+    out = str(tmp_path)
+    assert R.build_field_records(spark, old, out).count() == 6
+    assert sorted((r.row_key, r.year) for r in R.build_field_records(spark, new, out).collect()) == [(f"k{i}", 2010) for i in range(6)]
+    spec = S.SEGMENTS["area"]
+    quarantine = S.VersionedTable(spark, f"{out}/quarantine/2010")
+    assert S.run_segmentation(spark, old, spec, 2010, out).count() == 2
+    assert [r.row_key for r in quarantine.read().collect()] == ["k5"]
+    assert S.run_segmentation(spark, new, spec, 2010, out).count() == 6
+    assert quarantine.read().count() == 0
+    assert S.run_segmentation(spark, new.where("value <> '2010'"), spec, 2010, out).count() == 0
+
+
+def test_any_number_of_classes_has_labels(spark):
+    rows = spark.createDataFrame([c for i in range(6) for c in _record(f"k{i}", "2010", str(i // 3 * 100 + i))], CELL)
+    prepared = S.prepare(rows, S.SEGMENTS["area"])
+    result, _, _ = S.segment_records(prepared, S.SEGMENTS["area"], k=2)
+    assert {r.cluster_type for r in result.collect()} == {"area 1", "area 2"}
