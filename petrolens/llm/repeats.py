@@ -29,8 +29,6 @@ GRAM = 128
 CHUNK = 1 << 19
 #: Segments inserted together; an anchor with more distinct segments is compared by string hashes instead.
 TOGETHER = 8_192
-#: Segments or spans that travel to every task at most (a few MB); more are joined by shuffle.
-BROADCAST_PIECES = 100_000
 
 PLACES = "document long, start long, size int, anchor int, gram long, segment long"
 
@@ -151,12 +149,6 @@ def _strings(long: int):
     return hashed
 
 
-def _near(table: DataFrame, pieces: str) -> DataFrame:
-    """``table``, sent to every task if its lists in ``pieces`` are short together."""
-    total = table.agg(F.sum(F.size(pieces))).first()[0] or 0
-    return F.broadcast(table) if total <= BROADCAST_PIECES else table
-
-
 def repeated_spans(docs: DataFrame, long: int = LONG, gram: int = GRAM) -> DataFrame:
     """``document`` (its key), and ``spans`` (from, to; in bytes) covered by strings of ``long`` bytes that occur again."""
     texts = docs.select(document_key().alias("document"), "text")
@@ -173,7 +165,7 @@ def repeated_spans(docs: DataFrame, long: int = LONG, gram: int = GRAM) -> DataF
     wanted = stored(mixed.groupBy("document").agg(F.collect_list(F.struct("gram", "segment", "anchor", "distinct", "start", "size")).alias("wanted")), "wanted")
     data = F.col("text").cast("binary")
     cut = stored(
-        texts.join(_near(wanted, "wanted"), "document")
+        texts.join(wanted, "document")
         .select("text", F.explode("wanted").alias("w"))
         .select("w.gram", "w.segment", "w.anchor", "w.distinct", F.substring(data, F.col("w.start").cast("int") + 1, F.col("w.size")).alias("bytes")),
         "bytes",
@@ -218,7 +210,7 @@ def cut_repeats(docs: DataFrame, long: int = LONG, gram: int = GRAM) -> DataFram
     equal in id and text are two documents with the same text.
     """
     spans = stored(repeated_spans(docs, long, gram), "spans")
-    rows = docs.select("doc_id", "text", document_key().alias("document")).join(_near(spans, "spans"), "document", "left").select("doc_id", "text", "spans")
+    rows = docs.select("doc_id", "text", document_key().alias("document")).join(spans, "document", "left").select("doc_id", "text", "spans")
     return rows.mapInPandas(_cut, "doc_id long, n_bytes long, removed array<array<long>>, kept binary")
 
 
