@@ -11,6 +11,7 @@ Payloads that repeat are written once; the others are revisit records.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -18,13 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolens.llm.common import read, shared_path, stored
+from petrolens.llm.common import near, read, shared_path, stored
 
 CRLF = "\r\n"
 VERSION = "WARC/1.1"
 #: Characters of a message in one segment, and records in one file: together they bound what a reader holds.
 SEGMENT = 1 << 18
 RECORDS = 256
+#: Digests of repeated payloads that travel to every task; more are joined by shuffle.
+BROADCAST_ROWS = 500_000
 HTTP = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Transfer-Encoding: chunked{CRLF}{CRLF}"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -53,8 +56,9 @@ def page_records(pages: DataFrame, least_revisit: int = 0, segment: int = SEGMEN
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", F.regexp_replace("url", r"[\r\n]+", " ").alias("url"), html.alias("html"), payload_digest(html.cast("binary")).alias("digest"))
     rows = rows.withColumn("own", F.octet_length("html") < least_revisit)
-    newest = pages.select(payload_digest(html.cast("binary")).alias("digest"), "page_id").groupBy("digest").agg(F.max("page_id").alias("newest"))
-    rows = rows.join(newest, "digest").withColumn("revisits", F.when(~F.col("own") & (F.col("page_id") < F.col("newest")), F.col("newest")))
+    digests = pages.select(payload_digest(html.cast("binary")).alias("digest"), "page_id").groupBy("digest")
+    newest = stored(digests.agg(F.count("*").alias("pages"), F.max("page_id").alias("newest")).where("pages > 1").select("digest", "newest"), "repeated-payloads")
+    rows = rows.join(near(newest, BROADCAST_ROWS), "digest", "left").withColumn("revisits", F.when(~F.col("own") & (F.col("page_id") < F.col("newest")), F.col("newest")))
 
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     chunks = F.when(F.length("html") > 0, F.concat(F.lower(F.hex(F.octet_length("html"))), F.lit(CRLF), F.col("html"), F.lit(CRLF))).otherwise("")
@@ -84,9 +88,9 @@ def page_records(pages: DataFrame, least_revisit: int = 0, segment: int = SEGMEN
 
 
 def write_archives(pages: DataFrame, path: str, least_revisit: int = 0, segment: int = SEGMENT) -> None:
-    """Write ``pages`` as WARC files under ``path``; a failed task leaves no partial file."""
+    """Write ``pages`` as gzipped WARC files under ``path``; a failed task leaves no partial file."""
     records = page_records(pages.where("page_id is not null"), least_revisit, segment)
-    records.write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", RECORDS).text(path)
+    records.write.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS).text(path)
 
 
 def records_in(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -133,7 +137,7 @@ def _segments(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for content in batch["content"]:
             rows = [
                 (f.get("warc-segment-origin-id", f.get("warc-record-id")), f["warc-type"], f.get("warc-target-uri"), f.get("warc-refers-to"), f.get("warc-payload-digest"), int(f.get("warc-segment-number", 1)), int(f["warc-segment-total-length"]) if "warc-segment-total-length" in f else None, block)
-                for f, block in records_in(content)
+                for f, block in records_in(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content)
             ]
             for i in range(0, len(rows), 64):
                 part = pd.DataFrame(rows[i : i + 64], columns=columns)
