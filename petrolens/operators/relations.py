@@ -2,9 +2,7 @@
 and field <- yearly status.
 
 Join strategy is left to Catalyst and adaptive execution, which broadcast a
-side only when its measured size is under the broadcast threshold.  Callers
-may pass ``small=True`` for a parent table whose size is fixed by design
-(areas, provinces, companies), which is broadcast outright.
+side only when its measured size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -13,16 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def parent_join(child: DataFrame, parent: DataFrame, fk: str, pk: str = "id", columns=None,
-                small: bool = False) -> DataFrame:
+def parent_join(child: DataFrame, parent: DataFrame, fk: str, pk: str = "id", columns=None) -> DataFrame:
     """Each child row with the listed parent columns (null without a parent).
 
     ``columns`` maps parent column -> output name.
     """
     columns = columns or {}
     p = parent.select(F.col(pk).alias("_pk"), *[F.col(c).alias(n) for c, n in columns.items()])
-    if small:
-        p = F.broadcast(p)
     return child.join(p, child[fk] == p["_pk"], "left").drop("_pk")
 
 

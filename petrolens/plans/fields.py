@@ -179,38 +179,41 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, new, posixpath.join(job_dir(spark, "delete_rows", data_dir), "oil_fields"))
 
 
-def apply_batch(fields: DataFrame, edits: DataFrame, batch: int) -> DataFrame:
-    """The field table after one batch: deletes, patches, then inserts."""
-    in_batch = edits.where(F.col("batch_no") == batch).distinct()
-    latest = changes.latest_per_key(in_batch, "oil_field_id", columns=["action"] + EDITABLE)
-    deletes = latest.where(F.col("action") == "delete")
-    upserts = latest.where(F.col("action") == "upsert")
-    kept = changes.delete_rows(fields, deletes, "id", "oil_field_id")
-    patched = changes.patch_rows(kept, upserts, "id", "oil_field_id", EDITABLE)
-    inserts = in_batch.where((F.col("action") == "upsert") & F.col("oil_field_id").isNull())
-    return _insert(patched, inserts, edits)
+def apply_edits(fields: DataFrame, edits: DataFrame) -> DataFrame:
+    """``fields`` after all batches in ``edits``, in one pass over both.
+
+    Within a batch each field's latest edit counts.  A field that any batch
+    deletes is gone; of the others each column takes the last value given, by
+    batch.  Edits of ids that ``fields`` lacks change nothing, so the order in
+    which batches arrive doesn't matter.  A new field's id follows from its edit.
+    """
+    distinct = edits.distinct()
+    latest = F.max(F.struct("edited_at", "edit_id", "action", *EDITABLE))
+    winners = distinct.where(F.col("oil_field_id").isNotNull()).groupBy("oil_field_id", "batch_no").agg(latest.alias("e"))
+    given = [F.max(F.when((F.col("e.action") == "upsert") & F.col(f"e.{c}").isNotNull(), F.struct("batch_no", F.col(f"e.{c}").alias("v"))))["v"].alias(f"_{c}") for c in EDITABLE]
+    per_field = winners.groupBy(F.col("oil_field_id").alias("_id")).agg(F.max(F.col("e.action") == "delete").alias("_gone"), *given)
+    old = fields.join(per_field, F.col("id") == F.col("_id"), "left").where(~F.coalesce("_gone", F.lit(False)))
+    old = old.select(*(F.coalesce(f"_{c}", c).alias(c) if c in EDITABLE else F.col(c) for c in OIL_FIELD_COLUMNS))
+    top = fields.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    new = distinct.where((F.col("action") == "upsert") & F.col("oil_field_id").isNull()).crossJoin(F.broadcast(top))
+    return old.unionByName(new.withColumn("id", F.col("_top") + 1 + F.col("edit_id")).select(*OIL_FIELD_COLUMNS))
 
 
 def apply_edit_batches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Apply every edit batch in ascending order, resumable after a stop.
+    """Apply all edit batches to the field table; a restart applies only what is new.
 
-    Each batch's result is committed as table version ``batch_no``.  A
-    restart reads the last committed version and continues with the next
-    batch, so no batch is applied twice.
+    The table's version is the last batch applied, so the commit records both
+    together and a second run finds nothing left to do.
     """
     state_dir = state_dir or posixpath.join(job_dir(spark, "apply_edit_batches", data_dir), "oil_fields")
     table = VersionedTable(spark, state_dir)
     edits = _edits(spark, data_dir)
-    batches = sorted(r["batch_no"] for r in edits.select("batch_no").distinct().collect()
-                     if r["batch_no"] is not None)
-    done = table.latest()
-    current = table.read(done) if done is not None else _fields(spark, data_dir)
-    for b in batches:
-        if done is not None and b <= done:
-            continue
-        table.write(apply_batch(current, edits, b).select(*OIL_FIELD_COLUMNS), version=b)
-        current = table.read(b)
-    return current.select(*OIL_FIELD_COLUMNS)
+    last, done = edits.agg(F.max("batch_no")).first()[0], table.latest()
+    if last is None:
+        return _fields(spark, data_dir).select(*OIL_FIELD_COLUMNS)
+    if done is None or done < last:
+        table.write(apply_edits(_fields(spark, data_dir), edits), version=last)
+    return table.read().select(*OIL_FIELD_COLUMNS)
 
 
 def criteria_search(spark: SparkSession, data_dir: str, editor=None, text="block",

@@ -143,7 +143,7 @@ def parent_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field with its company's name (the company table is fixed-size)."""
     fields = read_table(spark, data_dir, "oil_fields").select("id", "field_code", "name", "company_id")
     return relations.parent_join(fields, read_table(spark, data_dir, "companies"), "company_id",
-                                 columns={"name": "company_name"}, small=True)
+                                 columns={"name": "company_name"})
 
 
 def hierarchy_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +153,9 @@ def hierarchy_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("_fid"), "field_code", F.col("name").alias("field_name"), "province_id")
     joined = status.join(fields, status["oil_field_id"] == fields["_fid"], "left")
     with_prov = relations.parent_join(joined, read_table(spark, data_dir, "provinces"), "province_id",
-                                      columns={"name": "province_name", "area_id": "area_id"}, small=True)
+                                      columns={"name": "province_name", "area_id": "area_id"})
     with_area = relations.parent_join(with_prov, read_table(spark, data_dir, "areas"), "area_id",
-                                      columns={"name": "area_name"}, small=True)
+                                      columns={"name": "area_name"})
     return with_area.select("id", "year", "oil_field_id", "field_code", "field_name", "province_name", "area_name")
 
 

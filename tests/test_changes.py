@@ -67,16 +67,20 @@ def fields(spark):
 
 
 def test_batches_apply_in_order_with_inserts_patches_and_deletes(spark):
-    t = fields(spark)
-    e = edits(spark)
-    for b in (1, 2, 3):
-        t = FJ.apply_batch(t, e, b)
-    got = sorted(tuple(r) for r in t.collect())
+    got = sorted(tuple(r) for r in FJ.apply_edits(fields(spark), edits(spark)).collect())
     assert len(got) == 2
     assert got[0] == (1, 9, 1, "first", "A", "1", "1", 1)
     assert got[1][1:] == (1, 1, "new", "N", "1", "2", 0) and got[1][0] > 2
 
 
+def test_late_edits_never_reach_new_fields(spark):
+    early = FJ.apply_edits(fields(spark), edits(spark))
+    new_id = early.agg(F.max("id")).first()[0]
+    late = spark.createDataFrame([(7, 2, new_id, "upsert", "Z", "nobody", None, None, None, None, None, "u1", dt.datetime(2017, 3, 9))], FIELD_EDIT_SCHEMA)
+    both = FJ.apply_edits(fields(spark), edits(spark).unionByName(late))
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, early.collect()))
+
+
 def test_apply_edit_batches_resumes_after_the_last_committed_batch(spark, tmp_path):
     d = tmp_path / "data"
     fields(spark).write.parquet(str(d / "oil_fields.parquet"))
