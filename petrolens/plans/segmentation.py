@@ -298,7 +298,7 @@ def kmeans_score_next_year(spark: SparkSession, data_dir: str, year: int = DEFAU
     """Fit the area model on ``year`` and score the fields of ``year + 1``."""
     spec = SEGMENTS["area"]
     prepared = prepare(read_cells(spark, data_dir), spec, year_rule="integer", years=[year, year + 1]).where(
-        F.col("reason").isNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        F.col("reason").isNull())
     model = kmeans.fit(prepared.where(F.col("year") == year), "features", K, id_cols=["row_key"],
                        max_rounds=MAX_ROUNDS)
     scored = kmeans.assign(prepared.where(F.col("year") == year + 1), "features", model)
