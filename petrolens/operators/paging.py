@@ -1,20 +1,22 @@
 """Ordering, top-n and pages of query results.
 
-Pages use ``orderBy(...).offset(...).limit(...)``, which plans as a per-task
-top-(offset + size) and a merge, so only ``index x size`` rows per task are
-ever held.  Positions over a whole result (a return-all page, a total sort)
-come from a range-partitioned sort: each partition numbers its rows and adds
-the counts of the partitions before it, from one aggregate of one row per
-partition.  No step gathers the data into a single task.
+Pages near the start use ``orderBy(...).offset(...).limit(...)``, which plans as a
+per-task top-(offset + size) and a merge.  Pages further in, and positions over a
+whole result, come from a range-partitioned sort: each partition numbers its rows
+and adds the counts of the partitions before it, from one aggregate of one row per
+partition.  No step gathers the rows before a page in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from petrolens.sources.storage import work_root
+
 _INDEX_BITS = (1 << 33) - 1
+#: Rows that a task holds for a page, at most.
+SHALLOW = 10_000
 
 
 def top_n(df: DataFrame, order, n: int, pos: str = "pos") -> DataFrame:
@@ -36,6 +38,8 @@ def page(df: DataFrame, order, index: int, size: int, pos: str = "pos") -> DataF
     if index <= 0 or size <= 0:
         return global_positions(df, order, pos=pos)
     start = (index - 1) * size
+    if start + size > SHALLOW:
+        return global_positions(df, order, pos=pos).where(F.col(pos).between(start + 1, start + size))
     rows = df.orderBy(*order).offset(start).limit(size)
     return rows.select((F.row_number().over(Window.orderBy(*order)) + start).cast("long").alias(pos), "*")
 
@@ -45,9 +49,11 @@ def global_positions(df: DataFrame, order, num_partitions: int | None = None, po
 
     Rows are range-partitioned and sorted within partitions; a row's position
     is the number of rows in earlier partitions plus its index in its own.
-    The returned rows stay in range order, one sorted run per partition.
+    The returned rows stay in range order, one sorted run per partition.  The
+    sorted rows are checkpointed, so a lost executor can't shift positions.
     """
     spark = df.sparkSession
+    work_root(spark)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -55,7 +61,7 @@ def global_positions(df: DataFrame, order, num_partitions: int | None = None, po
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_INDEX_BITS)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count("*").alias("n")).collect()}
     offsets, running = [], 0

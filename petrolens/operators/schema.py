@@ -50,3 +50,18 @@ def conform(df: DataFrame, target: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def as_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns and types of ``schema``; names match in any case.
+
+    A value that its declared type can't hold, or a missing column, is an error.
+    """
+    names = {c.lower(): c for c in df.columns}
+    cols = []
+    for f in schema.fields:
+        value = df[names.get(f.name.lower(), f.name)]
+        typed = value.try_cast(f.dataType)
+        lost = F.raise_error(F.concat(F.lit(f"{f.name} is no {f.dataType.simpleString()}: "), value.cast("string")))
+        cols.append(F.when(value.isNotNull() & typed.isNull(), lost).otherwise(typed).alias(f.name))
+    return df.select(*cols)

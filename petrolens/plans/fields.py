@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolens.operators import changes, search
+from petrolens.operators import changes, places, relations, search
 from petrolens.operators.paging import page, page_summary as _page_summary
 from petrolens.sources.schemas import OIL_FIELD_COLUMNS
 from petrolens.sources.storage import VersionedTable, job_dir, write_text_file
@@ -231,6 +231,43 @@ def criteria_search(spark: SparkSession, data_dir: str, editor=None, text="block
     return page(rows, order, index, size).select("pos", "edit_id", "name", "edited_by", "edited_at")
 
 
+def search_directory(fields: DataFrame, companies: DataFrame, provinces: DataFrame, areas: DataFrame,
+                     company: str | None = None, province: str | None = None, area: str | None = None,
+                     status: int | None = None) -> DataFrame:
+    """Fields with the names of their company, province and area, filtered by each that is given.
+
+    None, blank text, ``all`` and status -1 filter nothing.
+    """
+    named = relations.parent_join(fields, companies, "company_id", columns={"name": "company_name"})
+    named = relations.parent_join(named, provinces, "province_id", columns={"name": "province_name", "area_id": "area_id"})
+    named = relations.parent_join(named, areas, "area_id", columns={"name": "area_name"})
+    wanted = search.all_of(
+        search.optional_equal("company_name", company, ("all",)),
+        search.optional_equal("province_name", province, ("all",)),
+        search.optional_equal("area_name", area, ("all",)),
+        search.optional_equal("status", status, (-1,)),
+    )
+    rows = named.select("id", "field_code", "name", "company_name", "province_name", "area_name", "status")
+    return search.apply(rows, wanted)
+
+
+def nearest_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of every oil field in degrees, its nearest neighbour and the distance to it.
+
+    Fields whose coordinates don't read are stored in the job's ``unlocated`` table.
+    """
+    fields = _fields(spark, data_dir)
+    read = fields.select(
+        "id", "longitude", "latitude",
+        places.degrees(F.col("longitude"), "E", "W", 180).alias("longitude_deg"),
+        places.degrees(F.col("latitude"), "N", "S", 90).alias("latitude_deg"),
+    )
+    located = F.col("longitude_deg").isNotNull() & F.col("latitude_deg").isNotNull()
+    VersionedTable(spark, posixpath.join(job_dir(spark, "nearest_field", data_dir), "unlocated")).write(read.where(~located))
+    found = read.where(located).select("id", "longitude_deg", "latitude_deg")
+    return found.join(places.nearest_places(found), "id").select("id", "longitude_deg", "latitude_deg", "nearest_id", "distance_km")
+
+
 EDIT_LISTING = ["edit_id", "batch_no", "oil_field_id", "action", "field_code", "edited_by", "edited_at"]
 
 

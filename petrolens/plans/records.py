@@ -57,7 +57,12 @@ def raw_records(cells: DataFrame, qualifiers) -> DataFrame:
 
 
 def typed_records(cells: DataFrame) -> DataFrame:
-    """All record columns typed, plus ``year`` (null when not a valid year)."""
+    """All record columns typed, plus ``year`` (null when not a valid year).
+
+    A number cell that holds null is present but doesn't read, like blank text.
+    """
+    numbers = F.col("qualifier").isin([q for q, _ in NUMBER_QUALIFIERS])
+    cells = cells.withColumn("value", F.when(numbers, F.coalesce("value", F.lit(""))).otherwise(F.col("value")))
     quals = [YEAR_QUALIFIER] + [q for q, _ in TEXT_QUALIFIERS] + [q for q, _ in NUMBER_QUALIFIERS]
     raw = raw_records(cells, quals)
     parsed = raw.select(
@@ -120,8 +125,23 @@ def field_records_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_field_records(spark, read_cells(spark, data_dir), job_dir(spark, "field_records", data_dir))
 
 
+def figure_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures whose current value differs from the first one written, with both values and the change."""
+    quals = [q for q, _ in NUMBER_QUALIFIERS]
+    cells = read_cells(spark, data_dir).where((F.col("family") == "info") & F.col("qualifier").isin(quals))
+    written = F.struct("version", "value")
+    ends = cells.groupBy("row_key", "qualifier").agg(
+        F.min(written)["value"].alias("first"), F.max(written).alias("last"), F.count_distinct("version").alias("versions"))
+    read = ends.where("versions > 1").select(
+        "row_key", "qualifier", finite_decimal("first").alias("first_value"), finite_decimal("last.value").alias("current_value"),
+        "versions", F.col("last.version").alias("corrected_version"))
+    return read.where(~F.col("first_value").eqNullSafe(F.col("current_value"))).select(
+        "row_key", "qualifier", "first_value", "current_value", (F.col("current_value") - F.col("first_value")).alias("change"),
+        "versions", "corrected_version")
+
+
 # DuckDB SQL stating the exact result of ``field_records_build``.
-def _duck_number(c: str) -> str:
+def duck_number(c: str) -> str:
     t = f"trim({c}, ' ')"
     ok = rf"regexp_full_match({t}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')"
     return f"(CASE WHEN {ok} AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)"
@@ -132,19 +152,32 @@ _PIVOT = ",\n       ".join(
     for q, n in [(YEAR_QUALIFIER, "nf")] + TEXT_QUALIFIERS + NUMBER_QUALIFIERS
 )
 _INVALID = ", ".join(
-    f"CASE WHEN {n} IS NOT NULL AND {_duck_number(n)} IS NULL THEN '{q}' END" for q, n in sorted(NUMBER_QUALIFIERS)
+    f"CASE WHEN {n} IS NOT NULL AND {duck_number(n)} IS NULL THEN '{q}' END" for q, n in sorted(NUMBER_QUALIFIERS)
 )
 
 FIELD_RECORDS_SQL = f"""
 WITH cur AS (
-  SELECT row_key, qualifier, value FROM field_cells WHERE family = 'info'
+  SELECT row_key, qualifier, CASE WHEN qualifier IN ({", ".join(f"'{q}'" for q, _ in NUMBER_QUALIFIERS)})
+                                  THEN coalesce(value, '') ELSE value END AS value
+  FROM field_cells WHERE family = 'info'
   QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY version DESC) = 1),
 p AS (SELECT row_key, {_PIVOT} FROM cur GROUP BY row_key)
 SELECT row_key, CAST(trim(nf, ' ') AS INTEGER) AS year,
        {", ".join(n for _, n in TEXT_QUALIFIERS)},
-       {", ".join(f"{_duck_number(n)} AS {n}" for _, n in NUMBER_QUALIFIERS)},
+       {", ".join(f"{duck_number(n)} AS {n}" for _, n in NUMBER_QUALIFIERS)},
        list_filter([{_INVALID}], lambda x: x IS NOT NULL) AS invalid_columns
 FROM p WHERE regexp_full_match(trim(nf, ' '), '[0-9]{{4}}')
 """
 
 FIELD_RECORDS_2010_SQL = f"SELECT * FROM ({FIELD_RECORDS_SQL}) WHERE year = 2010"
+
+FIGURE_CORRECTIONS_SQL = f"""
+WITH e AS (
+  SELECT row_key, qualifier, arg_min(struct_pack(v := value), version).v AS a, arg_max(struct_pack(v := value), version).v AS b,
+         count(DISTINCT version) AS versions, max(version) AS corrected_version
+  FROM field_cells WHERE family = 'info' AND qualifier IN ({", ".join(f"'{q}'" for q, _ in NUMBER_QUALIFIERS)})
+  GROUP BY row_key, qualifier),
+r AS (SELECT *, {duck_number("a")} AS first_value, {duck_number("b")} AS current_value FROM e)
+SELECT row_key, qualifier, first_value, current_value, current_value - first_value AS change, versions, corrected_version
+FROM r WHERE first_value IS DISTINCT FROM current_value
+"""

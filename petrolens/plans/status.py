@@ -49,8 +49,7 @@ def dedupe_field_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated status table, written to the job folder and read back."""
     deduped = last_entered(_status(spark, data_dir), DEDUPED_COLUMNS).select(*DEDUPED_COLUMNS)
     path = posixpath.join(job_dir(spark, "dedupe_field_status", data_dir), "field_status")
-    deduped.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(spark, deduped, path)
 
 
 def water_cut_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def province_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = read_table(spark, data_dir, "oil_fields").select(F.col("id").alias("oil_field_id"), "province_id")
     joined = kept.join(fields, "oil_field_id")
     return joined.groupBy("province_id", "year").agg(
-        F.count_distinct("oil_field_id").alias("fields"),
+        F.count("*").alias("fields"),
         F.avg("water_cut").alias("avg_water_cut"),
         F.sum("annual_output").alias("total_output"),
     )
@@ -121,8 +120,7 @@ def global_sort(spark: SparkSession, data_dir: str, num_partitions: int | None =
     rows = _status(spark, data_dir).select("id", "oil_field_id", "year", "water_cut")
     ordered = global_positions(rows, [F.col("water_cut").asc(), F.col("id").asc()], num_partitions)
     path = posixpath.join(job_dir(spark, "global_sort", data_dir), "sorted")
-    ordered.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(spark, ordered, path)
 
 
 def first_row(spark: SparkSession, data_dir: str) -> DataFrame:

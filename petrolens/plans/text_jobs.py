@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petrolens.operators import network
 from petrolens.operators import text as T
 from petrolens.sources.storage import job_dir
 from petrolens.sources.tables import read_table
@@ -79,6 +80,16 @@ def approx_coactor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.approx_coactor_degree(_cast_lines(spark, data_dir))
 
 
+def coactor_distance(spark: SparkSession, data_dir: str, performer: str = "7000001") -> DataFrame:
+    """Fewest co-star links from ``performer`` to every performer."""
+    return network.distances(_cast_lines(spark, data_dir), performer)
+
+
+def coactor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing of every performer in the co-star network; all scores add up to 1."""
+    return network.ranks(_cast_lines(spark, data_dir))
+
+
 # DuckDB SQL stating the exact results of the jobs above.  Lines split on
 # U+0020 with trailing empty tokens dropped; a line of spaces has no tokens.
 DUCKDB_TOKENS = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolens.operators import kmeans
-from petrolens.sources.storage import job_dir
+from petrolens.sources.storage import VersionedTable, job_dir
 from petrolens.sources.tables import read_table
 from petrolens.sources.text_io import parse_vectors
 
@@ -21,20 +21,20 @@ def vector_kmeans(spark: SparkSession, lines: DataFrame, out_dir: str, k: int =
     """
     parsed = parse_vectors(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason") \
-            .write.mode("overwrite").parquet(posixpath.join(out_dir, "quarantine"))
+        table = lambda name: VersionedTable(spark, posixpath.join(out_dir, name))
+        table("quarantine").write(parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason"))
         valid = parsed.where(F.col("reason").isNull()).select("line_no", "features")
         model = kmeans.fit(valid, "features", k, id_cols=["line_no"], max_rounds=max_rounds)
-        kmeans.centers_table(spark, model).write.mode("overwrite").parquet(posixpath.join(out_dir, "centers"))
+        table("centers").write(kmeans.centers_table(spark, model))
         assigned = kmeans.assign(valid, "features", model).persist(StorageLevel.MEMORY_AND_DISK)
         cost = kmeans.costs(assigned)
         out = assigned.select("line_no", "features", "cluster_id", "center",
                               kmeans.literal_by_group(cost).alias("cost"))
-        out.write.mode("overwrite").parquet(posixpath.join(out_dir, "result"))
+        version = table("result").write(out)
         assigned.unpersist()
     finally:
         parsed.unpersist()
-    return spark.read.parquet(posixpath.join(out_dir, "result"))
+    return table("result").read(version)
 
 
 def vector_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:

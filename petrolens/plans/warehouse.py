@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrolens.functions.parsing import finite_decimal, valid_year
 from petrolens.operators.cells import value_current
 from petrolens.operators.schema import conform
-from petrolens.sources.storage import job_dir
-from petrolens.sources.tables import read_cells, read_table, register_views
+from petrolens.plans.records import COLUMN_OF, duck_number, raw_records
+from petrolens.sources.storage import VersionedTable, job_dir
+from petrolens.sources.tables import read_cells, read_table, table_views
 
 DIMENSIONS = ["areas", "provinces", "companies", "oil_fields", "field_status"]
 # (child table, foreign key, parent table) references checked on load.
@@ -51,20 +53,20 @@ def check_dimensions(tables: dict) -> DataFrame:
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five dimension tables with their schemas and report violations.
 
-    Clean rows are written to ``<job>/warehouse/<table>`` and violating rows
-    to ``<job>/quarantine/<table>``; the violation list is returned.
+    Each table is published as a new version in ``<job>/<table>``, with the
+    violating rows set apart in its partition ``quarantined=true``.  Returns the
+    violations.
     """
     out = job_dir(spark, "dimension_load", data_dir)
     tables = {n: read_table(spark, data_dir, n) for n in DIMENSIONS}
     problems = check_dimensions(tables)
-    problems.write.mode("overwrite").parquet(posixpath.join(out, "violations"))
-    problems = spark.read.parquet(posixpath.join(out, "violations"))
+    violations = VersionedTable(spark, posixpath.join(out, "violations"))
+    problems = violations.read(violations.write(problems))
     for name, df in tables.items():
-        bad = problems.where(F.col("table_name") == name).select(F.col("id").alias("_bad")).distinct()
-        clean = df.join(bad, df["id"].cast("long").eqNullSafe(bad["_bad"]), "left_anti")
-        flagged = df.join(bad, df["id"].cast("long").eqNullSafe(bad["_bad"]), "left_semi")
-        clean.write.mode("overwrite").parquet(posixpath.join(out, "warehouse", name))
-        flagged.write.mode("overwrite").parquet(posixpath.join(out, "quarantine", name))
+        bad = problems.where(F.col("table_name") == name).select(F.col("id").alias("_bad"), F.lit(True).alias("_found")).distinct()
+        flagged = df.join(bad, df["id"].cast("long").eqNullSafe(bad["_bad"]), "left")
+        flagged = flagged.select(*df.columns, F.col("_found").isNotNull().alias("quarantined"))
+        VersionedTable(spark, posixpath.join(out, name)).write(flagged, partition_by=["quarantined"])
     return problems
 
 
@@ -97,8 +99,23 @@ def param_query(spark: SparkSession, data_dir: str, text: str = PARAM_QUERY_TEXT
     Parameters are bound by Spark SQL as literals, never spliced into text.
     """
     args = {"year": 2010, "status": 0} if args is None else args
-    register_views(spark, data_dir, ["oil_fields", "field_status"])
-    return spark.sql(text, args=args)
+    with table_views(spark, data_dir, ["oil_fields", "field_status"]):
+        return spark.sql(text, args=args)
+
+
+def status_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-years with a record in the cell store but no status row, and the measures to enter for them.
+
+    Of several records of a field and year, that with the smallest row key counts.
+    """
+    measures = ["CCCD", "CCB", "ZHHSL"]
+    raw = raw_records(read_cells(spark, data_dir), ["YQTBM", "NF", *measures])
+    records = raw.select("row_key", "field_code", valid_year("nf").alias("year"), *[finite_decimal(COLUMN_OF[q]).alias(COLUMN_OF[q]) for q in measures])
+    fields = read_table(spark, data_dir, "oil_fields").select(F.col("id").alias("oil_field_id"), "field_code")
+    entered = read_table(spark, data_dir, "field_status").select("oil_field_id", "year")
+    missing = records.where("year is not null").join(fields, "field_code").join(entered, ["oil_field_id", "year"], "left_anti")
+    first = F.min(F.struct("row_key", *[COLUMN_OF[q] for q in measures])).alias("first")
+    return missing.groupBy("oil_field_id", "year").agg(first).select("oil_field_id", "year", "first.*")
 
 
 # DuckDB SQL stating the exact results of the jobs above.
@@ -111,6 +128,19 @@ UNION ALL
 SELECT DISTINCT field_code, 'no_records' FROM oil_fields WHERE field_code NOT IN (SELECT field_code FROM known)
 """
 
+STATUS_GAPS_SQL = rf"""
+WITH cur AS (
+  SELECT row_key, qualifier, value FROM field_cells WHERE family = 'info'
+  QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY version DESC) = 1),
+p AS (PIVOT cur ON qualifier IN ('YQTBM', 'NF', 'CCCD', 'CCB', 'ZHHSL') USING max(value) GROUP BY row_key),
+r AS (
+  SELECT f.id AS oil_field_id, CAST(trim(p.NF, ' ') AS INTEGER) AS year, p.row_key, {duck_number("p.CCCD")} AS recovery_degree,
+         {duck_number("p.CCB")} AS reserve_ratio, {duck_number("p.ZHHSL")} AS water_cut
+  FROM p JOIN oil_fields f ON f.field_code = p.YQTBM WHERE regexp_full_match(trim(p.NF, ' '), '[0-9]{{4}}'))
+SELECT * FROM r WHERE NOT EXISTS (SELECT 1 FROM field_status s WHERE s.oil_field_id = r.oil_field_id AND s.year = r.year)
+QUALIFY row_number() OVER (PARTITION BY oil_field_id, year ORDER BY row_key) = 1
+"""
+
 DIMENSION_VIOLATIONS_SQL = """
 WITH problems AS (
   SELECT 'areas' AS table_name, id, 'duplicate id' AS problem FROM areas GROUP BY id HAVING count(*) > 1

@@ -2,7 +2,7 @@
 
 The field hierarchy and the segmentation results may live in a relational
 database.  Reads split a numeric key range over several connections and
-reshape the rows to a declared schema; writes append in JDBC batches, one
+cast the rows to a declared schema; writes append in JDBC batches, one
 transaction per task partition rather than one per row.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from petrolens.operators.schema import conform
+from petrolens.operators.schema import as_declared
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, schema: T.StructType | None = None, *,
@@ -32,10 +32,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, schema: T.StructT
         )
     df = reader.load()
     if schema is not None:
-        lowered = {c.lower(): c for c in df.columns}
-        df = df.select(*[df[lowered.get(f.name.lower(), f.name)].alias(f.name)
-                         for f in schema.fields if f.name.lower() in lowered])
-        df = conform(df, schema)
+        df = as_declared(df, schema)
     return df
 
 

@@ -8,6 +8,8 @@ filter pushdown apply to whatever the calling operator selects.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +35,17 @@ def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "field_cells")
 
 
-def register_views(spark: SparkSession, data_dir: str, names) -> None:
-    """Expose input tables as temporary views for SQL text queries."""
+@contextmanager
+def table_views(spark: SparkSession, data_dir: str, names) -> Iterator[None]:
+    """Input tables as temporary views while query text is read; the session's own views come back after."""
+    own = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    before = {name: spark.table(name) for name in names if name in own}
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
+        for name, view in before.items():
+            view.createOrReplaceTempView(name)

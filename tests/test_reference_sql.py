@@ -62,6 +62,8 @@ CASES = [
     (FJ.criteria_search, FJ.BLOCK_EDITS_PAGE_2_SQL),
     (WH.field_code_orphans, WH.FIELD_CODE_ORPHANS_SQL),
     (WH.dimension_load, WH.DIMENSION_VIOLATIONS_SQL),
+    (WH.status_gap_fill, WH.STATUS_GAPS_SQL),
+    (RJ.figure_corrections, RJ.FIGURE_CORRECTIONS_SQL),
     (WH.status_record_mismatches, WH.STATUS_RECORD_MISMATCHES_SQL),
 ]
 

@@ -105,3 +105,9 @@ def test_property_filter_rules(spark):
     assert search.property_equal({}) is None
     assert search.apply(df, search.property_equal({"name": None})).count() == 0
     assert [r.id for r in search.apply(df, search.property_equal({"id": 5, "name": "Big Gas Field"})).collect()] == [5]
+
+
+def test_a_page_far_in_is_cut_from_its_own_partitions(spark, monkeypatch):
+    monkeypatch.setattr(paging, "SHALLOW", 20)
+    got = paging.page(numbers(spark, 100), [F.col("id")], 5, 10)
+    assert sorted((r.pos, r.id) for r in got.collect()) == [(i, i) for i in range(41, 51)]
