@@ -159,7 +159,9 @@ def _tiles(nodes: DataFrame, least: float) -> DataFrame:
     of_node = met.groupBy("node").agg(F.count_if("common").alias("commons"), F.count("*").alias("shared"), F.sum(F.log("count")).alias("centre"))
     # What no other node holds is outside every overlap: with too much of it a node has no partner.
     alone = F.least("size", F.lit(KEYS)) - F.col("shared")
-    most = F.when(F.col("size") <= KEYS, F.floor((1 - least) * F.col("size") + 1e-9)).otherwise(math.ceil(KEYS * min(1.0, (1 - least) + UNLIKELY)))
+    # A partner with more than ``KEYS`` n-grams hides the rest, and as many that both hold may seem to be alone.
+    outside, hidden = F.floor((1 - least) * F.col("size") + 1e-9), F.floor(F.col("size") / least + 1e-9) - KEYS
+    most = F.when(F.col("size") <= KEYS, F.greatest(outside, hidden)).otherwise(math.ceil(KEYS * min(1.0, (1 - least) + UNLIKELY)))
     kept = met.join(of_node, "node").where(alone <= most).where(~F.col("common") | (F.col("place") < FEW) & (F.least("size", F.lit(KEYS)) - F.col("commons") < F.least(F.lit(ENOUGH), F.col("size") * (ENOUGH / KEYS))))
     band = F.floor(F.log(F.col("size")) / -math.log(least)).cast("int")
     return kept.select("gram", band.alias("band"), "node", "size", "centre")

@@ -181,6 +181,17 @@ def test_groups_of_similar_documents(spark):
     assert kept == {top(i) for i in range(len(texts))}
 
 
+def test_pairs_that_nothing_else_resembles_are_linked(spark):
+    sizes, texts = [(48, 58), (48, 59), (48, 60), (47, 58), (38, 47), (48, 61)], []
+    for i in range(40 * len(sizes)):
+        small, large = sizes[i % len(sizes)]
+        words = [f"w{i}x{j}" for j in range(large + 4)]
+        texts += [" ".join(words[: small + 4]), " ".join(words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in similarity.group_similar(docs).collect()}
+    assert got == {i: i - i % 2 if sizes[i // 2 % len(sizes)] != (48, 61) else i for i in range(len(texts))}
+
+
 def test_benchmark_windows_are_found_exactly(spark, odd_texts):
     items = {1: prose(2)[:200], 2: prose(3, 60, 4), 3: "short TEXT", 4: "", 5: None, 6: prose(77), 10: "end"}
     texts = [*odd_texts, "so, short-text! short text", "the end."]
