@@ -6,6 +6,8 @@ origin and carry a segment number, the last one also the total length.  Reading
 groups segments by origin, orders them by number, checks the total length and
 the digest, and decodes the chunked transfer framing of the HTTP message.
 Payloads that repeat are written once; the others are revisit records.
+Records have ids of their own and name their page in a field, so pages without
+an id and repeated pages are records like any other.
 """
 
 from __future__ import annotations
@@ -49,21 +51,31 @@ def page_records(pages: DataFrame, least_revisit: int = 0, segment: int = SEGMEN
     """Text of the WARC records of ``pages``, in the column ``value``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; a null html is an empty
-    payload, a null url leaves the target out.  Among pages with equal payloads
-    of at least ``least_revisit`` bytes, the one with the largest id is a
-    response and the others revisit it.
+    payload, a null url leaves the target out, a null id the page.  Among pages
+    with equal payloads of at least ``least_revisit`` bytes, one with the largest
+    id is a response and the others revisit it.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", F.regexp_replace("url", r"[\r\n]+", " ").alias("url"), html.alias("html"), payload_digest(html.cast("binary")).alias("digest"))
-    rows = rows.withColumn("own", F.octet_length("html") < least_revisit)
-    digests = pages.select(payload_digest(html.cast("binary")).alias("digest"), "page_id").groupBy("digest")
-    newest = stored(digests.agg(F.count("*").alias("pages"), F.max("page_id").alias("newest")).where("pages > 1").select("digest", "newest"), "repeated-payloads")
-    rows = rows.join(near(newest, BROADCAST_ROWS), "digest", "left").withColumn("revisits", F.when(~F.col("own") & (F.col("page_id") < F.col("newest")), F.col("newest")))
-
-    name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    rows = rows.withColumn("address", F.xxhash64("url"))
+    equal = rows.where(F.octet_length("html") >= least_revisit).groupBy("digest", "page_id", "address").agg(F.count("*").alias("copies"))
+    newest = equal.groupBy("digest").agg(F.sum("copies").alias("pages"), F.max(F.struct("page_id", "address", "copies")).alias("newest"))
+    repeated = stored(newest.where("pages > 1").select("digest", "newest"), "repeated-payloads")
+    is_newest = F.col("page_id").eqNullSafe(F.col("newest.page_id")) & (F.col("address") == F.col("newest.address"))
+    rows = rows.join(near(repeated, BROADCAST_ROWS), "digest", "left").withColumn("revisits", F.col("newest").isNotNull() & ~is_newest)
+    if not repeated.where("newest.copies > 1").isEmpty():
+        # Of equal rows that are all the newest, one keeps the payload.
+        tied = F.col("newest").isNotNull() & is_newest & (F.col("newest.copies") > 1)
+        copies = rows.where(tied).dropDuplicates(["digest"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("newest.copies"))))
+        rows = rows.where(~tied).unionByName(copies.withColumn("revisits", F.col("copy") > 1).drop("copy"))
+
+    # What others revisit is named by its digest, so that they can refer to it.
+    response = F.concat(F.lit("urn:sha1:"), F.col("digest"))
+    rows = rows.withColumn("name", F.concat(F.lit("urn:uuid:"), F.uuid())).withColumn("name", F.when(F.col("newest").isNotNull() & ~F.col("revisits"), response).otherwise(F.col("name")))
+    bracketed = lambda *parts: F.concat(F.lit("<"), *parts, F.lit(">"))
     chunks = F.when(F.length("html") > 0, F.concat(F.lower(F.hex(F.octet_length("html"))), F.lit(CRLF), F.col("html"), F.lit(CRLF))).otherwise("")
     whole = F.concat(F.lit(HTTP), chunks, F.lit(f"0{CRLF}{CRLF}"))
-    message = F.when(F.col("revisits").isNull(), whole).otherwise(HTTP)
+    message = F.when(F.col("revisits"), HTTP).otherwise(whole)
     count = F.ceil(F.length("message") / segment).cast("int")
     parts = (
         rows.withColumn("message", message).withColumn("segments", count)
@@ -72,16 +84,17 @@ def page_records(pages: DataFrame, least_revisit: int = 0, segment: int = SEGMEN
     )
     first, last, alone = F.col("number") == 1, F.col("number") == F.col("segments"), F.col("segments") == 1
     fields = [
-        ("WARC-Type", F.when(~first, F.lit("continuation")).when(F.col("revisits").isNotNull(), "revisit").otherwise("response")),
-        ("WARC-Record-ID", F.when(first, name(F.col("page_id"))).otherwise(F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(":"), F.col("number"), F.lit(">")))),
+        ("WARC-Type", F.when(~first, F.lit("continuation")).when(F.col("revisits"), "revisit").otherwise("response")),
+        ("WARC-Record-ID", F.when(first, bracketed(F.col("name"))).otherwise(bracketed(F.col("name"), F.lit(":"), F.col("number").cast("string")))),
+        ("Page-ID", F.when(first, F.col("page_id").cast("string"))),
         ("WARC-Date", F.lit("2000-01-01T00:00:00Z")),
         ("WARC-Target-URI", F.col("url")),
         ("Content-Type", F.when(first, F.lit("application/http;msgtype=response"))),
         ("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), F.col("digest")))),
-        ("WARC-Profile", F.when(first & F.col("revisits").isNotNull(), F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
-        ("WARC-Refers-To", F.when(first, name(F.col("revisits")))),
+        ("WARC-Profile", F.when(first & F.col("revisits"), F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
+        ("WARC-Refers-To", F.when(first & F.col("revisits"), bracketed(response))),
         ("WARC-Segment-Number", F.when(~alone, F.col("number").cast("string"))),
-        ("WARC-Segment-Origin-ID", F.when(~first, name(F.col("page_id")))),
+        ("WARC-Segment-Origin-ID", F.when(~first, bracketed(F.col("name")))),
         ("WARC-Segment-Total-Length", F.when(last & ~alone, F.octet_length("message").cast("string"))),
     ]
     return parts.select(_record(fields, F.col("block")).alias("value"))
@@ -89,7 +102,7 @@ def page_records(pages: DataFrame, least_revisit: int = 0, segment: int = SEGMEN
 
 def write_archives(pages: DataFrame, path: str, least_revisit: int = 0, segment: int = SEGMENT) -> None:
     """Write ``pages`` as gzipped WARC files under ``path``; a failed task leaves no partial file."""
-    records = page_records(pages.where("page_id is not null"), least_revisit, segment)
+    records = page_records(pages, least_revisit, segment)
     records.write.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS).text(path)
 
 
@@ -127,8 +140,8 @@ def http_payload(message: bytes) -> bytes:
     return b"".join(out)
 
 
-SEGMENTS = "record string, type string, url string, refers_to string, digest string, number int, total long, block binary"
-PAYLOADS = "record string, type string, url string, refers_to string, digest string, payload binary"
+SEGMENTS = "record string, page_id string, type string, url string, refers_to string, digest string, number int, total long, block binary"
+PAYLOADS = "record string, page_id string, type string, url string, refers_to string, digest string, payload binary"
 
 
 def _segments(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,7 +149,7 @@ def _segments(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in files:
         for content in batch["content"]:
             rows = [
-                (f.get("warc-segment-origin-id", f.get("warc-record-id")), f["warc-type"], f.get("warc-target-uri"), f.get("warc-refers-to"), f.get("warc-payload-digest"), int(f.get("warc-segment-number", 1)), int(f["warc-segment-total-length"]) if "warc-segment-total-length" in f else None, block)
+                (f.get("warc-segment-origin-id", f.get("warc-record-id")), f.get("page-id"), f["warc-type"], f.get("warc-target-uri"), f.get("warc-refers-to"), f.get("warc-payload-digest"), int(f.get("warc-segment-number", 1)), int(f["warc-segment-total-length"]) if "warc-segment-total-length" in f else None, block)
                 for f, block in records_in(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content)
             ]
             for i in range(0, len(rows), 64):
@@ -156,13 +169,13 @@ def _payloads(records: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if payload is not None and row.digest and row.digest != "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode():
                 raise ValueError(f"the payload of record {row.record} doesn't have its digest")
             payloads.append(payload)
-        yield batch[["record", "type", "url", "refers_to", "digest"]].assign(payload=payloads)
+        yield batch[["record", "page_id", "type", "url", "refers_to", "digest"]].assign(payload=payloads)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Response and revisit records of the WARC files under ``path``.
 
-    Returns ``record``, ``type``, ``url``, ``refers_to``, ``digest`` and
+    Returns ``record``, ``page_id`` (as text), ``type``, ``url``, ``refers_to``, ``digest`` and
     ``payload`` (null for revisits, whose payload is in the record they refer
     to).  A missing segment, a wrong total length or a wrong digest is an error.
     """
@@ -170,7 +183,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     segments = files.mapInPandas(_segments, SEGMENTS)
     first = F.col("number") == 1
     only = lambda c: F.max(F.when(first, F.col(c))).alias(c)
-    whole = segments.groupBy("record").agg(only("type"), only("url"), only("refers_to"), only("digest"), F.max("total").alias("total"), F.array_sort(F.collect_list(F.struct("number", "block"))).alias("segments"))
+    whole = segments.groupBy("record").agg(only("page_id"), only("type"), only("url"), only("refers_to"), only("digest"), F.max("total").alias("total"), F.array_sort(F.collect_list(F.struct("number", "block"))).alias("segments"))
     return whole.where("type in ('response', 'revisit')").mapInPandas(_payloads, PAYLOADS)
 
 
@@ -178,11 +191,12 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to archives, read them back and tell what each page's record holds."""
     path = shared_path(spark, "warc")
     write_archives(read(spark, folder, "pages").select("page_id", "url", "html"), path)
-    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).cast("long")
     records = stored(read_archives(spark, path).select(
-        page("record").alias("page_id"), F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "type",
+        "record", F.col("page_id").cast("long").alias("page_id"), "refers_to", "type",
         F.octet_length("payload").cast("long").alias("bytes"), F.regexp_replace("digest", "^sha1:", "").alias("payload_digest"),
     ), "records")
-    # A revisit's length is that of the payload it refers to, which has the same digest.
-    lengths = records.where("type = 'response'").groupBy("payload_digest").agg(F.max("bytes").alias("payload_bytes"))
-    return records.join(lengths, "payload_digest").select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to")
+    # A revisit's length is that of the payload it refers to.
+    origins = records.where("type = 'response'").select(F.col("record").alias("origin"), F.col("page_id").alias("origin_page"), F.col("bytes").alias("payload_bytes"))
+    return records.join(origins, F.coalesce("refers_to", "record") == F.col("origin")).select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.when(F.col("type") == "revisit", F.col("origin_page")).alias("refers_to"),
+    )

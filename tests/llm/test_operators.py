@@ -219,18 +219,29 @@ def test_archives_return_every_payload(spark, odd_texts, tmp_path):
     html = [*odd_texts, "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n", "0\r\n\r\n", "é" * 5000]
     pages = spark.createDataFrame([(i, None if i % 5 == 0 else f"http://x/{i}\r\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "w"), least_revisit=3, segment=700)
-    rows = {int(re.search(r"\d+", r["record"])[0]): r for r in warc.read_archives(spark, str(tmp_path / "w")).collect()}
-    assert sorted(rows) == list(range(len(html)))
+    records = warc.read_archives(spark, str(tmp_path / "w")).collect()
+    rows = {int(r["page_id"]): r for r in records}
+    assert sorted(int(r["page_id"]) for r in records) == list(range(len(html)))
+    assert len({r["record"] for r in records}) == len(html)
     for i, h in enumerate(html):
         data = (h or "").encode()
         newest = max(j for j, x in enumerate(html) if (x or "") == (h or ""))
         assert rows[i]["digest"] == "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
         if newest != i and len(data) >= 3:
-            assert (rows[i]["type"], rows[i]["refers_to"]) == ("revisit", f"<urn:page:{newest}>")
+            assert (rows[i]["type"], rows[i]["refers_to"]) == ("revisit", rows[newest]["record"])
         else:
             assert rows[i]["type"] == "response" and bytes(rows[i]["payload"]) == data
 
 
+def test_pages_without_an_id_and_repeated_pages_are_archived(spark, tmp_path):
+    long = "z" * 600_000
+    pages = [(None, "http://a/", "x"), (None, "http://b/", "y"), (None, "http://b/", "y"), (1, "http://c/", long), (1, "http://c/", long), (1, "http://d/", long), (2, None, "v"), (2, None, "w"), (3, "http://e/", "x")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = rows_of(warc.archive_pages(spark, str(tmp_path)), "page_id", "payload_bytes", "record_type", "refers_to")
+    want = [(None, 1, "revisit", 3), (None, 1, "response", None), (None, 1, "revisit", None), (1, 600_000, "response", None), (1, 600_000, "revisit", 1), (1, 600_000, "revisit", 1), (2, 1, "response", None), (2, 1, "response", None), (3, 1, "response", None)]
+    assert got == sorted(want, key=repr)
+
+
 def test_a_missing_segment_is_an_error(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://x/", "y" * 3000)], "page_id long, url string, html string")
     records = warc.page_records(pages, segment=700).where("value not like '%WARC-Segment-Number: 2%'")
