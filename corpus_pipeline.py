@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from petrolens.llm.common import read, stored
 from petrolens.llm.decontaminate import drop_contaminated
 from petrolens.llm.line_dedup import dedup_lines
-from petrolens.llm.mixing import mix
+from petrolens.llm.mixing import mix, words_in
 from petrolens.llm.quality import score_quality
 from petrolens.llm.similarity import drop_similar
 
@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of line runs; those of which nothing is left go."""
-    cut = dedup_lines(docs).where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    cut = dedup_lines(docs).where((F.col("removed_lines") == 0) | (words_in(F.col("text")) > 0))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cut.select(*docs.columns)

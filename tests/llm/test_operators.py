@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from petrolens.llm import decontaminate, line_dedup, mixing, neighbours, quality, repeats, similarity, toxicity, url_filter, warc
 
 DOCS = "doc_id long, text string, source string, size string, _document int"
@@ -124,6 +125,12 @@ def test_later_copies_of_line_runs_go(spark):
     assert got == want
 
 
+def test_copies_of_which_only_blank_lines_are_left_go(spark):
+    text = "\n\n".join(" ".join(f"p{k}w{i}" for i in range(60)) for k in range(4))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    assert rows_of(corpus_pipeline.cut_repeated_lines(spark, docs, ""), "doc_id", "text") == [(1, text)]
+
+
 def test_strings_that_occur_again_are_cut(spark, odd_texts):
     for long, gram in ((60, 20), (31, 30)):
         data = [(t or "").encode() for t in odd_texts]
