@@ -204,15 +204,8 @@ def _rare_pairs(texts: DataFrame, nodes: DataFrame, least: float, words: int) ->
     )
 
 
-def group_similar(docs: DataFrame, least: float = SIMILARITY, words: int = WORDS) -> DataFrame:
-    """Groups of documents linked by a similarity of at least ``least``.
-
-    Needs ``doc_id`` and ``text``.  Returns one row per row of ``docs``:
-    ``document`` (its key), ``doc_id``, ``size`` (of its set) and ``component_id``,
-    the smallest id that links lead to.  Null, empty and blank texts have no
-    n-grams and are linked with nothing, not even each other.  A null id is
-    never a component's id unless all its members have none.
-    """
+def _groups(docs: DataFrame, least: float, words: int) -> DataFrame:
+    """What ``group_similar`` returns, and ``stays``: the key of the one document to keep of each group."""
     texts = docs.select(document_key().alias("node"), "doc_id", "text")
     described = stored(texts.mapInPandas(_described(words), "node long, doc_id long, size long, set binary, keys array<long>, signature array<long>"), "sets")
     filled = described.where("size > 0")
@@ -237,18 +230,33 @@ def group_similar(docs: DataFrame, least: float = SIMILARITY, words: int = WORDS
     final = components(links)
 
     members = filled.select("node", "doc_id", "size", "set").withColumnRenamed("node", "document").join(sets, "set").join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    ids = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = members.join(ids, "component").select("document", "doc_id", "size", "component_id")
-    return grouped.unionByName(described.where("size = 0").select(F.col("node").alias("document"), "doc_id", "size", F.col("doc_id").alias("component_id")))
+    # The smallest id leads a group, any id before none, and the key decides between equal ids.
+    leads = members.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document")).alias("lead"))
+    grouped = members.join(leads, "component").select("document", "doc_id", "size", F.col("lead.doc_id").alias("component_id"), F.col("lead.document").alias("stays"))
+    return grouped.unionByName(described.where("size = 0").select(F.col("node").alias("document"), "doc_id", "size", F.col("doc_id").alias("component_id"), F.col("node").alias("stays")))
+
+
+def group_similar(docs: DataFrame, least: float = SIMILARITY, words: int = WORDS) -> DataFrame:
+    """Groups of documents linked by a similarity of at least ``least``.
+
+    Needs ``doc_id`` and ``text``.  Returns one row per row of ``docs``:
+    ``document`` (its key), ``doc_id``, ``size`` (of its set) and ``component_id``,
+    the smallest id that links lead to.  Null, empty and blank texts have no
+    n-grams and are linked with nothing, not even each other.  A null id is
+    never a component's id unless all its members have none.
+    """
+    return _groups(docs, least, words).drop("stays")
 
 
 def drop_similar(docs: DataFrame, least: float = SIMILARITY, words: int = WORDS) -> DataFrame:
     """``docs`` with one document of each group left: that with the smallest id.
 
+    Where that id repeats, or no document of a group has one, the smallest key decides.
+
     Documents without n-grams stay.  Of rows that are equal in id and text, one stays.
     """
-    grouped = stored(group_similar(docs.select("doc_id", "text"), least, words), "groups")
-    gone = stored(grouped.where("size > 0 and component_id is not null and not doc_id <=> component_id").select(F.col("document").alias("_document")).distinct(), "similar")
+    grouped = stored(_groups(docs.select("doc_id", "text"), least, words), "groups")
+    gone = stored(grouped.where("document <> stays").select(F.col("document").alias("_document")).distinct(), "similar")
     kept = docs.withColumn("_document", document_key()).join(near(gone, BROADCAST_ROWS), "_document", "left_anti")
     if not grouped.where("size > 0").groupBy("document").count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates(["_document"])

@@ -188,6 +188,13 @@ def test_groups_of_similar_documents(spark):
     assert kept == {top(i) for i in range(len(texts))}
 
 
+def test_one_of_each_group_stays_where_ids_are_missing_or_repeat(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(100)) for c in "abc")
+    rows = [(None, one), (None, one + " x"), (None, one + " y"), (7, two), (7, two + " x"), (None, two + " y"), (7, three), (None, three + " x")]
+    kept = similarity.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [("a", None), ("b", 7), ("c", 7)]
+
+
 def test_pairs_that_nothing_else_resembles_are_linked(spark):
     sizes, texts = [(48, 58), (48, 59), (48, 60), (47, 58), (38, 47), (48, 61)], []
     for i in range(40 * len(sizes)):
