@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from petrolens.llm.common import read, stored, words_of
+from petrolens.llm.common import document_key, read, stored, words_of
 
 #: Sources up to this number travel to every task; more of them are joined by shuffle.
 BROADCAST_SOURCES = 100_000
@@ -77,7 +77,7 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0, seeds: int =
     """
     made = ("size", "source_size", "target", "copies")
     rows = docs.drop(*made)
-    sizes = stored(rows.select("doc_id", "source", words_in(F.col("text")).alias("size")), "sizes")
+    sizes = stored(rows.select(document_key().alias("document"), "source", words_in(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     rates = stored(targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)), "rates")
     sources = rates.count()
@@ -88,7 +88,7 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0, seeds: int =
     # What every seed would take of each source, in one pass that sums in every task first.
     r = rates.select(F.col("source").alias("of"), "rate", "target", "source_size")
     rated = sizes.join(near(r), F.col("source").eqNullSafe(F.col("of")))
-    taken = rated.groupBy("of").agg(*(F.sum(F.col("size") * _copies(F.col("rate"), F.lit(s), F.col("doc_id"))).alias(f"s{s}") for s in range(seeds)))
+    taken = rated.groupBy("of").agg(*(F.sum(F.col("size") * _copies(F.col("rate"), F.lit(s), F.col("document"))).alias(f"s{s}") for s in range(seeds)))
     nearest = F.least(*(F.struct(F.abs(F.col(f"s{s}") - F.col("target")).alias("off"), F.lit(s).alias("seed")) for s in range(seeds)))
     chosen = stored(
         taken.withColumnRenamed("of", "of_taken").join(r, F.col("of_taken").eqNullSafe(F.col("of")))
@@ -100,7 +100,7 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0, seeds: int =
         rows.join(near(plan), F.col("source").eqNullSafe(F.col("_mix_of")))
         .withColumns({
             "size": words_in(F.col("text")), "source_size": F.col("_mix_source_size"), "target": F.col("_mix_target"),
-            "copies": _copies(F.col("_mix_rate"), F.col("_mix_seed"), F.col("doc_id")),
+            "copies": _copies(F.col("_mix_rate"), F.col("_mix_seed"), document_key()),
         })
         .drop(*plan.columns)
     )

@@ -79,6 +79,12 @@ def test_mixture_reaches_targets_and_never_exceeds_them_by_much(spark):
     assert mixing.mix(docs).count() == planned.agg(F.sum("copies")).first()[0]
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"w{i} " * 10, "ab"[i % 2]) for i in range(4000)], "doc_id long, text string, source string")
+    planned = mixing.mixture(docs).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    assert all(r["taken"] == pytest.approx(r["target"], rel=0.01) for r in planned.collect())
+
+
 def test_rules_judge_urls_exactly(spark):
     draw = np.random.default_rng(3)
     hosts = ["com", "example.com", "www.example.com", "notexample.com", "shop.net", "net", "a.b.c.org", ""]
