@@ -5,7 +5,10 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from petrolens.sources.storage import work_root
@@ -59,3 +62,43 @@ def near(df: DataFrame, rows: int) -> DataFrame:
 def document_key() -> Column:
     """Tells documents apart by id and text, also where ids are null or repeat."""
     return F.xxhash64("doc_id", "text")
+
+
+#: Keys looked at for every range that rows are dealt into.
+SAMPLED = 20
+
+
+def followers(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``docs`` with ``next``, a struct of ``columns`` of the next document by ``doc_id``.
+
+    A null id comes first, equal ids go by text, and the first document follows
+    the last.  Rows are dealt once, into ranges of about equally many; the first
+    row of each range also goes to the range before it, whose last row needs it.
+    A column named ``next`` is replaced.
+    """
+    spark = docs.sparkSession
+    hexed = lambda number: F.lpad(F.hex(number), 16, "0")
+    key = F.concat(F.coalesce(F.concat(F.lit("1"), hexed(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(1 << 63))))), F.lit("0" * 17)), hexed(F.xxhash64("text")))
+    keys = docs.select(key.alias("key"))
+    count, lowest = keys.agg(F.count("*"), F.min("key")).first()
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    drawn = keys.where(F.pmod(F.xxhash64("key"), F.lit(max(1, count // (SAMPLED * ranges)))) == 0)
+    starts = np.array(sorted({lowest or "", *sorted(r["key"] for r in drawn.toLocalIterator())[SAMPLED::SAMPLED]}), "S33")
+
+    @F.pandas_udf("int")
+    def range_of(key: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, key.to_numpy().astype("S33"), "right") - 1)
+
+    @F.pandas_udf("boolean")
+    def starts_range(key: pd.Series) -> pd.Series:
+        return pd.Series(np.isin(key.to_numpy().astype("S33"), starts))
+
+    own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest"))
+    guest = F.struct(F.pmod(F.col("_range") - 1, F.lit(len(starts))).alias("range"), F.lit(True).alias("guest"))
+    dealt = (
+        docs.drop("next").withColumn("_key", key).withColumns({"_range": range_of("_key"), "_starts": starts_range("_key")})
+        .withColumn("_place", F.explode(F.when(F.col("_starts"), F.array(own, guest)).otherwise(F.array(own))))
+    )
+    in_order = W.partitionBy("_place.range").orderBy("_place.guest", "_key")
+    told = dealt.withColumn("next", F.lead(F.struct(*columns)).over(in_order))
+    return told.where(~F.col("_place.guest")).drop("_key", "_range", "_starts", "_place")
