@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -223,6 +224,20 @@ def learn_rarity(docs: DataFrame) -> Rarity:
     return Rarity(tuple(counts.get(step, 0) for step in range(STEPS)))
 
 
+@F.pandas_udf(T.BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Texts compressed one by one, to take less room where rows are shuffled."""
+    compressor = zstandard.ZstdCompressor()
+    return pd.Series([compressor.compress(text) for text in texts], dtype=object)
+
+
+@F.pandas_udf(T.BinaryType())
+def unpacked(texts: pd.Series) -> pd.Series:
+    """What ``packed`` was given."""
+    decompressor = zstandard.ZstdDecompressor()
+    return pd.Series([decompressor.decompress(text) for text in texts], dtype=object)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and how alike it is to an edited text and to the next document.
 
@@ -231,9 +246,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rarity = learn_rarity(docs)
-    told = followers(docs.withColumn("fingerprint", rarity.fingerprint(F.col("text"))), ["text", "fingerprint"])
+    small = docs.select("doc_id", packed(F.col("text").cast("binary")).alias("text"), rarity.fingerprint(F.col("text")).alias("fingerprint"))
+    told = followers(small, ["text", "fingerprint"]).withColumns({"text": unpacked("text").cast("string"), "next_text": unpacked("next.text").cast("string")})
     changed = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - changed), F.substring("next.text", F.lit(1), changed))
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - changed), F.substring("next_text", F.lit(1), changed))
     rows = told.withColumn("edited", edited).withColumn("edited_fingerprint", rarity.fingerprint(F.col("edited")))
     return rows.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
