@@ -68,17 +68,17 @@ def document_key() -> Column:
 SAMPLED = 20
 
 
-def followers(docs: DataFrame, columns: list[str]) -> DataFrame:
+def followers(docs: DataFrame, columns: list[str], tie: str = "text") -> DataFrame:
     """``docs`` with ``next``, a struct of ``columns`` of the next document by ``doc_id``.
 
-    A null id comes first, equal ids go by text, and the first document follows
+    A null id comes first, equal ids go by a hash of ``tie``, and the first document follows
     the last.  Rows are dealt once, into ranges of about equally many; the first
     row of each range also goes to the range before it, whose last row needs it.
     A column named ``next`` is replaced.
     """
     spark = docs.sparkSession
     hexed = lambda number: F.lpad(F.hex(number), 16, "0")
-    key = F.concat(F.coalesce(F.concat(F.lit("1"), hexed(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(1 << 63))))), F.lit("0" * 17)), hexed(F.xxhash64("text")))
+    key = F.concat(F.coalesce(F.concat(F.lit("1"), hexed(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(1 << 63))))), F.lit("0" * 17)), hexed(F.xxhash64(tie)))
     keys = docs.select(key.alias("key"))
     count, lowest = keys.agg(F.count("*"), F.min("key")).first()
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,8 @@ filters share by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,7 +93,7 @@ class Texts:
             yield max(0, first - NEAR), first, min(first + BLOCK, len(self.data) - WINDOW + 1)
 
 
-def together(texts: pd.Series) -> Iterator[list[bytes]]:
+def together(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
     """The texts in lists of about one block; null is empty."""
     group, size = [], 0
     for text in texts:
@@ -231,11 +232,10 @@ def packed(texts: pd.Series) -> pd.Series:
     return pd.Series([compressor.compress(text) for text in texts], dtype=object)
 
 
-@F.pandas_udf(T.BinaryType())
-def unpacked(texts: pd.Series) -> pd.Series:
-    """What ``packed`` was given."""
-    decompressor = zstandard.ZstdDecompressor()
-    return pd.Series([decompressor.decompress(text) for text in texts], dtype=object)
+def edited_by(text: str, following: str) -> tuple[int, bytes]:
+    """Characters of ``text``, and ``text`` with its last quarter replaced by as much of the start of ``following``."""
+    changed = len(text) // 4
+    return len(text), (text[: len(text) - changed] + following[:changed]).encode()
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,16 +244,23 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The edited text ends, in its last quarter, with the start of the next
     document by id.  The first document follows the last.
     """
-    docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     rarity = learn_rarity(docs)
-    small = docs.select("doc_id", packed(F.col("text").cast("binary")).alias("text"), rarity.fingerprint(F.col("text")).alias("fingerprint"))
-    told = followers(small, ["text", "fingerprint"]).withColumns({"text": unpacked("text").cast("string"), "next_text": unpacked("next.text").cast("string")})
-    changed = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - changed), F.substring("next_text", F.lit(1), changed))
-    rows = told.withColumn("edited", edited).withColumn("edited_fingerprint", rarity.fingerprint(F.col("edited")))
-    return rows.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.lower(F.hex("fingerprint")).alias("fingerprint"), F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
-        alike(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        alike(F.col("fingerprint"), F.col("next.fingerprint")).alias("near_next"),
+    ranks = rarity.ranks()
+
+    @F.pandas_udf("n_chars long, edited_sha256 string, edited_fingerprint binary, near_edited double, near_next double")
+    def compared(texts: pd.Series, following: pd.Series, prints: pd.Series, following_prints: pd.Series) -> pd.DataFrame:
+        unpack = zstandard.ZstdDecompressor().decompress
+        sizes, edited = zip(*(edited_by(unpack(a).decode(), unpack(b).decode()) for a, b in zip(texts, following)))
+        edited_prints = [x for group in together(edited) for x in fingerprints(group, ranks)]
+        return pd.DataFrame({
+            "n_chars": sizes, "edited_sha256": [hashlib.sha256(text).hexdigest() for text in edited], "edited_fingerprint": edited_prints,
+            "near_edited": list(map(likeness, prints, edited_prints)), "near_next": list(map(likeness, prints, following_prints)),
+        })
+
+    made = docs.select("doc_id", F.xxhash64("text").alias("tie"), packed("text").alias("text"), rarity.fingerprint(F.col("text")).alias("fingerprint"))
+    told = followers(made, ["text", "fingerprint"], tie="tie").withColumn("compared", compared("text", "next.text", "fingerprint", "next.fingerprint"))
+    return told.select(
+        "doc_id", "compared.n_chars", "compared.edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"),
+        F.lower(F.hex("compared.edited_fingerprint")).alias("edited_fingerprint"), "compared.near_edited", "compared.near_next",
     )
