@@ -53,9 +53,8 @@ def delete_rows(table: DataFrame, keys: DataFrame, key: str, delete_key: str) ->
     return table.join(k, table[key] == k["_dk"], "left_anti")
 
 
-def append_with_new_ids(table: DataFrame, new_rows: DataFrame, key: str, seq: str,
-                        reserved: DataFrame | None = None) -> DataFrame:
-    """Append rows with ids above every existing id.
+def with_new_ids(table: DataFrame, new_rows: DataFrame, key: str, seq: str, reserved: DataFrame | None = None) -> DataFrame:
+    """``new_rows`` in the columns of ``table``, with ids above every existing one.
 
     A new row's id is ``top + 1 + (seq - min(seq))`` for a column ``seq``
     that is distinct among the new rows (such as an edit id), where ``top``
@@ -72,7 +71,13 @@ def append_with_new_ids(table: DataFrame, new_rows: DataFrame, key: str, seq: st
         new_rows.agg(F.min(seq).alias("_lo")))
     ids = new_rows.crossJoin(F.broadcast(bounds)).withColumn(
         key, (F.col("_top") + 1 + (F.col(seq) - F.col("_lo"))).cast(dict(table.dtypes)[key]))
-    return table.unionByName(ids.select(*table.columns))
+    return ids.select(*table.columns)
+
+
+def append_with_new_ids(table: DataFrame, new_rows: DataFrame, key: str, seq: str,
+                        reserved: DataFrame | None = None) -> DataFrame:
+    """``table`` and, with ids of their own, ``new_rows``."""
+    return table.unionByName(with_new_ids(table, new_rows, key, seq, reserved))
 
 
 def delete_where(table: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:

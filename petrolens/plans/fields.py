@@ -2,20 +2,25 @@
 
 Edits arrive in numbered batches.  Within a batch, for each field id only the
 latest edit (by ``edited_at``, then ``edit_id``) counts; exact repeated edit
-rows count once.  Changed tables are published as new versions with an
-atomic commit, so readers see either the old or the new table.
+rows count once.
+
+Changes apply to a ``KeyedTable`` of fields: each makes its next version and
+writes only the files that it touches, so changes build on each other.  The jobs
+over a data folder start such a table from the folder's own files.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolens.operators import changes, places, relations, search
 from petrolens.operators.paging import page, page_summary as _page_summary
+from petrolens.sources.keyed_table import KeyedTable, input_state
 from petrolens.sources.schemas import OIL_FIELD_COLUMNS
 from petrolens.sources.storage import VersionedTable, job_dir, write_text_file
 from petrolens.sources.tables import read_table
@@ -58,6 +63,59 @@ def publish(spark: SparkSession, df: DataFrame, path: str, note: dict | None = N
     return table.read(version)
 
 
+def _holding(keys: DataFrame, key: str = "oil_field_id") -> Callable[[DataFrame], DataFrame]:
+    """Keeps the fields that are named in ``keys``."""
+    return lambda fields: fields.join(keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()), F.col("id") == F.col("_key"), "left_semi")
+
+
+def insert_edits(table: KeyedTable, edits: DataFrame, batch: int, **commit) -> int:
+    """Append the batch's new fields, with ids above every existing one and every one that edits refer to."""
+    new = new_field_rows(edits, batch).select("edit_id", *REPLACEABLE)
+    return table.change(None, added=lambda fields: changes.with_new_ids(fields, new, "id", "edit_id", edits.select("oil_field_id")), **commit)
+
+
+def update_edits(table: KeyedTable, edits: DataFrame, batch: int, **commit) -> int:
+    """Replace whole rows named by the batch's latest upserts, nulls included."""
+    winners = winning_updates(edits, batch)
+    return table.change(_holding(winners), lambda fields: changes.update_rows(fields, winners, "id", "oil_field_id", REPLACEABLE), **commit)
+
+
+def upsert_edits(table: KeyedTable, edits: DataFrame, batch: int, **commit) -> int:
+    """Replace rows for edits with an id and append one for every edit without, in one version."""
+    winners, new = winning_updates(edits, batch), new_field_rows(edits, batch).select("edit_id", *REPLACEABLE)
+    return table.change(
+        _holding(winners), lambda fields: changes.update_rows(fields, winners, "id", "oil_field_id", REPLACEABLE),
+        lambda fields: changes.with_new_ids(fields, new, "id", "edit_id", edits.select("oil_field_id")), **commit)
+
+
+def patch_edits(table: KeyedTable, edits: DataFrame, batch: int, copy_nulls: bool = False, **commit) -> int:
+    """Overlay the values that the batch's latest upserts give."""
+    winners = winning_updates(edits, batch)
+    return table.change(_holding(winners), lambda fields: changes.patch_rows(fields, winners, "id", "oil_field_id", EDITABLE, copy_nulls), **commit)
+
+
+def delete_edits(table: KeyedTable, edits: DataFrame, **commit) -> int:
+    """Remove the fields that any delete edit names."""
+    gone = edits.where(F.col("action") == "delete")
+    return table.change(_holding(gone), lambda fields: changes.delete_rows(fields, gone, "id", "oil_field_id"), **commit)
+
+
+def _once(spark: SparkSession, data_dir: str, job: str, change: Callable[[KeyedTable, DataFrame, dict], int], **values) -> DataFrame:
+    """The fields of a data folder after ``change(table, edits, note)``.
+
+    The version's note tells which files and parameters it was made from, so a
+    rerun over the same ones finds it and writes nothing.
+    """
+    table = KeyedTable(spark, posixpath.join(job_dir(spark, job, data_dir), "oil_fields"), "id")
+    fields, edits = _fields(spark, data_dir), _edits(spark, data_dir)
+    note = {"job": job, "input": input_state(fields, edits), **values}
+    done = table.find(note)
+    if done is None:
+        table.adopt(fields)
+        done = change(table, edits, note)
+    return table.read(done)
+
+
 def presence_filter(spark: SparkSession, data_dir: str, required=("longitude", "latitude")) -> DataFrame:
     """Fields whose required text columns are non-null and non-empty."""
     df = _fields(spark, data_dir)
@@ -110,18 +168,20 @@ def change_where(spark: SparkSession, data_dir: str, company_id: int = 1, new_st
     The new table is published as a version; the number of changed rows is
     recorded beside it.
     """
-    fields = _fields(spark, data_dir)
-    pred = (F.col("company_id") == company_id) & (F.col("status") == old_status)
-    new, changed = changes.change_where(fields, pred, {"status": new_status})
-    n = changed.first()["changed"]
-    return publish(spark, new, posixpath.join(job_dir(spark, "change_where", data_dir), "oil_fields"),
-                   {"changed": int(n)})
+    matching = (F.col("company_id") == company_id) & (F.col("status") == old_status)
+
+    def change(table: KeyedTable, edits: DataFrame, note: dict) -> int:
+        count = changes.change_where(table.read(), matching, {"status": new_status})[1].first()["changed"]
+        version = table.change(lambda fields: fields.where(matching), lambda fields: changes.change_where(fields, matching, {"status": new_status})[0], note=note)
+        write_text_file(spark, posixpath.join(table.path, "_notes", str(version)), json.dumps({"changed": int(count)}), overwrite=True)
+        return version
+
+    return _once(spark, data_dir, "change_where", change, company=company_id, old=old_status, new=new_status)
 
 
 def patch_rows(spark: SparkSession, data_dir: str, batch: int = 2, copy_nulls: bool = False) -> DataFrame:
     """Overlay the batch's latest upsert per field onto existing fields."""
-    patch = winning_updates(_edits(spark, data_dir), batch)
-    return changes.patch_rows(_fields(spark, data_dir), patch, "id", "oil_field_id", EDITABLE, copy_nulls)
+    return _once(spark, data_dir, "patch_rows", lambda table, edits, note: patch_edits(table, edits, batch, copy_nulls, note=note), batch=batch, nulls=copy_nulls)
 
 
 def audit_merge(spark: SparkSession, data_dir: str, batch: int = 3) -> DataFrame:
@@ -142,41 +202,24 @@ def audit_merge(spark: SparkSession, data_dir: str, batch: int = 3) -> DataFrame
     )
 
 
-def _insert(fields: DataFrame, new_rows: DataFrame, edits: DataFrame) -> DataFrame:
-    """Append new fields with ids above every existing id and every id the
-    edits refer to, so no later edit can address a newly inserted row."""
-    rows = new_rows.select("edit_id", *REPLACEABLE)
-    return changes.append_with_new_ids(fields, rows, "id", "edit_id", reserved=edits.select("oil_field_id"))
-
-
 def insert_rows(spark: SparkSession, data_dir: str, batch: int = 1) -> DataFrame:
     """Append the batch's new fields with fresh ids and publish the table."""
-    edits = _edits(spark, data_dir)
-    new = _insert(_fields(spark, data_dir), new_field_rows(edits, batch), edits)
-    return publish(spark, new, posixpath.join(job_dir(spark, "insert_rows", data_dir), "oil_fields"))
+    return _once(spark, data_dir, "insert_rows", lambda table, edits, note: insert_edits(table, edits, batch, note=note), batch=batch)
 
 
 def update_rows(spark: SparkSession, data_dir: str, batch: int = 1) -> DataFrame:
     """Replace whole rows named by the batch's latest upserts; publish."""
-    upd = winning_updates(_edits(spark, data_dir), batch)
-    new = changes.update_rows(_fields(spark, data_dir), upd, "id", "oil_field_id", REPLACEABLE)
-    return publish(spark, new, posixpath.join(job_dir(spark, "update_rows", data_dir), "oil_fields"))
+    return _once(spark, data_dir, "update_rows", lambda table, edits, note: update_edits(table, edits, batch, note=note), batch=batch)
 
 
 def upsert_rows(spark: SparkSession, data_dir: str, batch: int = 1) -> DataFrame:
     """Updates for edits with an id, inserts for edits without; publish."""
-    edits = _edits(spark, data_dir)
-    upd = winning_updates(edits, batch)
-    updated = changes.update_rows(_fields(spark, data_dir), upd, "id", "oil_field_id", REPLACEABLE)
-    new = _insert(updated, new_field_rows(edits, batch), edits)
-    return publish(spark, new, posixpath.join(job_dir(spark, "upsert_rows", data_dir), "oil_fields"))
+    return _once(spark, data_dir, "upsert_rows", lambda table, edits, note: upsert_edits(table, edits, batch, note=note), batch=batch)
 
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove fields named by any delete edit; publish."""
-    deletes = _edits(spark, data_dir).where(F.col("action") == "delete")
-    new = changes.delete_rows(_fields(spark, data_dir), deletes, "id", "oil_field_id")
-    return publish(spark, new, posixpath.join(job_dir(spark, "delete_rows", data_dir), "oil_fields"))
+    return _once(spark, data_dir, "delete_rows", lambda table, edits, note: delete_edits(table, edits, note=note))
 
 
 def apply_edits(fields: DataFrame, edits: DataFrame) -> DataFrame:
@@ -202,18 +245,25 @@ def apply_edits(fields: DataFrame, edits: DataFrame) -> DataFrame:
 def apply_edit_batches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply all edit batches to the field table; a restart applies only what is new.
 
-    The table's version is the last batch applied, so the commit records both
-    together and a second run finds nothing left to do.
+    Every version records how many edits of each batch it covers and a checksum
+    of them.  A second run over the same edits finds nothing left to do.  An edit
+    added to a batch, however late, still belongs to that batch, so then all
+    batches are applied again, in one pass, to the fields as they were.
     """
     state_dir = state_dir or posixpath.join(job_dir(spark, "apply_edit_batches", data_dir), "oil_fields")
-    table = VersionedTable(spark, state_dir)
-    edits = _edits(spark, data_dir)
-    last, done = edits.agg(F.max("batch_no")).first()[0], table.latest()
-    if last is None:
-        return _fields(spark, data_dir).select(*OIL_FIELD_COLUMNS)
-    if done is None or done < last:
-        table.write(apply_edits(_fields(spark, data_dir), edits), version=last)
-    return table.read().select(*OIL_FIELD_COLUMNS)
+    table = KeyedTable(spark, state_dir, "id")
+    fields, edits = _fields(spark, data_dir).select(*OIL_FIELD_COLUMNS), _edits(spark, data_dir)
+    covered = {"fields": input_state(_fields(spark, data_dir)), "batches": batch_checksums(edits)}
+    done = table.find(covered)
+    if done is None:
+        done = table.write(apply_edits(fields, edits), covered)
+    return table.read(done)
+
+
+def batch_checksums(edits: DataFrame) -> dict[str, list[int]]:
+    """Per batch, how many different edits it has and a sum of their hashes."""
+    different = edits.distinct().groupBy("batch_no").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*edits.columns).bitwiseAND(F.lit((1 << 40) - 1))).alias("sum"))
+    return {str(r["batch_no"]): [r["n"], r["sum"]] for r in different.orderBy("batch_no").collect()}
 
 
 def criteria_search(spark: SparkSession, data_dir: str, editor=None, text="block",

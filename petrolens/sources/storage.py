@@ -112,6 +112,12 @@ def _rename(spark: SparkSession, source: str, target: str, overwrite: bool) -> N
     context.rename(hpath, jvm.org.apache.hadoop.fs.Path(target), options)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling run made itself."""
+    fs, hpath, _ = _fs(spark, folder)
+    fs.delete(hpath, True)
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     """Contents of a small text file."""
     fs, hpath, jvm = _fs(spark, path)
