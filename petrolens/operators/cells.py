@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from petrolens.functions import bytes as B
 from petrolens.functions.parsing import finite_decimal
+from petrolens.operators.paging import running_totals
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
@@ -202,6 +203,52 @@ def drop_family(cells: DataFrame, family: str) -> DataFrame:
     return cells.where(F.col("family") != F.lit(family))
 
 
+def field_code(row_key: Column) -> Column:
+    """Field code in a row key: the text between its first and second ``|`` (null with fewer than two)."""
+    parts = F.split(row_key, r"\|")
+    return F.when(F.size(parts) > 2, parts[1])
+
+
+#: What a deletion can name.  Columns it leaves null match every cell.
+DELETION_SCOPE = ["row_key", "family", "qualifier", "field_code"]
+DELETION_SCHEMA = "row_key string, family string, qualifier string, field_code string, until long"
+
+
+def without_deleted(cells: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Cell versions that no deletion hides.
+
+    A deletion hides every version up to ``until`` of the cells it names, also
+    those that arrive after it; later versions show.  Deletions that name cells by
+    the same columns are joined together, at the latest ``until`` for each.
+    """
+    given = F.array_compact(F.array(*(F.when(F.col(c).isNotNull(), c) for c in DELETION_SCOPE)))
+    named = deletions.select(given.alias("scope"), "*")
+    scopes = sorted(tuple(r["scope"]) for r in named.select("scope").distinct().collect())  # at most one per set of columns
+    rows = cells.withColumn("field_code", field_code(F.col("row_key")))
+    for scope in scopes:
+        until = named.where(F.col("scope") == F.array(*map(F.lit, scope)).cast("array<string>")).groupBy(*scope).agg(F.max("until").alias("_until"))
+        rows = (rows.join(until, list(scope), "left") if scope else rows.crossJoin(until)).where("_until is null or version > _until").drop("_until")
+    return rows.select(*cells.columns)
+
+
+def key_ranges(cells: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """About ``n`` key ranges of even size, and the ``range_no`` of every row key.
+
+    ``cells`` are current cells.  With T cells to a range on average, a range
+    takes the row keys whose cells begin within one stretch of T, so it holds
+    less than 2T.  A row key with T cells or more has a range of its own.
+    """
+    sizes = running_totals(cells.groupBy("row_key").agg(F.count("*").alias("cells")), "row_key", "cells")
+    total = sizes.agg(F.coalesce(F.sum("cells"), F.lit(1))).first()[0]
+    large = F.col("cells") * n >= total
+    cut = sizes.select("row_key", "cells", F.floor(F.col("before") * n / F.lit(total)).alias("_stretch"), large.alias("_large"))
+    ranges = cut.groupBy("_stretch", "_large").agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.count("*").alias("row_keys"), F.sum("cells").alias("cells"))
+    numbered = ranges.withColumn("range_no", F.row_number().over(Window.orderBy("first_key")) - 1)  # at most 2n rows
+    placed = cut.select("row_key", "_stretch", "_large").join(numbered.select("_stretch", "_large", "range_no"), ["_stretch", "_large"])
+    return numbered.select("range_no", "first_key", "last_key", "row_keys", "cells"), placed.select("row_key", "range_no")
+
+
 def compact_cells(cells: DataFrame, max_versions: int = 3) -> DataFrame:
     """At most ``max_versions`` newest distinct versions per cell, copies once.
 

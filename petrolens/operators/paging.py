@@ -72,6 +72,23 @@ def global_positions(df: DataFrame, order, num_partitions: int | None = None, po
     return ranged.select((base + F.col("_idx") + 1).cast("long").alias(pos), "*").drop("_pid", "_idx")
 
 
+def running_totals(df: DataFrame, order: str, amount: str, name: str = "before") -> DataFrame:
+    """Every row with the sum of ``amount`` over all rows before it by the unique column ``order``.
+
+    Rows are dealt into ranges; what earlier ranges hold is added to the sum within
+    a row's own.  The dealt rows are checkpointed, so a lost executor can't move them.
+    """
+    work_root(df.sparkSession)
+    ranged = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    offsets, total = [], 0
+    for r in sorted(ranged.groupBy("_pid").agg(F.sum(amount).alias("sum")).collect()):
+        offsets += [F.lit(r["_pid"]), F.lit(total)]
+        total += r["sum"]
+    earlier = F.try_element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
+    within = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.withColumn(name, earlier + F.coalesce(F.sum(amount).over(within), F.lit(0))).drop("_pid")
+
+
 def page_summary(df: DataFrame, index: int, size: int) -> DataFrame:
     """Row count, page count and clamped page numbers of a paged result.
 

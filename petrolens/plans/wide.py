@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolens.operators import cells as C
+from petrolens.sources.cell_store import CellStore
+from petrolens.sources.keyed_table import input_state
 from petrolens.sources.storage import VersionedTable, job_dir
-from petrolens.sources.tables import read_cells
+from petrolens.sources.tables import read_cells, read_table
 
 
 def wide_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +70,46 @@ def keyset_page(spark: SparkSession, data_dir: str, start_key: str = "80", n: in
     return C.keyset_page(read_cells(spark, data_dir), start_key, n)
 
 
+def cell_store(spark: SparkSession, cells: DataFrame, folder: str) -> CellStore:
+    """A store below ``folder`` that starts from an export; another export has another store."""
+    return CellStore(spark, posixpath.join(folder, input_state(cells))).begin(cells)
+
+
 def drop_family(spark: SparkSession, data_dir: str, family: str = "log") -> DataFrame:
-    """All stored cells outside one family."""
-    return C.drop_family(read_cells(spark, data_dir), family)
+    """Delete a family in the job's cell store; all stored cells that are left."""
+    store = cell_store(spark, read_cells(spark, data_dir), job_dir(spark, "drop_family", data_dir))
+    store.delete(spark.createDataFrame([(family,)], "family string"), {"family": family})
+    return store.versions()
+
+
+def field_deletions(fields: DataFrame, edits: DataFrame) -> DataFrame:
+    """``field_code`` and time (``until``, epoch milliseconds) of every field that the edit batches delete.
+
+    Of a field's edits in one batch the latest counts; the first batch that deletes it gives the time.
+    """
+    latest = edits.where("oil_field_id is not null").groupBy("oil_field_id", "batch_no").agg(F.max(F.struct("edited_at", "edit_id", "action")).alias("e"))
+    gone = latest.where("e.action = 'delete'").groupBy("oil_field_id").agg(F.min(F.struct("batch_no", "e.edited_at"))["edited_at"].alias("at"))
+    since_epoch = F.expr("timestampdiff(MILLISECOND, timestamp_ntz'1970-01-01 00:00:00', cast(at as timestamp_ntz))")
+    return fields.join(gone, F.col("id") == F.col("oil_field_id")).select("field_code", since_epoch.alias("until"))
+
+
+def field_purge(spark: SparkSession, data_dir: str, ranges: int = 32) -> DataFrame:
+    """Delete the cells of deleted fields for good; the current cells that are left.
+
+    Cells written after a field's deletion show, older copies that arrive late don't.
+    """
+    store = cell_store(spark, read_cells(spark, data_dir), job_dir(spark, "field_purge", data_dir))
+    fields, edits = read_table(spark, data_dir, "oil_fields"), read_table(spark, data_dir, "field_edits")
+    note = {"input": input_state(fields, edits)}
+    store.delete(field_deletions(fields, edits), note)
+    store.compact(ranges, note=note)
+    return store.current()
+
+
+def key_range_layout(spark: SparkSession, data_dir: str, n: int = 32) -> DataFrame:
+    """Lay the current cells out in about ``n`` sorted key ranges of even size; one row per range."""
+    store = cell_store(spark, read_cells(spark, data_dir), job_dir(spark, "key_range_layout", data_dir))
+    return store.compact(n, 1, {"ranges": n})
 
 
 def distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,27 +149,18 @@ def row_key_lookup(cells: DataFrame, keys: DataFrame) -> DataFrame:
     return C.row_key_lookup(cells, keys)
 
 
-def delete_wide_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
-    """All stored cells except those of the given row keys."""
-    return C.delete_wide_rows(cells, keys)
+def delete_wide_rows(spark: SparkSession, cells: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
+    """Delete row keys in the cell store below ``folder``; all stored cells that are left."""
+    store = cell_store(spark, cells, folder)
+    store.delete(keys.select("row_key"))
+    return store.versions()
 
 
-def put_cells(spark: SparkSession, cells: DataFrame, puts: DataFrame, table_dir: str) -> DataFrame:
-    """Apply a batch of puts and return the current view.
-
-    The puts are stamped with a version above every stored one and committed
-    as a new batch of cell versions under ``table_dir``; the current view is
-    the stored cells plus every committed batch.
-    """
-    batches = VersionedTable(spark, table_dir)
-    committed = [batches.read(v) for v in batches.versions()]
-    base = cells.select(*C.CELL_COLUMNS)
-    for b in committed:
-        base = base.unionByName(b.select(*C.CELL_COLUMNS))
-    stamped = C.stamp_puts(base, puts)
-    version = batches.write(stamped)
-    view = C.put_cells(base, batches.read(version))
-    return view.select("row_key", "family", "qualifier", "value")
+def put_cells(spark: SparkSession, cells: DataFrame, puts: DataFrame, folder: str) -> DataFrame:
+    """Put cells into the store below ``folder``; its current view afterwards."""
+    store = cell_store(spark, cells, folder)
+    store.put(puts)
+    return store.current().select("row_key", "family", "qualifier", "value")
 
 
 # DuckDB SQL stating the exact results of the jobs above, over the input
@@ -182,6 +212,18 @@ FROM cur c JOIN ranked r USING (row_key)
 
 DROP_LOG_FAMILY_SQL = "SELECT row_key, family, qualifier, version, value FROM field_cells WHERE family <> 'log'"
 
+# Cells of fields that a counting edit deleted, unless written later.
+FIELD_PURGE_SQL = f"""
+WITH e AS (SELECT * FROM field_edits WHERE oil_field_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY batch_no, oil_field_id ORDER BY edited_at DESC, edit_id DESC) = 1),
+gone AS (SELECT f.field_code, epoch_ms(e.edited_at) AS until FROM e JOIN oil_fields f ON f.id = e.oil_field_id WHERE e.action = 'delete'
+         QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY e.batch_no) = 1),
+cur AS ({CURRENT_CELLS_SQL}),
+coded AS (SELECT *, CASE WHEN len(string_split(row_key, '|')) > 2 THEN split_part(row_key, '|', 2) END AS code FROM cur)
+SELECT row_key, family, qualifier, version, value FROM coded c
+WHERE NOT EXISTS (SELECT 1 FROM gone g WHERE g.field_code = c.code AND c.version <= g.until)
+"""
+
 DISTINCT_YEARS_SQL = f"""
 WITH cur AS ({CURRENT_CELLS_SQL})
 SELECT DISTINCT value AS nf FROM cur

@@ -16,10 +16,13 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,6 +120,25 @@ class KeyedTable:
             rows = rows.where(condition)
         return rows
 
+    def files_of(self, keys: DataFrame, version: int | None = None) -> list[KeyFile]:
+        """Files that can hold any of ``keys`` (one column, however many rows).
+
+        The ends of all files' ranges cut the keys into stretches.  Every key is
+        placed in its stretch; only the stretches that occur reach the driver.
+        """
+        files = [f for f in self.files(version) if f.low is not None]
+        ends = np.array(sorted({f.low for f in files} | {f.high for f in files}), object)
+
+        @F.pandas_udf("long")
+        def stretch(key: pd.Series) -> pd.Series:  # on an end: odd; before it: even
+            place = np.searchsorted(ends, key.to_numpy(object))
+            return pd.Series(2 * place + (np.append(ends, None)[place] == key.to_numpy(object)))
+
+        wanted = keys.toDF("key").where("key is not null")
+        held = sorted(r[0] for r in wanted.select(stretch("key")).distinct().toLocalIterator())
+        place = {end: 2 * i + 1 for i, end in enumerate(ends)}
+        return [f for f in files if bisect_left(held, place[f.low]) < bisect_right(held, place[f.high])]
+
     # Writing
 
     def _described(self, rows: DataFrame) -> list[KeyFile]:
@@ -134,10 +156,17 @@ class KeyedTable:
         """Next version: the files that ``rows`` are read from, where they lie."""
         return self._commit(self.latest(), self._described(rows), rows.schema, note)
 
-    def write(self, rows: DataFrame, note: dict | None = None, base: int | None = None) -> int:
-        """Next version: ``rows`` instead of all before, in files as ``rows`` are partitioned."""
-        base = self.latest() if base is None else base
-        return self._commit(base, self._written(self._new_folder(), rows), rows.schema, note)
+    def write(self, rows: DataFrame, note: dict | None = None, base: int | None = None, apart: str | None = None) -> int:
+        """Next version: ``rows`` instead of all before, in files as ``rows`` are partitioned.
+
+        Rows that differ in the column ``apart``, which isn't stored, never share a file.
+        """
+        base, folder = self.latest() if base is None else base, self._new_folder()
+        if apart is None:
+            return self._commit(base, self._written(folder, rows), rows.schema, note)
+        rows.write.partitionBy(apart).parquet(folder)
+        schema = rows.drop(apart).schema
+        return self._commit(base, self._described(self.spark.read.schema(schema).parquet(folder)), schema, note)
 
     def _new_folder(self) -> str:
         return posixpath.join(self.path, "data", uuid.uuid4().hex)
