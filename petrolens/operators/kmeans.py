@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ALL = "__all__"
@@ -77,7 +77,7 @@ def _group_col(group_col: str | None) -> Column:
 
 
 def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | None = None,
-        max_rounds: int = 20, seed: int = 17, tolerance: float = 1e-12) -> KMeansModel:
+        max_rounds: int = 20, seed: int = 17, tolerance: float = 1e-12, every_k: bool = False, cached: bool = False) -> KMeansModel:
     """Fit one k-means model per group value (or one overall).
 
     ``points`` holds ``features`` (array<double> of one width) and, optionally,
@@ -85,27 +85,30 @@ def fit(points: DataFrame, features: str, k, *, id_cols=(), group_col: str | Non
     stable identity of each row used to draw the start; without them the
     vector itself is hashed.  A group stops refining once no centre moves
     by more than ``tolerance`` relative to its size: its assignment is then
-    stable, and further rounds would only repeat it.
+    stable, and it takes no part in further rounds.
+
+    With ``every_k``, each k of the dict gets a model of all points.  The points
+    are then cached once and repeated per k only inside each pass.  Points that
+    the caller has ``cached`` aren't cached again.
     """
-    g = _group_col(group_col)
     ident = [F.col(c) for c in id_cols] if id_cols else [F.col(features)]
-    pts = points.select(
-        g.alias("_g"), F.col(features).alias("_x"), F.xxhash64(*ident, F.lit(seed)).alias("_h"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    own = points.select(_group_col(group_col).alias("_g"), F.col(features).alias("_x"), F.xxhash64(*ident, F.lit(seed)).alias("_h"))
+    if not cached:
+        own = own.persist(StorageLevel.MEMORY_AND_DISK)
+    pts = own.withColumn("_g", F.explode(F.array(*map(F.lit, k)))) if every_k else own
     try:
         centers = _start(pts, k, seed)
-        groups = list(centers)
-        rounds = 0
-        done = {grp: False for grp in groups}
-        while rounds < max_rounds and not all(done.values()):
-            new = _lloyd_round(pts, centers)
+        rounds, moving = 0, set(centers)
+        while rounds < max_rounds and moving:
+            part = pts if len(moving) == len(centers) else pts.where(F.col("_g").isin(list(moving)))
+            new = _lloyd_round(part, {g: centers[g] for g in moving})
             rounds += 1
-            for grp in groups:
-                done[grp] = _settled(centers[grp], new[grp], tolerance)
-            centers = new
-        return KMeansModel({grp: sorted(cs) for grp, cs in centers.items()}, rounds, done)
+            moving -= {g for g in new if _settled(centers[g], new[g], tolerance)}
+            centers |= new
+        return KMeansModel({g: sorted(cs) for g, cs in centers.items()}, rounds, {g: g not in moving for g in centers})
     finally:
-        pts.unpersist()
+        if not cached:
+            own.unpersist()
 
 
 def _settled(old, new, tolerance: float) -> bool:
@@ -116,28 +119,35 @@ def _settled(old, new, tolerance: float) -> bool:
     return True
 
 
-#: Passes that draw candidates, and candidates expected from each, as a multiple of k.
+#: Passes that draw candidates, and candidates drawn in each, as a multiple of k.
 DRAWS = 3
 OVERSAMPLING = 4
 
 
 def _start(pts: DataFrame, k, seed: int) -> dict:
-    """Starting centres of every group, chosen among candidates drawn over all its points."""
-    first = pts.groupBy("_g").agg(F.min_by("_x", F.struct("_h", "_x")).alias("_x")).collect()
-    candidates = {r["_g"]: [list(r["_x"])] for r in first}
+    """Starting centres of every group, chosen among candidates drawn over all its points.
+
+    A draw gives each point the waiting time of a clock that runs at its squared
+    distance from the candidates so far, and takes those that ring first.  So
+    points come in proportion to that distance, and one pass is enough, as the
+    total needn't be known.  In the first draw all clocks run alike.
+    """
+    candidates: dict = {}
+    for draw in range(DRAWS):
+        u = (F.xxhash64("_h", F.lit(seed), F.lit(draw)).bitwiseAND(F.lit((1 << 53) - 1)) + 1) / float(1 << 53)
+        speed = nearest(F.col("_x"), group_centers(candidates, F.col("_g"))).d if candidates else F.lit(1.0)
+        ringing = pts.select("_g", "_h", "_x", speed.alias("_d")).where("_d > 0").withColumn("_wait", -F.ln(u) / F.col("_d"))
+        turn = F.row_number().over(Window.partitionBy("_g").orderBy("_wait", "_h", "_x"))
+        take = OVERSAMPLING * (max(k.values()) if isinstance(k, dict) else int(k))
+        rows = ringing.withColumn("_turn", turn).where(F.col("_turn") <= take).orderBy("_g", "_turn").collect()  # few per group
+        for row in rows:
+            if not isinstance(k, dict) or row["_turn"] <= OVERSAMPLING * k[row["_g"]]:
+                candidates.setdefault(row["_g"], []).append(list(row["_x"]))
+        if not rows:
+            break
     if not candidates:
         return {}
     per_group = {g: k[g] if isinstance(k, dict) else int(k) for g in candidates}
-    for draw in range(DRAWS):
-        far = pts.select("_g", "_h", "_x", nearest(F.col("_x"), group_centers(candidates, F.col("_g"))).d.alias("_d"))
-        total = {r["_g"]: r["d"] for r in far.groupBy("_g").agg(F.sum("_d").alias("d")).collect()}
-        rate = {g: OVERSAMPLING * per_group[g] / d for g, d in total.items() if d and d > 0}
-        if not rate:
-            break
-        u = F.xxhash64("_h", F.lit(seed), F.lit(draw)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-        chance = F.col("_d") * literal_by_group(rate, "_g")
-        for row in far.where(u < chance).select("_g", "_h", "_x").orderBy("_g", "_h", "_x").collect():
-            candidates[row["_g"]].append(list(row["_x"]))
     near = nearest(F.col("_x"), group_centers(candidates, F.col("_g"))).i
     weights = {g: np.zeros(len(c)) for g, c in candidates.items()}
     for row in pts.groupBy("_g", near.alias("_c")).agg(F.count("*").alias("n")).collect():

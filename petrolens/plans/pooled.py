@@ -45,7 +45,7 @@ def segment_pooled_years(spark: SparkSession, data_dir: str) -> DataFrame:
         reason = F.when(F.col("text").isNull(), "missing").otherwise("invalid").alias("reason")
         VersionedTable(spark, posixpath.join(out_dir, "quarantine")).write(read.where("value is null").select("row_key", "attribute", "year", "text", reason))
         usable = read.where("value is not null").withColumn("features", F.array("value"))
-        model = kmeans.fit(usable, "features", K, id_cols=["row_key"], group_col="attribute", max_rounds=MAX_ROUNDS)
+        model = kmeans.fit(usable, "features", K, id_cols=["row_key"], group_col="attribute", max_rounds=MAX_ROUNDS, cached=True)
         assigned = kmeans.assign(usable, "features", model, group_col="attribute")
         cost = kmeans.literal_by_group(kmeans.costs(assigned, "attribute"), "attribute").cast("double")
         labels = F.when(F.col("attribute") == "area", F.array(*map(F.lit, SIZE_LABELS))).otherwise(F.array(*map(F.lit, LEVEL_LABELS)))
@@ -64,13 +64,14 @@ def area_class_sweep(spark: SparkSession, data_dir: str, year: int = 2010, ks=ra
     ks = list(ks)
     raw = raw_records(records_of_years(read_cells(spark, data_dir), [year]), ["NF", "MJ"])
     areas = raw.where(valid_year("nf") == year).select("row_key", finite_decimal("area").alias("x")).where("x is not null")
-    per_k = areas.select("row_key", "x", F.array("x").alias("features"), F.explode(F.array(*map(F.lit, ks))).alias("k")).persist(StorageLevel.MEMORY_AND_DISK)
+    areas = areas.withColumn("features", F.array("x")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = kmeans.fit(per_k, "features", {k: k for k in ks}, id_cols=["row_key"], group_col="k", max_rounds=MAX_ROUNDS)
+        model = kmeans.fit(areas, "features", {k: k for k in ks}, id_cols=["row_key"], max_rounds=MAX_ROUNDS, every_k=True, cached=True)
+        per_k = areas.withColumn("k", F.explode(F.array(*map(F.lit, ks))))
         number = class_of(F.col("x"), kmeans.group_centers(model.centers, F.col("k")))
         classed = kmeans.assign(per_k, "features", model, group_col="k").groupBy("k", number.alias("class_no")).agg(F.count("*").alias("n"), F.sum("distance").alias("d")).collect()
     finally:
-        per_k.unpersist()
+        areas.unpersist()
     fields = {(r["k"], r["class_no"]): r["n"] for r in classed}
     cost = {k: sum(r["d"] for r in classed if r["k"] == k) for k in ks}
     rows = [(k, i, c[0], fields.get((k, i), 0), cost[k]) for k, centers in sorted(model.centers.items()) for i, c in enumerate(centers)]

@@ -168,13 +168,13 @@ def segment_records(prepared: DataFrame, spec: SegmentSpec, group_col: str | Non
                     k: int = K, max_rounds: int = MAX_ROUNDS):
     """Fit, assign, cost and label usable prepared records.
 
-    Returns ``(result, model, assigned)``; ``assigned`` is persisted and the
-    caller unpersists it once ``result`` is written.  With ``group_col`` one
-    model is fitted per value of that column, in the same passes over the data.
+    Returns ``(result, model, assigned)``.  The caller caches ``prepared``, the
+    only copy of the records that all passes read.  With ``group_col`` one model
+    is fitted per value of that column, in the same passes over the data.
     """
-    usable = prepared.where(F.col("reason").isNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    model = kmeans.fit(usable, "features", k, id_cols=["row_key"], group_col=group_col, max_rounds=max_rounds)
-    assigned = kmeans.assign(usable, "features", model, group_col=group_col).persist(StorageLevel.MEMORY_AND_DISK)
+    usable = prepared.where(F.col("reason").isNull())
+    model = kmeans.fit(usable, "features", k, id_cols=["row_key"], group_col=group_col, max_rounds=max_rounds, cached=True)
+    assigned = kmeans.assign(usable, "features", model, group_col=group_col)
     cost = kmeans.costs(assigned, group_col)
     group_centers = kmeans.group_centers(model.centers, F.col(group_col) if group_col else F.lit(kmeans.ALL))
     x = F.col(COLUMN_OF[spec.numeric[0]]) if spec.threshold_labels else None
@@ -183,7 +183,6 @@ def segment_records(prepared: DataFrame, spec: SegmentSpec, group_col: str | Non
         label(spec, x, F.col("cluster_id"), group_centers, k).alias("cluster_type"),
         kmeans.literal_by_group(cost, group_col).alias("cluster_cost"),
     ).select(*output_columns(spec))
-    usable.unpersist()
     return result, model, assigned
 
 

@@ -24,14 +24,13 @@ def vector_kmeans(spark: SparkSession, lines: DataFrame, out_dir: str, k: int =
         table = lambda name: VersionedTable(spark, posixpath.join(out_dir, name))
         table("quarantine").write(parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason"))
         valid = parsed.where(F.col("reason").isNull()).select("line_no", "features")
-        model = kmeans.fit(valid, "features", k, id_cols=["line_no"], max_rounds=max_rounds)
+        model = kmeans.fit(valid, "features", k, id_cols=["line_no"], max_rounds=max_rounds, cached=True)
         table("centers").write(kmeans.centers_table(spark, model))
-        assigned = kmeans.assign(valid, "features", model).persist(StorageLevel.MEMORY_AND_DISK)
+        assigned = kmeans.assign(valid, "features", model)
         cost = kmeans.costs(assigned)
         out = assigned.select("line_no", "features", "cluster_id", "center",
                               kmeans.literal_by_group(cost).alias("cost"))
         version = table("result").write(out)
-        assigned.unpersist()
     finally:
         parsed.unpersist()
     return table("result").read(version)
@@ -45,14 +44,16 @@ def vector_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(1, 9), max_rounds: int = 20) -> DataFrame:
     """Cost of k-means for each k, all fits advancing in the same passes.
 
-    Each point is repeated once per k inside the scan (no shuffle) and the k
-    value acts as the model's group, so 8 fits take at most 20 passes, not 160.
+    The points are cached once.  Each pass repeats them per k as it reads them, and
+    the k acts as the model's group, so 8 fits take at most 20 passes, not 160.
     """
     ks = list(ks)
-    valid = parse_vectors(read_table(spark, data_dir, "point_lines")).where(F.col("reason").isNull())
-    per_k = valid.select("line_no", "features", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
-    model = kmeans.fit(per_k, "features", {k: k for k in ks}, id_cols=["line_no"], group_col="k",
-                       max_rounds=max_rounds)
-    cost = kmeans.costs(kmeans.assign(per_k, "features", model, group_col="k"), "k")
+    valid = parse_vectors(read_table(spark, data_dir, "point_lines")).where(F.col("reason").isNull()).select("line_no", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = kmeans.fit(valid, "features", {k: k for k in ks}, id_cols=["line_no"], max_rounds=max_rounds, every_k=True, cached=True)
+        per_k = valid.withColumn("k", F.explode(F.array(*map(F.lit, ks))))
+        cost = kmeans.costs(kmeans.assign(per_k, "features", model, group_col="k"), "k")
+    finally:
+        valid.unpersist()
     rows = [(k, cost.get(k, 0.0), model.centers.get(k, [])) for k in ks]
     return spark.createDataFrame(rows, "k int, cost double, centers array<array<double>>")
