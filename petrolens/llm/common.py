@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,19 @@ def stored(df: DataFrame, what: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def carrying(docs: DataFrame, needed: list[str], work: Callable[[DataFrame], DataFrame], added: tuple[str, ...] = ()) -> DataFrame:
+    """``work`` done on the ``needed`` columns of ``docs``, with all others beside them in one struct.
+
+    So ``work`` can name its own columns as it likes.  The result has the columns
+    of ``docs`` and then those that ``work`` has ``added``, which replace columns
+    of the same name.
+    """
+    others = [c for c in docs.columns if c not in needed and c not in added]
+    packed = docs.select(*needed, *([F.struct(*(F.col(f"`{c}`") for c in others)).alias("carried")] if others else []))
+    back = [F.col(c) if c in needed else F.col(f"carried.`{c}`") for c in docs.columns if c not in added]
+    return work(packed).select(*back, *added)
+
+
 def near(df: DataFrame, rows: int) -> DataFrame:
     """``df``, sent to every task if it has at most ``rows`` rows and joined by shuffle otherwise.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolens.llm.common import ascii_lower, document_key, near, read, stored, words_of
+from petrolens.llm.common import ascii_lower, carrying, document_key, near, read, stored, words_of
 
 #: Letters, digits and everything beyond ASCII make words; this is what stands between them.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -103,8 +103,11 @@ def contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that benchmark passages contaminate."""
-    bad = stored(benchmark_hits(docs, benchmark).where(contaminated()).select(F.col("document").alias("_document")), "contaminated")
-    return docs.withColumn("_document", document_key()).join(near(bad, WINDOWS_AT_ONCE), "_document", "left_anti").select(*docs.columns)
+    def keep(rows: DataFrame) -> DataFrame:
+        bad = stored(benchmark_hits(rows, benchmark).where(contaminated()).select("document"), "contaminated")
+        return rows.withColumn("document", document_key()).join(near(bad, WINDOWS_AT_ONCE), "document", "left_anti")
+
+    return carrying(docs, ["doc_id", "text"], keep)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

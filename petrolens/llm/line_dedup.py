@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from petrolens.llm.common import document_key, read, stored
+from petrolens.llm.common import carrying, document_key, read, stored
 from petrolens.llm.mixing import words_in
 
 #: Shorter runs repeat by nature (headings, bylines, greetings) and stay.
@@ -93,18 +93,18 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts stay as they are.  Rows that are equal in id and text count as one
     document and are cut alike.  An empty table gives an empty table.
     """
-    rows = docs.drop("lines", "removed_lines", "removed_runs").withColumn("_document", document_key())
-    runs = repeated_runs(docs.select("doc_id", "text"), min_words).toDF("_document", "removed_runs")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("removed_runs", lambda r: i.between(r["from"], r["to"])))
-    cut = F.col("removed_runs").isNotNull()
-    return (
-        rows.join(runs, "_document", "left")
-        .withColumn("lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
-        .withColumn("text", F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text")))
-        .withColumn("removed_lines", F.coalesce(F.aggregate("removed_runs", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1), F.lit(0)))
-        .select(*[c for c in docs.columns if c not in ("lines", "removed_lines", "removed_runs")], "lines", "removed_lines", "removed_runs")
-    )
+    def cut(rows: DataFrame) -> DataFrame:
+        runs = repeated_runs(rows.select("doc_id", "text"), min_words).toDF("document", "removed_runs")
+        lines = F.split("text", "\n")
+        kept = F.filter(lines, lambda _, i: ~F.exists("removed_runs", lambda r: i.between(r["from"], r["to"])))
+        return (
+            rows.withColumn("document", document_key()).join(runs, "document", "left")
+            .withColumn("lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
+            .withColumn("text", F.when(F.col("removed_runs").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text")))
+            .withColumn("removed_lines", F.coalesce(F.aggregate("removed_runs", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1), F.lit(0)))
+        )
+
+    return carrying(docs, ["doc_id", "text"], cut, ("lines", "removed_lines", "removed_runs"))
 
 
 def dedup_document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from petrolens.llm.common import document_key, read, stored, words_of
+from petrolens.llm.common import carrying, document_key, read, stored, words_of
 
 #: Sources up to this number travel to every task; more of them are joined by shuffle.
 BROADCAST_SOURCES = 100_000
@@ -108,8 +108,11 @@ def mixture(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0, seeds: int =
 
 def mix(docs: DataFrame, weights=(1, 2, 3), most: float = 3.0) -> DataFrame:
     """The mixed corpus: every document as often as ``mixture`` takes it, in the columns of ``docs``."""
-    planned = mixture(docs, weights, most).where(F.col("copies") > 0)
-    return planned.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    def repeat(rows: DataFrame) -> DataFrame:
+        planned = mixture(rows, weights, most).where(F.col("copies") > 0)
+        return planned.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+
+    return carrying(docs, ["doc_id", "text", "source"], repeat)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from petrolens.llm.common import document_key, near, read, stored
+from petrolens.llm.common import carrying, document_key, near, read, stored
 from petrolens.llm.hashing import Substrings, mixed
 
 WORDS = 5
@@ -255,12 +255,14 @@ def drop_similar(docs: DataFrame, least: float = SIMILARITY, words: int = WORDS)
 
     Documents without n-grams stay.  Of rows that are equal in id and text, one stays.
     """
-    grouped = stored(_groups(docs.select("doc_id", "text"), least, words), "groups")
-    gone = stored(grouped.where("document <> stays").select(F.col("document").alias("_document")).distinct(), "similar")
-    kept = docs.withColumn("_document", document_key()).join(near(gone, BROADCAST_ROWS), "_document", "left_anti")
-    if not grouped.where("size > 0").groupBy("document").count().where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["_document"])
-    return kept.select(*docs.columns)
+    def keep(rows: DataFrame) -> DataFrame:
+        grouped = stored(_groups(rows.select("doc_id", "text"), least, words), "groups")
+        gone = stored(grouped.where("document <> stays").select("document").distinct(), "similar")
+        kept = rows.withColumn("document", document_key()).join(near(gone, BROADCAST_ROWS), "document", "left_anti")
+        repeated = not grouped.where("size > 0").groupBy("document").count().where("count > 1").isEmpty()
+        return kept.dropDuplicates(["document"]) if repeated else kept
+
+    return carrying(docs, ["doc_id", "text"], keep)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from a few bits per listed key and without a join.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -25,8 +26,10 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: Largest filter, in 64-bit words (64 MB); lists that need more must be split by host.
-MOST_WORDS = 8_000_000
+#: Largest list held in filters; the rules of a longer one are found by a join.
+MOST_RULES = 10_000_000
+#: Share of the other side's keys that each level after the first lets through.
+ERROR = 0.1
 
 
 @dataclass(frozen=True)
@@ -55,11 +58,9 @@ def bloom_filter(keys: DataFrame, count: int, error: float, seed: int) -> BloomF
     """Filter over the only column of ``keys``, which holds ``count`` keys.
 
     Tasks combine their bits word by word before the shuffle; what reaches the
-    driver is the filter itself, whose size is checked against ``MOST_WORDS``.
+    driver is the filter itself, whose size follows the number of keys.
     """
     size = max(1, math.ceil(max(1, count) * -math.log(error) / math.log(2) ** 2 / 64))
-    if size > MOST_WORDS:
-        raise ValueError(f"{count} keys need {size} filter words, more than {MOST_WORDS}; split the list by host")
     hashes = max(1, round(size * 64 / max(1, count) * math.log(2)))
     hashes = min(hashes, max(1, round(-math.log2(error))))
     place = F.explode(F.array(*_places(F.col(keys.columns[0]), size * 64, hashes, seed))).alias("place")
@@ -106,7 +107,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     wrong = passed.join(listed, "key", "left_anti").checkpoint()
     encoded, rest = listed, wrong
     while left := rest.count():
-        level = bloom_filter(rest, left, 0.5, len(levels))
+        level = bloom_filter(rest, left, ERROR, len(levels))
         levels.append(level)
         encoded, rest = rest, encoded.where(level.contains(F.col("key")))
         if len(levels) > 64:
@@ -133,23 +134,46 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     cut = F.expr("if(instr(rule, '/') > 0, instr(rule, '/') - 1, length(rule))")
     shaped = rules.where("rule is not null").select("rule", "verdict", F.size(F.split(F.substring("rule", F.lit(1), cut), r"\.")).alias("labels"), (F.length("rule") - cut).alias("path"))
-    shapes = [(r["labels"], r["path"]) for r in shaped.select("labels", "path").distinct().toLocalIterator()]
+    shapes = sorted((r["labels"], r["path"]) for r in shaped.select("labels", "path").distinct().toLocalIterator())
     host, path = host_and_path(F.col("url"))
     rows = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
     if not shapes:
         return rows.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
 
-    # Every rule that could fit a url is one of a few cuts of its host and path.
-    cuts = [F.when(F.length("path") >= p, F.concat(F.substring_index("host", ".", -n), F.substring("path", 1, p))) for n, p in sorted(shapes)]
-    keys = rows.select(F.explode(F.array_distinct(F.array(*cuts))).alias("key"))
-    blocked = build_cascade(shaped.where("verdict = 'block'").select("rule"), keys)
-    allowed = build_cascade(shaped.where("verdict = 'allow'").select("rule"), keys)
-    fits = [F.when(F.coalesce(blocked.contains(c) | allowed.contains(c), F.lit(False)), F.struct(F.length(c).alias("long"), F.length(F.substring_index(c, "/", 1)).alias("host"), c.alias("rule"))) for c in cuts]
-    best = fits[0] if len(fits) == 1 else F.greatest(*fits)
-    return (
-        rows.withColumn("rule", best["rule"])
-        .withColumn("verdict", F.when(F.col("rule").isNull(), F.lit(default)).when(blocked.contains(F.col("rule")), F.lit("block")).otherwise(F.lit("allow")))
-    )
+    # Every rule that could fit a url is a cut of its host and path in the shape of some rule.
+    given = F.from_json(F.lit(json.dumps([{"n": n, "p": p} for n, p in shapes])), "array<struct<n:int,p:int>>")
+    cuts = F.transform(given, lambda s: F.when(F.length("path") >= s["p"], F.concat(_last_labels(F.col("host"), s["n"]), F.substring(F.col("path"), F.lit(1), s["p"]))))
+    candidates = F.array_distinct(F.array_compact(cuts))
+    blocks, allows = (shaped.where(F.col("verdict") == v).select("rule") for v in ("block", "allow"))
+    if rules.count() > MOST_RULES:
+        return _judged_by_join(rows, candidates, shaped, default)
+    keys = rows.select(F.explode(candidates).alias("key"))
+    blocked, allowed = build_cascade(blocks, keys), build_cascade(allows, keys)
+    verdict = lambda c: F.when(blocked.contains(c), "block").when(allowed.contains(c), "allow")
+    fits = F.transform(candidates, lambda c: _fit(c, verdict(c)))
+    best = F.array_max(F.filter(fits, lambda fit: fit["verdict"].isNotNull()))
+    return rows.withColumn("_best", best).withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit(default))}).drop("_best")
+
+
+def _last_labels(host: Column, n: Column) -> Column:
+    """The last ``n`` labels of a host, or all if it has fewer."""
+    labels = F.split(host, r"\.")
+    return F.array_join(F.slice(labels, F.greatest(F.size(labels) - n, F.lit(0)) + 1, n), ".")
+
+
+def _fit(rule: Column, verdict: Column) -> Column:
+    """Struct by which the best of several fitting rules is the largest."""
+    return F.struct(F.length(rule).alias("long"), F.length(F.substring_index(rule, "/", 1)).alias("host"), rule.alias("rule"), verdict.alias("verdict"))
+
+
+def _judged_by_join(rows: DataFrame, candidates: Column, rules: DataFrame, default: str) -> DataFrame:
+    """Verdicts of a list too long for filters: each different url looks its candidates up in it."""
+    listed = rules.where("verdict in ('allow', 'block')").groupBy("rule").agg(F.max("verdict").alias("_listed"))  # listed both ways: block
+    urls = rows.select("url", candidates.alias("candidates")).distinct()
+    found = urls.select("url", F.explode("candidates").alias("rule")).join(listed, "rule")
+    best = found.groupBy(F.col("url").alias("_url")).agg(F.max(_fit(F.col("rule"), F.col("_listed"))).alias("_best"))
+    judged = rows.join(best, F.col("url") == F.col("_url"), "left")
+    return judged.withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit(default))}).drop("_url", "_best")
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:

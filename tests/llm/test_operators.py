@@ -57,6 +57,45 @@ def test_every_operator_takes_empty_and_odd_tables(spark, odd_docs):
     assert {r["quality_score"] for r in jobs["no labels"](odd_docs).collect()} == {0.5}
 
 
+def test_columns_of_the_caller_keep_their_values(spark):
+    names = ["document", "_document", "size", "source_size", "target", "copies", "copy", "carried", "lines", "quality_score", "removed_lines", "hit", "stays", "next"]
+    text = prose(6)
+    bench, labels = spark.createDataFrame([(1, prose(2)[:100])], "item_id long, text string"), spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    rows = [(i, t, "s", len(t), *(f"{n} {i}" for n in names)) for i, t in enumerate([text, text, prose(7), prose(8) + "\n" + text])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    jobs = {
+        "similar": similarity.drop_similar, "mix": mixing.mix, "benchmark": lambda d: decontaminate.drop_contaminated(d, bench),
+        "quality stage": lambda d: corpus_pipeline.carrying(d, ["doc_id", "text"], lambda r: quality.score_quality(r, labels)),
+        "lines stage": lambda d: corpus_pipeline.cut_repeated_lines(spark, d, ""),
+    }
+    for name, job in jobs.items():
+        got = job(docs)
+        assert got.columns == docs.columns, name
+        kept = got.collect()
+        assert kept and all(r[n] == f"{n} {r['doc_id']}" for r in kept for n in names), name
+
+
+def test_long_lists_of_many_shapes_judge_exactly(spark, monkeypatch):
+    draw = np.random.default_rng(12)
+    part = lambda: f"x{draw.integers(40)}"
+    rules = {".".join(part() for _ in range(draw.integers(1, 5))) + "/" + "p" * draw.integers(15) for _ in range(3000)}
+    rules = {r: ("block", "allow")[int(draw.integers(2))] for r in sorted(rules)}
+    urls = ["http://" + ".".join(part() for _ in range(draw.integers(1, 6))) + "/" + "p" * draw.integers(20) for _ in range(1500)]
+    pages, listed = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string"), spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+
+    def judged(url):
+        host, _, path = url[7:].partition("/")
+        labels, path = host.split("."), "/" + path
+        fits = [r for n in range(len(labels)) for p in range(1, len(path) + 1) if (r := ".".join(labels[n:]) + path[:p]) in rules]
+        rule = max(fits, key=lambda r: (len(r), len(r.partition("/")[0]), r), default=None)
+        return rule, rules.get(rule, "allow")
+
+    want = [(i, *judged(u)) for i, u in enumerate(urls)]
+    for most in (url_filter.MOST_RULES, 10):  # held in filters, and found by a join
+        monkeypatch.setattr(url_filter, "MOST_RULES", most)
+        assert sorted(map(tuple, url_filter.judge_urls(pages, listed).select("page_id", "rule", "verdict").collect())) == want
+
+
 def test_mixture_reaches_targets_and_never_exceeds_them_by_much(spark):
     sizes = {None: 10, "a": 1000, "b": 3000, "c": 50, "d": 2000, "é": 400}
     df = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, source_size long")
