@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolens.llm.common import read, stored
+from petrolens.llm.common import carrying, read, stored
 from petrolens.llm.decontaminate import drop_contaminated
 from petrolens.llm.line_dedup import dedup_lines
 from petrolens.llm.mixing import mix, words_in
@@ -20,16 +20,19 @@ from petrolens.llm.similarity import drop_similar
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality ranking, learned from the labels in ``folder``, puts at its cut or above."""
-    scored = score_quality(docs, read(spark, folder, "labels"))
-    return scored.where("quality_score >= 0.5").select(*docs.columns)
+    labels = read(spark, folder, "labels")
+    return carrying(docs, ["doc_id", "text"], lambda rows: score_quality(rows, labels).where("quality_score >= 0.5"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of line runs; those of which nothing is left go."""
-    cut = dedup_lines(docs).where((F.col("removed_lines") == 0) | (words_in(F.col("text")) > 0))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+    def cut(rows: DataFrame) -> DataFrame:
+        left = dedup_lines(rows).where((F.col("removed_lines") == 0) | (words_in(F.col("text")) > 0))
+        if "n_chars" in rows.columns:
+            left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        return left
+
+    return carrying(docs, [c for c in docs.columns if c in ("doc_id", "text", "n_chars")], cut)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
