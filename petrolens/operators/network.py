@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,3 +81,16 @@ def ranks(lines: DataFrame, damping: float = 0.85, error: float = 1e-5, line_col
     else:
         linked = linked.select("performer", F.lit(0.0).alias("score"))
     return linked.unionByName(nodes.where("links = 0").select("performer", F.lit(everybody).alias("score")))
+
+
+def teams(lines: DataFrame, share: float, smallest: int = 3, line_col: str = "line") -> DataFrame:
+    """Sets of at least ``smallest`` performers that stand together on ``share`` of all lines or more.
+
+    Lines are grown into frequent-pattern trees, which Spark splits by their rarest
+    member.  Only performers frequent by themselves take part, at most (members
+    per line) / ``share`` of them.
+    """
+    members = F.array_distinct(F.filter(split_spaces(line_col), lambda t: t != ""))
+    baskets = lines.select(F.coalesce(members, F.array().cast("array<string>")).alias("items"))
+    found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets.where(F.size("items") >= smallest)
+    return found.select(F.array_join(F.array_sort("items"), " ").alias("team"), F.size("items").alias("size"), F.col("freq").alias("lines"))

@@ -36,6 +36,25 @@ def top_words(lines: DataFrame, n: int = 100, line_col: str = "line") -> DataFra
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "word", "count")
 
 
+def keywords(lines: DataFrame, n: int = 10, line_col: str = "line") -> DataFrame:
+    """The ``n`` tokens of each path that set it apart from the other paths.
+
+    A token scores its count in the path times ln(paths / paths that have it);
+    tokens of every path score 0 and are left out.  The rank's limit is applied
+    in each task before the shuffle by path, so a large path is no burden.
+    """
+    words = lines.select("path", F.explode(F.filter(split_spaces(line_col), lambda t: t != "")).alias("word"))
+    counts = words.groupBy("path", "word").agg(F.count("*").alias("count"))
+    # The condition always holds; it makes both uses of the counts alike, so that they are shuffled once.
+    files = counts.where("count > 0").groupBy("word").agg(F.count("*").alias("files"))
+    paths = lines.agg(F.count_distinct("path").alias("_paths"))
+    telling = files.crossJoin(paths).where("files < _paths")
+    scored = counts.where("count > 0").join(telling, "word").withColumn("score", F.col("count") * F.log(F.col("_paths") / F.col("files")))
+    best = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "path", "rank", "word", "count", "files", "score")
+
+
 def total_length(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Sum of line lengths in UTF-16 units; 0 for no lines."""
     return lines.agg(F.coalesce(F.sum(utf16_length(line_col)), F.lit(0)).cast("long").alias("total_length"))

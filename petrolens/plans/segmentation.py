@@ -312,10 +312,11 @@ def segment_label_summary(spark: SparkSession, data_dir: str, year: int = DEFAUL
     """Fields per (area, size class) for one year's area segmentation.
 
     Segmented records join the field table on field code, then the small
-    province and area tables.
+    province and area tables.  Of fields that share a code, the one with the
+    smallest id counts, so every record is counted once.
     """
     seg = segment_area(spark, data_dir, year).select("field_code", "cluster_type")
-    fields = read_table(spark, data_dir, "oil_fields").select("field_code", "province_id")
+    fields = read_table(spark, data_dir, "oil_fields").groupBy("field_code").agg(F.min(F.struct("id", "province_id"))["province_id"].alias("province_id"))
     provinces = read_table(spark, data_dir, "provinces").select(F.col("id").alias("province_id"), "area_id")
     areas = read_table(spark, data_dir, "areas").select(F.col("id").alias("area_id"), F.col("name").alias("area_name"))
     joined = (

@@ -32,6 +32,11 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return T.top_words(_report_lines(spark, data_dir), n)
 
 
+def report_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words that set each report file apart from the others."""
+    return T.keywords(_report_lines(spark, data_dir), n)
+
+
 def total_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total UTF-16 length of all report lines."""
     return T.total_length(_report_lines(spark, data_dir))
@@ -90,6 +95,11 @@ def coactor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.ranks(_cast_lines(spark, data_dir))
 
 
+def recurring_teams(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
+    """Teams of three or more performers who appear together on ``share`` of all cast lines or more."""
+    return network.teams(_cast_lines(spark, data_dir), share)
+
+
 # DuckDB SQL stating the exact results of the jobs above.  Lines split on
 # U+0020 with trailing empty tokens dropped; a line of spaces has no tokens.
 DUCKDB_TOKENS = (
@@ -107,6 +117,15 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, w
 FROM c ORDER BY count DESC, word LIMIT 100
 """
 
+REPORT_KEYWORDS_SQL = f"""
+WITH w AS (SELECT path, unnest({DUCKDB_TOKENS}) AS word FROM text_lines),
+c AS (SELECT path, word, count(*) AS count FROM w WHERE word <> '' GROUP BY path, word),
+f AS (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM c),
+s AS (SELECT *, count * ln((SELECT count(DISTINCT path) FROM text_lines) / files) AS score FROM f)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, files, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""
+
 TOTAL_UTF16_LENGTH_SQL = r"""
 SELECT CAST(coalesce(sum(length(line) + len(regexp_extract_all(line, '[\x{10000}-\x{10FFFF}]'))), 0) AS BIGINT)
        AS total_length

@@ -1,5 +1,8 @@
 """Distances and ranks in the co-star network against direct solutions on made-up lines."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -43,3 +46,19 @@ def test_ranks_without_links_or_lines(spark):
     df = spark.createDataFrame([("a",), ("b b",)], "line string")
     assert {r.performer: round(r.score, 9) for r in network.ranks(df).collect()} == {"a": 0.5, "b": 0.5}
     assert network.ranks(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.15, 0.2, 0.5])
+def test_teams_are_all_frequent_sets(spark, share):
+    lines = LINES + ["c d e b a", "a b c d e f", "b a  c", "a a b", "B a c", "é a b", "é b a c"]
+    found = Counter()
+    for line in lines:
+        team = sorted(set((line or "").split()), key=str.encode)
+        found.update(c for n in range(3, len(team) + 1) for c in combinations(team, n))
+    expected = {(" ".join(t), len(t), n) for t, n in found.items() if n >= share * len(lines)}
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert sorted(map(tuple, network.teams(df, share).collect())) == sorted(expected)
+
+
+def test_no_lines_have_no_teams(spark):
+    assert network.teams(spark.createDataFrame([], "line string"), 0.02).count() == 0

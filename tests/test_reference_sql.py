@@ -5,6 +5,7 @@ import pytest
 
 from petrolens.plans import fields as FJ
 from petrolens.plans import records as RJ
+from petrolens.plans import series as SE
 from petrolens.plans import status as ST
 from petrolens.plans import text_jobs as TJ
 from petrolens.plans import warehouse as WH
@@ -30,11 +31,15 @@ CASES = [
     (WJ.reading_coverage, WJ.READING_COVERAGE_SQL),
     (TJ.word_count, TJ.WORD_COUNT_SQL),
     (TJ.top_words, TJ.TOP_100_WORDS_SQL),
+    (TJ.report_keywords, TJ.REPORT_KEYWORDS_SQL),
     (TJ.total_length, TJ.TOTAL_UTF16_LENGTH_SQL),
     (TJ.text_width, TJ.TEXT_WIDTH_SQL),
     (TJ.distinct_pairs, TJ.DISTINCT_PAIRS_SQL),
     (TJ.pair_counts, TJ.PAIR_COUNTS_SQL),
     (TJ.coactor_degree, TJ.COACTOR_DEGREE_SQL),
+    (SE.figure_series, SE.FIGURE_SERIES_SQL),
+    (SE.reading_alarms, SE.WATER_CUT_ALARMS_SQL),
+    (SE.output_forecast, SE.OUTPUT_FORECAST_SQL),
     (ST.dedupe_field_status, ST.DEDUPED_STATUS_SQL),
     (ST.water_cut_trend, ST.WATER_CUT_TREND_SQL),
     (ST.company_reserves_summary, ST.COMPANY_RESERVES_SQL),
