@@ -14,4 +14,4 @@ Layout:
   streaming/  Structured Streaming versions of the incremental jobs
 """
 
-__version__ = "0.5.0"
+__version__ = "0.6.0"

@@ -222,22 +222,32 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, data_dir, "delete_rows", lambda table, edits, note: delete_edits(table, edits, note=note))
 
 
-def apply_edits(fields: DataFrame, edits: DataFrame) -> DataFrame:
+def latest_edits(edits: DataFrame) -> DataFrame:
+    """Of each batch, the latest edit of every field; edits of new fields are left out."""
+    latest = F.max(F.struct("edited_at", "edit_id", "action", *EDITABLE)).alias("e")
+    return edits.where("oil_field_id is not null").groupBy("oil_field_id", "batch_no").agg(latest).select("oil_field_id", "batch_no", "e.*")
+
+
+def highest_id(fields: DataFrame) -> DataFrame:
+    """The id after which those of new fields begin."""
+    return fields.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+
+
+def apply_edits(fields: DataFrame, edits: DataFrame, top: DataFrame | None = None) -> DataFrame:
     """``fields`` after all batches in ``edits``, in one pass over both.
 
     Within a batch each field's latest edit counts.  A field that any batch
     deletes is gone; of the others each column takes the last value given, by
     batch.  Edits of ids that ``fields`` lacks change nothing, so the order in
-    which batches arrive doesn't matter.  A new field's id follows from its edit.
+    which batches arrive doesn't matter.  A new field's id follows from its edit
+    and from ``top``, the ``highest_id`` of the whole table if ``fields`` is a part of it.
     """
     distinct = edits.distinct()
-    latest = F.max(F.struct("edited_at", "edit_id", "action", *EDITABLE))
-    winners = distinct.where(F.col("oil_field_id").isNotNull()).groupBy("oil_field_id", "batch_no").agg(latest.alias("e"))
-    given = [F.max(F.when((F.col("e.action") == "upsert") & F.col(f"e.{c}").isNotNull(), F.struct("batch_no", F.col(f"e.{c}").alias("v"))))["v"].alias(f"_{c}") for c in EDITABLE]
-    per_field = winners.groupBy(F.col("oil_field_id").alias("_id")).agg(F.max(F.col("e.action") == "delete").alias("_gone"), *given)
+    given = [F.max(F.when((F.col("action") == "upsert") & F.col(c).isNotNull(), F.struct("batch_no", F.col(c).alias("v"))))["v"].alias(f"_{c}") for c in EDITABLE]
+    per_field = latest_edits(distinct).groupBy(F.col("oil_field_id").alias("_id")).agg(F.max(F.col("action") == "delete").alias("_gone"), *given)
     old = fields.join(per_field, F.col("id") == F.col("_id"), "left").where(~F.coalesce("_gone", F.lit(False)))
     old = old.select(*(F.coalesce(f"_{c}", c).alias(c) if c in EDITABLE else F.col(c) for c in OIL_FIELD_COLUMNS))
-    top = fields.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    top = highest_id(fields) if top is None else top
     new = distinct.where((F.col("action") == "upsert") & F.col("oil_field_id").isNull()).crossJoin(F.broadcast(top))
     return old.unionByName(new.withColumn("id", F.col("_top") + 1 + F.col("edit_id")).select(*OIL_FIELD_COLUMNS))
 
