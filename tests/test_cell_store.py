@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from petrolens.plans import wide as WJ
 from petrolens.sources.cell_store import CellStore
-from petrolens.testing import compare
+from tests.reference import compare
 
 CELLS = "row_key string, family string, qualifier string, version long, value string"
 # Made-up cells.

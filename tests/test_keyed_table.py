@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from petrolens.plans import field_history, fields as FJ
 from petrolens.sources.keyed_table import KeyedTable, StaleBase
 from petrolens.sources.schemas import FIELD_EDIT_SCHEMA, OIL_FIELD_SCHEMA
-from petrolens.testing import compare
+from tests.reference import compare
 
 
 @pytest.fixture

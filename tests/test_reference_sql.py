@@ -10,7 +10,7 @@ from petrolens.plans import status as ST
 from petrolens.plans import text_jobs as TJ
 from petrolens.plans import warehouse as WH
 from petrolens.plans import wide as WJ
-from petrolens.testing import compare
+from tests.reference import compare
 
 CASES = [
     (RJ.field_records_build, RJ.FIELD_RECORDS_SQL),
