@@ -22,9 +22,11 @@ from petrolens.llm.common import read, stored
 TABLES = 8
 #: Buckets that a query looks in, per table.
 PROBES = 16
-#: Vectors and queries of a bucket that one task compares.
-BLOCK = 8_192
-QUERY_BLOCK = 1_024
+#: Vectors and queries of a bucket that one task compares.  Each vector is sent once per block of queries, and the other way round.
+BLOCK = 32_768
+QUERY_BLOCK = 16_384
+#: Cosines that a task holds at a time.
+HELD = 1 << 21
 
 
 def rotate(x: np.ndarray, table: int) -> np.ndarray:
@@ -75,10 +77,10 @@ def _best(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         x, q = np.stack(rows["embedding"].to_numpy()), np.stack(queries["embedding"].to_numpy())
         ids, asking = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
         x_long, q_long = np.sqrt((x * x).sum(1)), np.sqrt((q * q).sum(1))
-        out = []
-        for i in range(0, len(q), 256):
-            rough = (q[i : i + 256] / q_long[i : i + 256, None]) @ (x / x_long[:, None]).T
-            rough[asking[i : i + 256, None] == ids] = -np.inf
+        unit, out, step = (x / x_long[:, None]).T, [], max(1, HELD // len(x))
+        for i in range(0, len(q), step):
+            rough = (q[i : i + step] / q_long[i : i + step, None]) @ unit
+            rough[asking[i : i + step, None] == ids] = -np.inf
             least = np.partition(rough, -count, axis=1)[:, -count] if len(x) > count else np.full(len(rough), -2.0)
             a, b = np.nonzero((rough >= least[:, None] - 1e-9) & (rough > -np.inf))
             # Summed row by row, a pair has the same score wherever it is met.
@@ -97,6 +99,8 @@ def _search(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
         index.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("row_blocks"))
         .join(queries.groupBy(*key).agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("query_blocks")), key)
     )
+    # A row per bucket.  Unless told, Spark may take the queries for the smaller side and send them all through the driver.
+    blocks = F.broadcast(blocks)
     own = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
     tile = [*key, "row_block", "query_block"]

@@ -326,6 +326,19 @@ def test_neighbours_are_exact_in_small_tables_and_mostly_right_in_larger_ones(sp
     assert len(got) == 300 and found >= 0.9 * 300
 
 
+def test_vectors_are_never_broadcast(spark):
+    table = lambda n: spark.range(n).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")  # above the size of the queries, below that of the vectors
+    try:
+        search = neighbours._search(neighbours._bucketed(table(5000), 2, 1), neighbours._bucketed(table(4), 2, 2), 5)
+        plan = spark._jvm.PythonSQLUtils.explainString(search._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    sent = re.findall(r"\) BroadcastExchange\n(Input.*)", plan)
+    assert sent and not [columns for columns in sent if "embedding" in columns]
+
+
 @pytest.mark.parametrize("job,label,least", [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.93)])
 def test_held_out_labels_are_predicted(spark, data_root, job, label, least):
     scored = job(spark, f"{data_root}/sf0.1")
