@@ -5,13 +5,14 @@ is preferred with the probability that the logistic function gives to the
 difference of their worths.  The worth is a weighted sum of simple measures of
 the text, and the weights are learned from preference pairs, one document
 labelled good and one labelled bad, by logistic loss on feature differences.
-The cut between kept and rejected documents is the quantile of the learned
-worths at the share of bad documents.
+Every labelled document stands in some pairs.  The cut between kept and rejected
+documents is the quantile of the worths of all labelled documents at the share
+of bad ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -22,11 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petrolens.llm.common import read
-from petrolens.llm.labels import SAMPLE, held_out, labelled_sample
+from petrolens.llm.common import read, stored
+from petrolens.llm.labels import fit_logistic, held_out, labelled, spreads
+from petrolens.operators.paging import running_totals
 
-#: Preference pairs that the model learns from.
-PAIRS = 40_000
+#: Documents of the other kind that each document is compared with, at least, if its group has as many.
+PARTNERS = 8
+#: Documents of the rarer kind in a group within which pairs are formed, on average.
+GROUP = 64
 KINDS = 7
 
 
@@ -67,6 +71,10 @@ def text_measures(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([measures(text, compressor) for text in batch])
 
 
+def _worth(x: Column, weights: tuple[float, ...]) -> Column:
+    return F.aggregate(F.zip_with(x, F.array(*map(F.lit, weights)), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+
+
 @dataclass(frozen=True)
 class Ranking:
     """Weights of the measures, and the worth at which documents are cut."""
@@ -76,47 +84,47 @@ class Ranking:
 
     def score(self, text: Column) -> Column:
         """Probability that a document beats one at the cut."""
-        weights = F.array(*map(F.lit, self.weights))
-        worth = F.aggregate(F.zip_with(text_measures(text), weights, lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
-        return 1 / (1 + F.exp(F.lit(self.cut) - worth))
+        return 1 / (1 + F.exp(F.lit(self.cut) - _worth(text_measures(text), self.weights)))
+
+
+def _pairs(spread: np.ndarray) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def differences(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("turn")
+        good, bad = (group.loc[group["label"] == k, "x"].to_list() for k in (1, 0))
+        if not good or not bad:
+            return pd.DataFrame({"x": []})
+        good, bad = np.array(good), np.array(bad)
+        each = np.arange(max(len(good), len(bad)))
+        ahead = [(good[each % len(good)] - bad[(each + shift) % len(bad)]) / spread for shift in range(min(PARTNERS, len(bad)))]
+        return pd.DataFrame({"x": list(np.concatenate(ahead))})
+
+    return differences
 
 
-def fit_ranking(good: np.ndarray, bad: np.ndarray, bad_share: float, pairs: int = PAIRS) -> Ranking:
-    """Learn a ranking from the measures of good and bad documents (rows)."""
+def fit_ranking(seen: DataFrame) -> Ranking:
+    """Learn a ranking from all rows of ``seen``: ``doc_id``, measures ``x`` and ``label`` (1 good, 0 bad)."""
     width = KINDS + 4
-    if not len(good) or not len(bad):
+    counts = {r["label"]: r["count"] for r in seen.groupBy("label").count().collect()}
+    good, bad = counts.get(1, 0), counts.get(0, 0)
+    if not good or not bad:
         return Ranking((0.0,) * width, 0.0)  # nothing to compare: every document scores one half
-    both = np.vstack([good, bad])
-    middle, spread = both.mean(0), both.std(0) + 1e-3
-    draw = np.random.default_rng(7)
-    ahead = (good[draw.integers(len(good), size=pairs)] - bad[draw.integers(len(bad), size=pairs)]) / spread
-    w = np.zeros(width)
-    for _ in range(30):  # Newton's method; the ridge keeps weights finite where the classes don't overlap
-        p = 1 / (1 + np.exp(-np.clip(ahead @ w, -40, 40)))
-        slope = ahead.T @ (1 - p) / pairs - 1e-3 * w
-        curve = (ahead * (p * (1 - p))[:, None]).T @ ahead / pairs + 1e-3 * np.eye(width)
-        step = np.linalg.solve(curve, slope)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    weights = w / spread
-    worths = np.concatenate([good @ weights, bad @ weights])
-    share = np.concatenate([np.full(len(good), (1 - bad_share) / len(good)), np.full(len(bad), bad_share / len(bad))])
-    order = np.argsort(worths)
-    at = int(np.searchsorted(np.cumsum(share[order]), bad_share - 1e-9))
-    cut = (worths[order[at]] + worths[order[min(at + 1, len(order) - 1)]]) / 2
-    return Ranking(tuple(map(float, weights)), float(cut))
-
-
-def learn_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Ranking:
-    """Ranking learned from at most ``most`` good and ``most`` bad documents."""
-    counts = {r["quality"]: r["count"] for r in labels.where(~held_out(F.col("doc_id"))).groupBy("quality").count().collect()}
-    sample = labelled_sample(docs, labels, "quality", most).select("label", text_measures("text").alias("x")).orderBy("label", "x").toPandas()
-    rows = lambda k: np.array(sample.loc[sample["label"] == k, "x"].tolist(), float).reshape(-1, KINDS + 4)
-    return fit_ranking(rows(1), rows(0), counts.get(0, 0) / max(1, counts.get(0, 0) + counts.get(1, 0)))
-
-
-def score_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> DataFrame:
+    spread, turn = spreads(seen, width), F.xxhash64(F.lit("pairs"), "doc_id", "x")
+    grouped = seen.select("label", "x", turn.alias("turn")).withColumn("group", F.pmod("turn", F.lit(max(1, min(good, bad) // GROUP))))
+    pairs = stored(grouped.groupBy("group").applyInPandas(_pairs(spread), "x array<double>"), "pairs")
+    w = fit_logistic(pairs.select("x", F.lit(1).alias("y"), F.lit(1 / max(1, pairs.count())).alias("weight")), np.full(width, 1e-3))
+    weights = tuple(float(f"{v:.9g}") for v in w / spread)  # the order of sums shows only in later digits
+    worths = running_totals(seen.groupBy(_worth(F.col("x"), weights).alias("worth")).agg(F.count("*").alias("documents")), "worth", "documents")
+    ends = [worths.where((F.col("before") <= at) & (F.col("before") + F.col("documents") > at)).first()["worth"] for at in (bad - 1, bad)]
+    return Ranking(weights, sum(ends) / 2)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Ranking learned from all labelled documents with a text."""
+    known = docs.where(F.col("text").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", text_measures("text").alias("x"))
+    return fit_ranking(stored(labelled(known, labels, "quality"), "measures"))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with a ``quality_score`` from 0 to 1; at one half and above a document is kept.
 
     Needs ``doc_id`` and ``text``; a column named ``quality_score`` is replaced,
@@ -125,7 +133,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Dat
     text without words, equal texts equal scores.  Without labels of both kinds
     every document scores one half.
     """
-    return docs.withColumn("quality_score", learn_quality(docs, labels, most).score(F.col("text")))
+    return docs.withColumn("quality_score", learn_quality(docs, labels).score(F.col("text")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petrolens.llm.common import read, words_of
-from petrolens.llm.labels import SAMPLE, held_out, labelled_sample
+from petrolens.llm.common import read, stored, words_of
+from petrolens.llm.labels import fit_logistic, held_out, labelled, spreads
 
 #: Words in each dictionary, at most.
 DICTIONARY_WORDS = 4_000
@@ -107,11 +107,11 @@ class Toxicity:
         return 1 / (1 + F.exp(-F.aggregate(weighed, F.lit(self.base), lambda a, b: a + b)))
 
 
-def typical_words(sample: DataFrame, most: int = DICTIONARY_WORDS) -> tuple[list[str], list[str]]:
+def typical_words(known: DataFrame, most: int = DICTIONARY_WORDS) -> tuple[list[str], list[str]]:
     """Words typical of toxic and of ordinary documents, the most frequent last, where matches are cheapest."""
     words = words_of(F.lower("text"))
     pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
-    places = sample.select("label", F.inline(pairs).alias("word", "before")).where("word is not null").distinct()
+    places = known.select("label", F.inline(pairs).alias("word", "before")).where("word is not null").distinct()
     counts = places.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")).where(f"toxic >= {CONTEXTS} or ordinary >= {CONTEXTS}").checkpoint()
     total = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
     share = (total[1] or 1) / (total[0] or 1)
@@ -120,37 +120,30 @@ def typical_words(sample: DataFrame, most: int = DICTIONARY_WORDS) -> tuple[list
     return top(toxic, "toxic"), top(counts.join(toxic, "word", "left_anti"), "ordinary")
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[tuple[float, ...], float]:
-    """Weights and base of a logistic regression in which both classes weigh the same."""
-    spread = x.std(0) + 1e-3
-    z = np.hstack([x / spread, np.ones((len(x), 1))])
-    weight = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
-    w = np.zeros(z.shape[1])
-    ridge = np.diag([1e-3] * x.shape[1] + [1e-6])
-    for _ in range(40):
-        p = 1 / (1 + np.exp(-np.clip(z @ w, -40, 40)))
-        slope = z.T @ (weight * (y - p)) - ridge @ w
-        step = np.linalg.solve((z.T * (weight * p * (1 - p))) @ z + ridge, slope)
-        w += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-6:
-            break
-    return tuple(map(float, w[:-1] / spread)), float(w[-1])
-
-
-def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxicity:
-    """Dictionaries and thresholds learned from at most ``most`` toxic and ``most`` other documents."""
-    sample = labelled_sample(docs, labels, "toxic", most).checkpoint()
-    toxic, ordinary = typical_words(sample)
+def _calibrate(seen: DataFrame) -> tuple[tuple[float, ...], float]:
+    """Weights and base of a logistic regression on all rows of ``seen`` (``x``, ``label``) in which both classes weigh the same."""
+    counts = {r["label"]: r["count"] for r in seen.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return (0.0,) * 4, 0.0
+    spread = spreads(seen, 4)
+    x = F.array(*(F.col("x")[i] / float(s) for i, s in enumerate(spread)), F.lit(1.0))
+    weight = F.when(F.col("label") == 1, 0.5 / counts[1]).otherwise(0.5 / counts[0])
+    w = fit_logistic(seen.select(x.alias("x"), F.col("label").alias("y"), weight.alias("weight")), np.array([1e-3] * 4 + [1e-6]))
+    *weights, base = (float(f"{v:.9g}") for v in [*(w[:-1] / spread), w[-1]])  # the order of sums shows only in later digits
+    return tuple(weights), base
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Toxicity:
+    """Dictionaries and thresholds learned from all labelled documents with a text."""
+    known = stored(labelled(docs.where("text is not null").select("doc_id", "text"), labels, "toxic").select("text", "label"), "labelled")
+    toxic, ordinary = typical_words(known)
     content = lambda words: _spelled([w.encode("utf-8", "replace") for w in words] or [b"-"])
     model = Toxicity(content(toxic), content(ordinary))
-    seen = sample.select("label", model.evidence(F.col("text")).alias("x")).orderBy("label", "x").toPandas()
-    y = seen["label"].to_numpy()
-    if len(set(y.tolist())) < 2:
-        return model
-    return Toxicity(model.toxic, model.ordinary, *_calibrate(np.array(seen["x"].tolist(), float), y))
+    seen = stored(known.select("label", model.evidence(F.col("text")).alias("x")), "evidence")
+    return Toxicity(model.toxic, model.ordinary, *_calibrate(seen))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with a ``toxicity`` from 0 to 1.
 
     Needs ``doc_id`` and ``text``; a column named ``toxicity`` is replaced, all
@@ -159,7 +152,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Da
     evidence, equal texts equal scores.  Without labels of both kinds every
     document scores one half.
     """
-    return docs.withColumn("toxicity", learn_toxicity(docs, labels, most).score(F.col("text")))
+    return docs.withColumn("toxicity", learn_toxicity(docs, labels).score(F.col("text")))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

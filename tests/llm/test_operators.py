@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from petrolens.llm import decontaminate, line_dedup, mixing, neighbours, quality, repeats, similarity, toxicity, url_filter, warc
+from petrolens.llm.labels import held_out
 
 DOCS = "doc_id long, text string, source string, size string, _document int"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -339,6 +340,15 @@ def test_vectors_are_never_broadcast(spark):
     assert sent and not [columns for columns in sent if "embedding" in columns]
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    text = F.concat(F.sha2(F.col("id").cast("string"), 512), F.lit(" "), F.expr("repeat('x', cast(id % 997 as int))"))  # made-up texts with worths of their own
+    docs = spark.range(27_000).where(~held_out(F.col("id"))).select(F.col("id").alias("doc_id"), text.alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 < 3).cast("int").alias("quality"))
+    scored = quality.score_quality(docs, labels)
+    # The cut leaves exactly as many documents above it as are labelled good, which no part of them can tell.
+    assert scored.where("quality_score >= 0.5").count() == labels.where("quality = 1").count() > 7000
+
+
 @pytest.mark.parametrize("job,label,least", [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.93)])
 def test_held_out_labels_are_predicted(spark, data_root, job, label, least):
     scored = job(spark, f"{data_root}/sf0.1")
