@@ -141,11 +141,18 @@ class KeyedTable:
 
     # Writing
 
+    def _held(self, rows: DataFrame) -> DataFrame:
+        """What each file that ``rows`` were read from holds.
+
+        Rows are counted per key first, which hashes them; the smallest and largest
+        text need sorted rows, and by then there is one row per file and key.
+        """
+        keys = rows.groupBy(F.input_file_name().alias("path"), F.col(self.key).alias("key")).agg(F.count("*").alias("rows"))
+        return keys.groupBy("path").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("key").alias("keys"), F.sum("rows").alias("rows"))
+
     def _described(self, rows: DataFrame) -> list[KeyFile]:
         """The files that ``rows`` were read from."""
-        key = F.col(self.key)
-        held = rows.groupBy(F.input_file_name().alias("path")).agg(
-            F.min(key).alias("low"), F.max(key).alias("high"), F.count_distinct(key).alias("keys"), F.count("*").alias("rows"))
+        held = self._held(rows)
         return sorted((KeyFile(**(r.asDict() | {"path": unquote(r["path"])})) for r in held.toLocalIterator()), key=lambda f: (f.low is None, f.low, f.path))
 
     def _written(self, folder: str, rows: DataFrame) -> list[KeyFile]:
