@@ -231,8 +231,8 @@ def without_deleted(cells: DataFrame, deletions: DataFrame) -> DataFrame:
     return rows.select(*cells.columns)
 
 
-def key_ranges(cells: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """About ``n`` key ranges of even size, and the ``range_no`` of every row key.
+def key_ranges(cells: DataFrame, n: int) -> DataFrame:
+    """About ``n`` key ranges of even size, at most ``2n``.
 
     ``cells`` are current cells.  With T cells to a range on average, a range
     takes the row keys whose cells begin within one stretch of T, so it holds
@@ -245,19 +245,29 @@ def key_ranges(cells: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     ranges = cut.groupBy("_stretch", "_large").agg(
         F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.count("*").alias("row_keys"), F.sum("cells").alias("cells"))
     numbered = ranges.withColumn("range_no", F.row_number().over(Window.orderBy("first_key")) - 1)  # at most 2n rows
-    placed = cut.select("row_key", "_stretch", "_large").join(numbered.select("_stretch", "_large", "range_no"), ["_stretch", "_large"])
-    return numbered.select("range_no", "first_key", "last_key", "row_keys", "cells"), placed.select("row_key", "range_no")
+    return numbered.select("range_no", "first_key", "last_key", "row_keys", "cells")
+
+
+def _distinct_rows(batches):
+    """Per batch: its rows without copies."""
+    import pyarrow as pa
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        yield from table.group_by(table.column_names, use_threads=False).aggregate([]).combine_chunks().to_batches()
 
 
 def compact_cells(cells: DataFrame, max_versions: int = 3) -> DataFrame:
     """At most ``max_versions`` newest distinct versions per cell, copies once.
 
-    Copies are dropped first with a map-side-combined aggregate, so even a
-    cell version repeated across a third of the table reaches the shuffle
-    once per task.  A rank over the cell key then keeps the newest versions,
-    with the limit also applied in each task before the window's shuffle.
+    Copies are dropped within each batch that a task reads, so even a cell
+    version repeated across a third of the table reaches the shuffle once per
+    batch.  Rows are then dealt by cell, once: the copies left and the rank that
+    keeps the newest versions both need the rows of a cell together.
     """
-    distinct = cells.groupBy("row_key", "family", "qualifier", "version").agg(F.first("value").alias("value"))
+    rows = cells.select(*CELL_COLUMNS)
+    dealt = rows.mapInArrow(_distinct_rows, rows.schema).repartition(*CELL_KEY)
+    distinct = dealt.groupBy("row_key", "family", "qualifier", "version").agg(F.first("value").alias("value"))
     w = Window.partitionBy(*CELL_KEY).orderBy(F.col("version").desc())
     ranked = distinct.withColumn("_r", F.row_number().over(w))
     return ranked.where(F.col("_r") <= max_versions).select(*CELL_COLUMNS)

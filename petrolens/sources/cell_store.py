@@ -109,10 +109,12 @@ class CellStore:
         A compaction with a ``note`` that an earlier one has writes nothing.
         """
         base = self.cells.latest()
-        found, placed = C.key_ranges(self.current(), ranges)
+        newest = self.cells.read().groupBy(*C.CELL_KEY).agg(F.max("version").alias("version"))  # sizes don't need the values
+        found = C.key_ranges(C.without_deleted(newest, self.deleted()), ranges)
         if note is not None and self.cells.find(note) is not None:
             return found
         order = ["range_no", "row_key", "family", "qualifier"]
-        kept = C.compact_cells(self.versions(), max_versions).join(placed, "row_key")
+        ends = F.broadcast(found.select("range_no", "first_key", "last_key"))
+        kept = C.compact_cells(self.versions(), max_versions).join(ends, F.col("row_key").between(F.col("first_key"), F.col("last_key"))).select("range_no", *C.CELL_COLUMNS)
         self.cells.write(kept.repartitionByRange(*order).sortWithinPartitions(*order), note, base, apart="range_no")
         return found
