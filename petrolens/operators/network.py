@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,43 +47,69 @@ def distances(lines: DataFrame, start: str, line_col: str = "line") -> DataFrame
     return performers.join(found, "performer", "left")
 
 
+#: Neighbouring lines that are worked through together.
+STRETCH = 1 << 15
+
+
+def _line_sums(values: pa.Table, pairs: pa.Table) -> pa.Table:
+    """For each performer in a stretch of lines: the values of all performers on their lines, added up."""
+    ids, order = np.unique(values["id"].to_numpy(), return_index=True)
+    at, line = np.searchsorted(ids, pairs["id"].to_numpy()), pairs["line"].to_numpy()
+    sums = np.bincount(line, values["value"].to_numpy()[order][at])
+    return pa.table({"id": ids, "sum": np.bincount(at, sums[line], len(ids))})
+
+
 def ranks(lines: DataFrame, damping: float = 0.85, error: float = 1e-5, line_col: str = "line") -> DataFrame:
     """PageRank of every performer, where two are linked once per line that holds both.
 
     Solved per link (a performer's score divided by its links), where one step
-    is an average over neighbours.  Chebyshev's acceleration needs about a third
-    of the rounds of plain repetition.  The change in the last round bounds the
-    error, so no score is off by more than ``error`` relative to its value.
+    is an average over neighbours.  A performer's value is sent once to each
+    stretch of lines that they are on, and one sum comes back.  Chebyshev's
+    acceleration needs about a third of the rounds of plain repetition.  The
+    change in the last round bounds the error, so no score is off by more than
+    ``error`` relative to its value.
     """
     members = memberships(lines, line_col)
-    nodes = members.groupBy("performer").agg(F.sum(F.col("size") - 1).alias("links"), F.count_if(F.col("size") > 1).alias("rows")).checkpoint()
+    counted = members.groupBy("performer").agg(F.sum(F.col("size") - 1).alias("links"), F.count_if(F.col("size") > 1).alias("rows"))
+    nodes = counted.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     total = nodes.agg(F.count("*").alias("all"), F.count_if(F.col("links") == 0).alias("alone"), F.sum("links").alias("links")).first()
     if not total["all"]:
         return nodes.select("performer", F.lit(0.0).alias("score"))
     # Performers without links only have what everybody gets, which includes what they pass on.
     alone = total["alone"] / total["all"]
     everybody = (1 - damping) / total["all"] / (1 - damping * alone)
-    linked = nodes.where("links > 0")
-    if total["links"]:
-        rest = (1 - everybody * total["alone"]) / total["links"]
-        values = linked.select("performer", "links", "rows", F.lit(rest).alias("value"), F.lit(rest).alias("before")).checkpoint()
-        pairs, omega, off = members.where("size > 1").select("row", "performer"), 1.0, math.inf
+    unlinked = nodes.where("links = 0").select("performer", F.lit(everybody).alias("score"))
+    if not total["links"]:
+        return unlinked
+    # What the rounds read is dealt out once, so that each round moves only values and sums.
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = lambda df, by: df.repartition(parts, by).sortWithinPartitions(by).persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = members.where("size > 1").join(nodes.select("performer", "id"), "performer")
+    pairs = dealt(numbered.select(F.floor(F.col("row") / STRETCH).alias("stretch"), (F.col("row") % STRETCH).alias("line"), "id"), "stretch")
+    pairs.count()  # a cache tells how it is dealt out once it is filled
+    places = dealt(pairs.select("id", "stretch").distinct().toDF("id", "to"), "id")
+    places.count()
+    rest = (1 - everybody * total["alone"]) / total["links"]
+    values = nodes.where("links > 0").select("id", "links", "rows", F.lit(rest).alias("value"), F.lit(rest).alias("before"))
+    omega, off = 1.0, math.inf
+    try:
         while off > error:
-            sums = pairs.join(values.select("performer", "value"), "performer").groupBy("row").agg(F.sum("value").alias("sum"))
-            passed = pairs.join(sums, "row").groupBy("performer").agg(F.sum("sum").alias("sum"))
+            sent = places.join(values.select("id", "value"), "id")
+            passed = sent.groupBy("to").cogroup(pairs.groupBy("stretch")).applyInArrow(_line_sums, "id long, sum double")
             step = (everybody + damping * (F.col("sum") - F.col("rows") * F.col("value"))) / F.col("links")
-            stepped = values.join(passed, "performer").select(
-                "performer", "links", "rows", step.alias("step"), F.col("value").alias("before"),
+            stepped = values.join(passed.groupBy("id").agg(F.sum("sum").alias("sum")), "id").select(
+                "id", "links", "rows", step.alias("step"), F.col("value").alias("before"),
                 (omega * (step - F.col("before")) + F.col("before")).alias("value"),
             ).checkpoint()
             last = stepped.agg(F.max(F.abs(F.col("step") - F.col("before"))).alias("change"), F.min("step").alias("least")).first()
             off = last["change"] * damping / (1 - damping) / last["least"] if last["least"] > 0 else math.inf
             omega = 1 / (1 - damping**2 / (2 if omega == 1.0 else 4 / omega))
             values = stepped
-        linked = values.select("performer", (F.col("step") * F.col("links")).alias("score"))
-    else:
-        linked = linked.select("performer", F.lit(0.0).alias("score"))
-    return linked.unionByName(nodes.where("links = 0").select("performer", F.lit(everybody).alias("score")))
+    finally:
+        places.unpersist()
+        pairs.unpersist()
+    scores = values.select("id", (F.col("step") * F.col("links")).alias("score"))
+    return nodes.select("performer", "id").join(scores, "id").select("performer", "score").unionByName(unlinked)
 
 
 def teams(lines: DataFrame, share: float, smallest: int = 3, line_col: str = "line") -> DataFrame:

@@ -42,6 +42,14 @@ def test_ranks_solve_the_equations(spark, extra):
     assert np.allclose([got[n] for n in names], exact, rtol=2e-5, atol=0)
 
 
+def test_ranks_add_up_over_stretches_of_lines(spark, monkeypatch):
+    df = spark.createDataFrame([(line,) for line in LINES * 3], "line string").coalesce(1)
+    whole = {r.performer: r.score for r in network.ranks(df).collect()}
+    monkeypatch.setattr(network, "STRETCH", 2)
+    apart = {r.performer: r.score for r in network.ranks(df).collect()}
+    assert apart == pytest.approx(whole, rel=1e-9)
+
+
 def test_ranks_without_links_or_lines(spark):
     df = spark.createDataFrame([("a",), ("b b",)], "line string")
     assert {r.performer: round(r.score, 9) for r in network.ranks(df).collect()} == {"a": 0.5, "b": 0.5}
