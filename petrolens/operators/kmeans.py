@@ -26,6 +26,7 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +61,25 @@ def nearest(features: Column, centers: Column) -> Column:
         centers, lambda c, i: F.struct(squared_distance(c, features).alias("d"), i.alias("i"))))
 
 
+def _near(centers: dict):
+    """Like ``nearest``, for whole batches of points: a function of their group and features."""
+    known = {str(g): np.array(cs, float) for g, cs in centers.items()}
+    width = next(iter(known.values())).shape[1]
+
+    @F.arrow_udf("struct<d: double, i: int>")
+    def near(group: pa.Array, x: pa.Array) -> pa.Array:
+        points, groups = x.flatten().to_numpy(zero_copy_only=False).reshape(-1, width), group.dictionary_encode()
+        code, d, i = groups.indices.to_numpy(), np.zeros(len(x)), np.zeros(len(x), np.int32)
+        for c, name in enumerate(groups.dictionary.to_pylist()):
+            at = np.flatnonzero(code == c)
+            apart = sum((points[at, None, j] - known[str(name)][:, j]) ** 2 for j in range(width))
+            i[at] = apart.argmin(1)
+            d[at] = apart.min(1)
+        return pa.StructArray.from_arrays([pa.array(d), pa.array(i)], ["d", "i"])
+
+    return near
+
+
 @dataclass
 class KMeansModel:
     """Fitted centres per group, sorted ascending, and the refinement rounds run."""
@@ -135,7 +155,7 @@ def _start(pts: DataFrame, k, seed: int) -> dict:
     candidates: dict = {}
     for draw in range(DRAWS):
         u = (F.xxhash64("_h", F.lit(seed), F.lit(draw)).bitwiseAND(F.lit((1 << 53) - 1)) + 1) / float(1 << 53)
-        speed = nearest(F.col("_x"), group_centers(candidates, F.col("_g"))).d if candidates else F.lit(1.0)
+        speed = _near(candidates)("_g", "_x").d if candidates else F.lit(1.0)
         ringing = pts.select("_g", "_h", "_x", speed.alias("_d")).where("_d > 0").withColumn("_wait", -F.ln(u) / F.col("_d"))
         turn = F.row_number().over(Window.partitionBy("_g").orderBy("_wait", "_h", "_x"))
         take = OVERSAMPLING * (max(k.values()) if isinstance(k, dict) else int(k))
@@ -148,7 +168,7 @@ def _start(pts: DataFrame, k, seed: int) -> dict:
     if not candidates:
         return {}
     per_group = {g: k[g] if isinstance(k, dict) else int(k) for g in candidates}
-    near = nearest(F.col("_x"), group_centers(candidates, F.col("_g"))).i
+    near = _near(candidates)("_g", "_x").i
     weights = {g: np.zeros(len(c)) for g, c in candidates.items()}
     for row in pts.groupBy("_g", near.alias("_c")).agg(F.count("*").alias("n")).collect():
         weights[row["_g"]][row["_c"]] = row["n"]
@@ -181,7 +201,7 @@ def _weighted_start(x: np.ndarray, weight: np.ndarray, k: int, seed: int, restar
 
 def _lloyd_round(pts: DataFrame, centers: dict) -> dict:
     """One refinement: every point to its nearest centre, centres to the means."""
-    near = nearest(F.col("_x"), group_centers(centers, F.col("_g")))
+    near = _near(centers)("_g", "_x")
     dim = len(next(iter(c for cs in centers.values() for c in cs)))
     assigned = pts.select("_g", near.i.alias("_c"), "_x")
     sums = assigned.groupBy("_g", "_c").agg(

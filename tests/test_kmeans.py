@@ -88,3 +88,11 @@ def test_large_groups_start_from_candidates_over_all_points(spark):
             assert a == pytest.approx(b, rel=1e-9)
     # Each point is within 1 of its cloud's centre, so its squared distance is below 1.
     assert max(kmeans.costs(kmeans.assign(df, "features", fits[0], group_col="g"), "g").values()) < 20000
+
+
+def test_whole_batches_find_the_same_nearest_centre(spark):
+    centers = {1: [[0.0, 0.0], [2.0, 0.0], [0.1, 0.7]], 2: [[1.0, 1.0]]}
+    points = [(1, [1.0, 0.0]), (1, [1.5, 3.0]), (2, [0.3, 0.1]), (1, [2.0, 0.0])]
+    df = spark.createDataFrame(points, "g int, x array<double>")
+    got = df.select(kmeans._near(centers)("g", "x").alias("batch"), kmeans.nearest(F.col("x"), kmeans.group_centers(centers, F.col("g"))).alias("row"))
+    assert all(r.batch == r.row for r in got.collect())
