@@ -257,20 +257,25 @@ def _distinct_rows(batches):
         yield from table.group_by(table.column_names, use_threads=False).aggregate([]).combine_chunks().to_batches()
 
 
-def compact_cells(cells: DataFrame, max_versions: int = 3) -> DataFrame:
+def compact_cells(cells: DataFrame, max_versions: int = 3, within: str | None = None) -> DataFrame:
     """At most ``max_versions`` newest distinct versions per cell, copies once.
 
     Copies are dropped within each batch that a task reads, so even a cell
     version repeated across a third of the table reaches the shuffle once per
     batch.  Rows are then dealt by cell, once: the copies left and the rank that
     keeps the newest versions both need the rows of a cell together.
+
+    With ``within``, a column that is the same for all versions of a cell, rows
+    come out with it, and sorted by it and then by cell.
     """
-    rows = cells.select(*CELL_COLUMNS)
-    dealt = rows.mapInArrow(_distinct_rows, rows.schema).repartition(*CELL_KEY)
-    distinct = dealt.groupBy("row_key", "family", "qualifier", "version").agg(F.first("value").alias("value"))
-    w = Window.partitionBy(*CELL_KEY).orderBy(F.col("version").desc())
+    extra = [] if within is None else [within]
+    rows, key = cells.select(*extra, *CELL_COLUMNS), [*extra, *CELL_KEY]
+    fewer = rows.mapInArrow(_distinct_rows, rows.schema)
+    dealt = fewer.repartitionByRange(*key) if extra else fewer.repartition(*key)
+    distinct = dealt.groupBy(*key, "version").agg(F.first("value").alias("value"))
+    w = Window.partitionBy(*key).orderBy(F.col("version").desc())
     ranked = distinct.withColumn("_r", F.row_number().over(w))
-    return ranked.where(F.col("_r") <= max_versions).select(*CELL_COLUMNS)
+    return ranked.where(F.col("_r") <= max_versions).select(*extra, *CELL_COLUMNS)
 
 
 def distinct_values(cells: DataFrame, family: str, qualifier: str, name: str = "value") -> DataFrame:

@@ -113,8 +113,7 @@ class CellStore:
         found = C.key_ranges(C.without_deleted(newest, self.deleted()), ranges)
         if note is not None and self.cells.find(note) is not None:
             return found
-        order = ["range_no", "row_key", "family", "qualifier"]
         ends = F.broadcast(found.select("range_no", "first_key", "last_key"))
-        kept = C.compact_cells(self.versions(), max_versions).join(ends, F.col("row_key").between(F.col("first_key"), F.col("last_key"))).select("range_no", *C.CELL_COLUMNS)
-        self.cells.write(kept.repartitionByRange(*order).sortWithinPartitions(*order), note, base, apart="range_no")
+        placed = self.versions().join(ends, F.col("row_key").between(F.col("first_key"), F.col("last_key")))
+        self.cells.write(C.compact_cells(placed, max_versions, "range_no"), note, base, apart="range_no")
         return found

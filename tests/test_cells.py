@@ -88,3 +88,10 @@ def test_hot_row_key_is_combined_before_the_shuffle(spark):
     plan = C.value_filter(df, "info", "MJ", lambda v: v.isNotNull())._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
     assert F is not None
+
+
+def test_compaction_within_ranges_deals_cells_once(spark):
+    df = cells_df(spark, [("b", "info", "MJ", v, str(v)) for v in (1, 3, 2, 3)] + [("a", "info", "MJ", 1, None)])
+    kept = C.compact_cells(df.withColumn("part", F.when(F.col("row_key") == "a", 1).otherwise(0)), 2, "part")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [tuple(r) for r in kept.collect()] == [(0, "b", "info", "MJ", 3, "3"), (0, "b", "info", "MJ", 2, "2"), (1, "a", "info", "MJ", 1, None)]
