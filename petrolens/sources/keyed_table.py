@@ -57,6 +57,15 @@ def input_state(*tables: DataFrame) -> str:
     return str(uuid.uuid5(uuid.NAMESPACE_URL, json.dumps(seen)))
 
 
+def _counts(batches):
+    """Per batch: its distinct rows, and how often each occurs."""
+    import pyarrow as pa
+
+    for batch in batches:
+        counted = pa.Table.from_batches([batch]).group_by(["path", "key"], use_threads=False).aggregate([([], "count_all")])
+        yield from counted.rename_columns(["path", "key", "rows"]).combine_chunks().to_batches()
+
+
 class KeyedTable:
     """Versions of a table whose rows are found by the column ``key`` (whole numbers or text)."""
 
@@ -144,10 +153,14 @@ class KeyedTable:
     def _held(self, rows: DataFrame) -> DataFrame:
         """What each file that ``rows`` were read from holds.
 
-        Rows are counted per key first, which hashes them; the smallest and largest
-        text need sorted rows, and by then there is one row per file and key.
+        Each task counts the rows per key within one batch at a time, so it remembers
+        no keys, however large the file.  The smallest and largest text need sorted
+        rows, and by then there is one row per file and key.
         """
-        keys = rows.groupBy(F.input_file_name().alias("path"), F.col(self.key).alias("key")).agg(F.count("*").alias("rows"))
+        found = rows.select(F.input_file_name().alias("path"), F.col(self.key).alias("key"))
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        counted = found.mapInArrow(_counts, T.StructType([*found.schema, T.StructField("rows", T.LongType())])).repartition(parts, "path", "key")
+        keys = counted.groupBy("path", "key").agg(F.sum("rows").alias("rows"))
         return keys.groupBy("path").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("key").alias("keys"), F.sum("rows").alias("rows"))
 
     def _described(self, rows: DataFrame) -> list[KeyFile]:

@@ -133,3 +133,9 @@ def both_parts(tmp_path):
 def test_histories_match_sql(spark, data_root, folder, job, sql):
     ok, message = compare(job(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", sql)
     assert ok, message
+
+
+def test_describing_files_remembers_no_keys_before_they_are_dealt_out(table):
+    plan = table._held(table.read())._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.split("Exchange ")[-1]
+    assert sum(f.rows for f in table.files()) == sum(f.keys for f in table.files()) == 1000
