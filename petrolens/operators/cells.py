@@ -23,6 +23,9 @@ from petrolens.operators.paging import running_totals
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
 
+#: Cell versions that one task sorts or groups, about; larger tables are dealt to more tasks.
+SHARE = 3_000_000
+
 
 def _latest(cond: Column | None = None) -> Column:
     """Highest (version, value) among the rows of a group, optionally filtered."""
@@ -30,6 +33,33 @@ def _latest(cond: Column | None = None) -> Column:
     return F.max(s if cond is None else F.when(cond, s))
 
 
+def _tasks(cells: DataFrame, rows: int | None) -> list[int]:
+    """How many tasks ``rows`` rows need, for a repartition; nothing where Spark's own number will do."""
+    needed = -(-(rows or 0) // SHARE)
+    return [needed] if needed > int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+
+
+def _newest_rows(batches):
+    """Per batch: the newest version of each of its cells."""
+    import pyarrow as pa
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table.sort_by([(c, "descending") for c in table.column_names if c not in CELL_KEY])
+        places = table.append_column("at", pa.array(range(len(table)), pa.int64())).group_by(CELL_KEY, use_threads=False).aggregate([("at", "min")])
+        yield from table.take(places["at_min"]).combine_chunks().to_batches()
+
+
+def dealt_by_cell(cells: DataFrame, rows: int) -> DataFrame:
+    """Cell versions dealt out by cell, of which there are about ``rows``; some outdated ones are left out.
+
+    Only the newest version of each cell in a batch goes on.  So a task that reads
+    a large file sorts and remembers nothing, and a cell with very many versions
+    or copies still reaches the shuffle once per batch.
+    """
+    return cells.mapInArrow(_newest_rows, cells.schema).repartition(*_tasks(cells, rows), *CELL_KEY)
+
+
 def current_cells(cells: DataFrame) -> DataFrame:
     """Current version and value of every (row_key, family, qualifier)."""
     return (
@@ -257,7 +287,7 @@ def _distinct_rows(batches):
         yield from table.group_by(table.column_names, use_threads=False).aggregate([]).combine_chunks().to_batches()
 
 
-def compact_cells(cells: DataFrame, max_versions: int = 3, within: str | None = None) -> DataFrame:
+def compact_cells(cells: DataFrame, max_versions: int = 3, within: str | None = None, rows: int | None = None) -> DataFrame:
     """At most ``max_versions`` newest distinct versions per cell, copies once.
 
     Copies are dropped within each batch that a task reads, so even a cell
@@ -266,14 +296,17 @@ def compact_cells(cells: DataFrame, max_versions: int = 3, within: str | None =
     keeps the newest versions both need the rows of a cell together.
 
     With ``within``, a column that is the same for all versions of a cell, rows
-    come out with it, and sorted by it and then by cell.
+    come out with it, and sorted by it and then by cell.  ``rows``, the number of
+    cell versions, tells how many tasks it takes.
     """
     extra = [] if within is None else [within]
-    rows, key = cells.select(*extra, *CELL_COLUMNS), [*extra, *CELL_KEY]
-    fewer = rows.mapInArrow(_distinct_rows, rows.schema)
-    dealt = fewer.repartitionByRange(*key) if extra else fewer.repartition(*key)
-    distinct = dealt.groupBy(*key, "version").agg(F.first("value").alias("value"))
-    w = Window.partitionBy(*key).orderBy(F.col("version").desc())
+    read, key = cells.select(*extra, *CELL_COLUMNS), [*extra, *CELL_KEY]
+    fewer, tasks = read.mapInArrow(_distinct_rows, read.schema), _tasks(cells, rows)
+    dealt = fewer.repartitionByRange(*tasks, *key) if extra else fewer.repartition(*tasks, *key)
+    # Grouped by age, rows are in the order in which they are ranked, so they are sorted once.
+    age = F.coalesce(F.bitwise_not("version"), F.lit((1 << 63) - 1)).alias("_age")
+    distinct = dealt.groupBy(*key, age).agg(F.first("version").alias("version"), F.first("value").alias("value"))
+    w = Window.partitionBy(*key).orderBy("_age")
     ranked = distinct.withColumn("_r", F.row_number().over(w))
     return ranked.where(F.col("_r") <= max_versions).select(*extra, *CELL_COLUMNS)
 

@@ -139,7 +139,8 @@ def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_cells(spark: SparkSession, data_dir: str, max_versions: int = 3) -> DataFrame:
     """Keep the newest versions of each cell and publish them as a new table version."""
-    compacted = C.compact_cells(read_cells(spark, data_dir), max_versions)
+    cells = read_cells(spark, data_dir)
+    compacted = C.compact_cells(cells, max_versions, rows=cells.count())
     table = VersionedTable(spark, posixpath.join(job_dir(spark, "compact_cells", data_dir), "field_cells"))
     return table.read(table.write(compacted))
 

@@ -50,6 +50,10 @@ class CellStore:
         """
         return C.without_deleted(C.current_cells(self.cells.read() if cells is None else cells), self.deleted())
 
+    def _rows(self) -> int:
+        """How many cell versions are stored, hidden ones and copies included."""
+        return sum(f.rows for f in self.cells.files())
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Current cells of the row keys in ``keys``, from the files that can hold them."""
         wanted = keys.select("row_key")
@@ -108,12 +112,14 @@ class CellStore:
 
         A compaction with a ``note`` that an earlier one has writes nothing.
         """
-        base = self.cells.latest()
-        newest = self.cells.read().groupBy(*C.CELL_KEY).agg(F.max("version").alias("version"))  # sizes don't need the values
+        base, rows = self.cells.latest(), self._rows()
+        named = self.cells.read().select(*C.CELL_KEY, "version")  # sizes don't need the values
+        # The largest struct is found in sorted rows, which takes half the memory of a hash map of all cells.
+        newest = C.dealt_by_cell(named, rows).groupBy(*C.CELL_KEY).agg(F.max(F.struct("version"))["version"].alias("version"))
         found = C.key_ranges(C.without_deleted(newest, self.deleted()), ranges)
         if note is not None and self.cells.find(note) is not None:
             return found
         ends = F.broadcast(found.select("range_no", "first_key", "last_key"))
         placed = self.versions().join(ends, F.col("row_key").between(F.col("first_key"), F.col("last_key")))
-        self.cells.write(C.compact_cells(placed, max_versions, "range_no"), note, base, apart="range_no")
+        self.cells.write(C.compact_cells(placed, max_versions, "range_no", rows), note, base, apart="range_no")
         return found

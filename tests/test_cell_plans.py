@@ -49,3 +49,10 @@ def test_streamed_cells_need_no_state(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SJ, "job_dir", lambda *_: str(tmp_path / "job"))
     assert SJ.streaming_latest_cells(spark, str(tmp_path)).count() == 400
     assert "commits" in os.listdir(tmp_path / "job/checkpoint") and not os.path.exists(tmp_path / "job/checkpoint/state")
+
+
+def test_compaction_takes_more_tasks_for_more_cells_and_sorts_them_once(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(C, "SHARE", 20)
+    compacted = C.compact_cells(made_up(spark).withColumn("part", F.lit(1)), 3, "part", 400)
+    assert plan(compacted).count(" Sort [") == 1
+    assert compacted.rdd.getNumPartitions() == 20 and compacted.count() == 400
