@@ -60,8 +60,13 @@ def dealt_by_cell(cells: DataFrame, rows: int) -> DataFrame:
     return cells.mapInArrow(_newest_rows, cells.schema).repartition(*_tasks(cells, rows), *CELL_KEY)
 
 
-def current_cells(cells: DataFrame) -> DataFrame:
-    """Current version and value of every (row_key, family, qualifier)."""
+def current_cells(cells: DataFrame, rows: int | None = None) -> DataFrame:
+    """Current version and value of every (row_key, family, qualifier).
+
+    For a whole table, give its number of ``rows``: then no task's memory grows with the table.
+    """
+    if rows is not None:
+        cells = dealt_by_cell(cells.select(*CELL_COLUMNS), rows)
     return (
         cells.groupBy(*CELL_KEY)
         .agg(_latest().alias("cur"))

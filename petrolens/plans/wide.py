@@ -16,7 +16,8 @@ from petrolens.sources.tables import read_cells, read_table
 
 def wide_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version and value of every cell."""
-    return C.current_cells(read_cells(spark, data_dir))
+    cells = read_cells(spark, data_dir)
+    return C.current_cells(cells, cells.count())
 
 
 def wide_project(spark: SparkSession, data_dir: str, family: str = "info",

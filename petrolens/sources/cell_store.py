@@ -48,7 +48,8 @@ class CellStore:
         If a cell's highest version is hidden, so are all below it; so deletions
         are applied to one version of each cell.
         """
-        return C.without_deleted(C.current_cells(self.cells.read() if cells is None else cells), self.deleted())
+        current = C.current_cells(self.cells.read(), self._rows()) if cells is None else C.current_cells(cells)
+        return C.without_deleted(current, self.deleted())
 
     def _rows(self) -> int:
         """How many cell versions are stored, hidden ones and copies included."""

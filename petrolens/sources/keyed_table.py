@@ -31,6 +31,8 @@ from petrolens.sources.storage import list_names, read_text_file, remove_own, wr
 
 #: Column that tells, while a change looks for its rows, which file a row is in.
 FILE = "_file"
+#: Rows whose keys one task counts, at most about; larger tables are dealt to more tasks.
+COUNTED = 3_000_000
 
 
 class StaleBase(RuntimeError):
@@ -158,7 +160,7 @@ class KeyedTable:
         rows, and by then there is one row per file and key.
         """
         found = rows.select(F.input_file_name().alias("path"), F.col(self.key).alias("key"))
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // COUNTED))
         counted = found.mapInArrow(_counts, T.StructType([*found.schema, T.StructField("rows", T.LongType())])).repartition(parts, "path", "key")
         keys = counted.groupBy("path", "key").agg(F.sum("rows").alias("rows"))
         return keys.groupBy("path").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("key").alias("keys"), F.sum("rows").alias("rows"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrolens.operators import cells as C
+from petrolens.sources.cell_store import CellStore
 from petrolens.sources.keyed_table import KeyedTable
 from petrolens.streaming import jobs as SJ
 
@@ -56,3 +57,20 @@ def test_compaction_takes_more_tasks_for_more_cells_and_sorts_them_once(spark, s
     compacted = C.compact_cells(made_up(spark).withColumn("part", F.lit(1)), 3, "part", 400)
     assert plan(compacted).count(" Sort [") == 1
     assert compacted.rdd.getNumPartitions() == 20 and compacted.count() == 400
+
+
+def test_the_current_view_of_a_table_sorts_nothing_before_the_shuffle(spark, shuffled, monkeypatch, tmp_path):
+    monkeypatch.setattr(C, "SHARE", 20)
+    made_up(spark).write.parquet(str(tmp_path / "cells"))
+    view = CellStore(spark, str(tmp_path / "store")).begin(spark.read.parquet(str(tmp_path / "cells"))).current()
+    first_stage = plan(view).split("Exchange")[-1]
+    assert "FileScan" in first_stage and "Sort" not in first_stage
+    assert view.rdd.getNumPartitions() == 20 and view.count() == 400
+
+
+def test_the_current_view_of_a_table_has_the_newest_versions(spark):
+    # Made-up cells: copies, an older version, a newest value that is null, and a cell without a version.
+    rows = [("a", "info", "MJ", 2, "7"), ("a", "info", "MJ", 1, "9"), ("a", "info", "MJ", 2, "7"), ("a", "info", "NF", 3, None), ("a", "info", "NF", 2, "x"), ("b", "log", "MJ", None, "y")]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version long, value string").coalesce(1)
+    want = {("a", "info", "MJ", 2, "7"), ("a", "info", "NF", 3, None), ("b", "log", "MJ", None, "y")}
+    assert [sorted(map(str, df.collect())) for df in (C.current_cells(cells, 6), C.current_cells(cells))] == [sorted(str(r) for r in spark.createDataFrame(list(want), cells.schema).collect())] * 2
