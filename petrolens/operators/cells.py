@@ -25,6 +25,10 @@ CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
 
 #: Cell versions that one task sorts or groups, about; larger tables are dealt to more tasks.
 SHARE = 3_000_000
+#: Row keys that are sent to every task at most; more are joined by shuffle.
+SENT = 500_000
+#: Parts that a row key's cells are dealt into for such a join.
+PARTS = 16
 
 
 def _latest(cond: Column | None = None) -> Column:
@@ -95,14 +99,22 @@ def wide_project(cells: DataFrame, family: str, qualifiers: Iterable[str]) -> Da
     return pivot_current(cells, family, qualifiers)
 
 
-def row_key_lookup(cells: DataFrame, keys: DataFrame) -> DataFrame:
+def row_key_lookup(cells: DataFrame, keys: DataFrame, rows: int | None = None) -> DataFrame:
     """Current cells of the requested row keys (a one-column ``row_key`` table).
 
     Repeated keys are removed before the semi join so each cell appears once;
-    unknown keys find nothing.
+    unknown keys find nothing.  Up to ``SENT`` keys go to every task, and only the
+    cells found are shuffled.  For more keys, all cells are, each row key's in
+    ``PARTS`` parts, so that one with very many cells is not left to one task;
+    ``rows``, the number of cell versions, then tells how many tasks that takes.
     """
     wanted = keys.select("row_key").where(F.col("row_key").isNotNull()).distinct()
-    return current_cells(cells.join(wanted, "row_key", "left_semi"))
+    if wanted.limit(SENT + 1).count() <= SENT:
+        return current_cells(cells.join(F.broadcast(wanted), "row_key", "left_semi"))
+    part = F.pmod(F.xxhash64("family", "qualifier", "version", F.spark_partition_id()), F.lit(PARTS)).cast("int")
+    dealt = cells.withColumn("_part", part).repartition(*_tasks(cells, rows), "row_key", "_part")
+    in_parts = wanted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return current_cells(dealt.join(in_parts, ["row_key", "_part"], "left_semi"))
 
 
 def value_filter(cells: DataFrame, family: str, qualifier: str,

@@ -148,7 +148,7 @@ def compact_cells(spark: SparkSession, data_dir: str, max_versions: int = 3) ->
 
 def row_key_lookup(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Current cells of the requested row keys."""
-    return C.row_key_lookup(cells, keys)
+    return C.row_key_lookup(cells, keys, cells.count())
 
 
 def delete_wide_rows(spark: SparkSession, cells: DataFrame, keys: DataFrame, folder: str) -> DataFrame:

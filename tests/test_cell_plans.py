@@ -1,6 +1,7 @@
 """How cell jobs move rows, which their results don't show."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,13 @@ def test_the_current_view_of_a_table_has_the_newest_versions(spark):
     cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version long, value string").coalesce(1)
     want = {("a", "info", "MJ", 2, "7"), ("a", "info", "NF", 3, None), ("b", "log", "MJ", None, "y")}
     assert [sorted(map(str, df.collect())) for df in (C.current_cells(cells, 6), C.current_cells(cells))] == [sorted(str(r) for r in spark.createDataFrame(list(want), cells.schema).collect())] * 2
+
+
+@pytest.mark.parametrize("sent", [2, 1])
+def test_a_lookup_leaves_no_row_key_to_one_task(spark, shuffled, monkeypatch, sent):
+    monkeypatch.setattr(C, "SENT", sent)
+    cells = made_up(spark, 405).withColumn("row_key", F.when(F.col("qualifier").cast("int") < 400, "a|F|1").otherwise("b|F|1"))
+    keys = spark.createDataFrame([("a|F|1",), ("a|F|1",), ("unknown",), (None,)], "row_key string")
+    found = C.row_key_lookup(cells, keys, 405)
+    assert ("BroadcastHashJoin" if sent == 2 else "hashpartitioning(row_key, _part") in re.sub(r"#\d+L?", "", plan(found))
+    assert found.count() == 400 and {r.row_key for r in found.collect()} == {"a|F|1"}
