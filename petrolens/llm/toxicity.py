@@ -107,12 +107,21 @@ class Toxicity:
         return 1 / (1 + F.exp(-F.aggregate(weighed, F.lit(self.base), lambda a, b: a + b)))
 
 
-def typical_words(known: DataFrame, most: int = DICTIONARY_WORDS) -> tuple[list[str], list[str]]:
-    """Words typical of toxic and of ordinary documents, the most frequent last, where matches are cheapest."""
+def places_of(known: DataFrame) -> DataFrame:
+    """Every distinct ``place``: a word, a space, the word before it, and the label.
+
+    As one text, places take less room in a shuffle than as three columns; words hold no spaces.
+    """
     words = words_of(F.lower("text"))
     pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
-    places = known.select("label", F.inline(pairs).alias("word", "before")).where("word is not null").distinct()
-    counts = places.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")).where(f"toxic >= {CONTEXTS} or ordinary >= {CONTEXTS}").checkpoint()
+    places = known.select("label", F.inline(pairs).alias("word", "before")).where("word is not null")
+    return places.select(F.concat("word", F.lit(" "), "before", "label").alias("place")).distinct()
+
+
+def typical_words(known: DataFrame, most: int = DICTIONARY_WORDS) -> tuple[list[str], list[str]]:
+    """Words typical of toxic and of ordinary documents, the most frequent last, where matches are cheapest."""
+    words = places_of(known).select(F.substring_index("place", " ", 1).alias("word"), F.substring("place", -1, 1).cast("int").alias("label"))
+    counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")).where(f"toxic >= {CONTEXTS} or ordinary >= {CONTEXTS}").checkpoint()
     total = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
     share = (total[1] or 1) / (total[0] or 1)
     toxic = counts.where((F.col("toxic") >= CONTEXTS) & (F.col("toxic") * share >= CONTRAST * (F.col("ordinary") + 0.5)))

@@ -354,3 +354,8 @@ def test_held_out_labels_are_predicted(spark, data_root, job, label, least):
     scored = job(spark, f"{data_root}/sf0.1")
     right = scored.where("held_out").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0]
     assert right >= least
+
+
+def test_places_of_words_are_one_text_each(spark):
+    known = spark.createDataFrame([("a B a b", 1), ("b", 0), (" \n", 0), ("b", 0)], "text string, label int")
+    assert sorted(tuple(r) for r in toxicity.places_of(known).collect()) == [("a 1",), ("a b1",), ("b 0",), ("b a1",)]
