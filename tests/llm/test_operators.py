@@ -193,6 +193,12 @@ def test_strings_that_occur_again_are_cut(spark, odd_texts):
         assert got == want
 
 
+def test_texts_that_share_only_short_strings_stay_whole(spark):
+    texts = [prose(20 + i)[:12] + prose(7)[:45] + prose(60 + i)[:12] for i in range(30)]  # made up: 45 bytes in common, of 60 needed
+    got = repeats.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 60, 20).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in got) == list(enumerate(texts))
+
+
 def test_anchors_with_many_segments_are_compared_by_hash(spark, odd_texts, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string")
     want = rows_of(repeats.cut_repeats(docs, 60, 20), "doc_id", "kept")
