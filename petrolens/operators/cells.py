@@ -44,12 +44,16 @@ def _tasks(cells: DataFrame, rows: int | None) -> list[int]:
 
 
 def _newest_rows(batches):
-    """Per batch: the newest version of each of its cells."""
+    """Per batch: the newest version of each of its cells, column by column.
+
+    Cells of one column look alike, so side by side they compress better in the shuffle.
+    """
     import pyarrow as pa
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        table = table.sort_by([(c, "descending") for c in table.column_names if c not in CELL_KEY])
+        newest_first = [(c, "descending") for c in table.column_names if c not in CELL_KEY]
+        table = table.sort_by([("family", "ascending"), ("qualifier", "ascending"), *newest_first])
         places = table.append_column("at", pa.array(range(len(table)), pa.int64())).group_by(CELL_KEY, use_threads=False).aggregate([("at", "min")])
         yield from table.take(places["at_min"]).combine_chunks().to_batches()
 

@@ -77,6 +77,18 @@ def test_the_current_view_of_a_table_has_the_newest_versions(spark):
     assert [sorted(map(str, df.collect())) for df in (C.current_cells(cells, 6), C.current_cells(cells))] == [sorted(str(r) for r in spark.createDataFrame(list(want), cells.schema).collect())] * 2
 
 
+def test_cells_of_a_column_reach_the_shuffle_side_by_side(spark, shuffled):
+    # Made-up cells: two versions of three columns for each of 50 row keys, and a column and a value that are null.
+    rows = [(f"{k}|F|1", "info", q, v, str(k)) for k in range(50) for q in ("MJ", "NF", "YX") for v in (1, 2)]
+    rows += [("a", "info", None, 1, "x"), ("a", "info", None, 2, None)]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version long, value string").coalesce(1)
+    tasks = C.dealt_by_cell(cells, len(rows)).rdd.glom().collect()
+    columns = [[r.qualifier for r in task] for task in tasks]
+    assert sum(a != b for c in columns for a, b in zip(c, c[1:])) < 40  # of about 100 when columns are mixed
+    kept = {tuple(r) for task in tasks for r in task}
+    assert kept == {r for r in rows if r[3] == 2} and sum(map(len, tasks)) == 151
+
+
 @pytest.mark.parametrize("sent", [2, 1])
 def test_a_lookup_leaves_no_row_key_to_one_task(spark, shuffled, monkeypatch, sent):
     monkeypatch.setattr(C, "SENT", sent)
