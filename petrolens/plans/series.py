figure_series: all figures of a field's year are shuffled in one row

Symptom: The yearly series shuffled 3.9 times the size of the Parquet files it reads.
Evidence: 8.9 million cells, 12 shuffle partitions: 247 MB written and read, 171 MB of it after the records were put together. Each record became up to eight rows, one per figure, and these were shuffled twice: to pick one report per year, then to line up the years.
Fix: One row per field and year now holds all figures while the reports are picked. These rows are dealt by field, and become one row per figure only then, so lining up the years needs no further shuffle of the figures. A field has one row per year by then, so no field is too large for a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 763 -> 646 s, shuffle 2.73 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 554 -> 470 MB; at 6 GB of input CPU 3212 -> 2373 s, shuffle 17.40 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 738 -> 663 s, shuffle 2.73 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 554 -> 470 MB.

@@ -22,12 +22,15 @@ def figure_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     figures = [q for q, _ in NUMBER_QUALIFIERS]
     records = raw_records(read_cells(spark, data_dir), [YEAR_QUALIFIER, "YQTBM", *figures])
-    read = F.array(*[F.struct(F.lit(q).alias("qualifier"), finite_decimal(COLUMN_OF[q]).alias("value")) for q in figures])
-    reports = records.select("row_key", "field_code", valid_year("nf").alias("year"), F.inline(read)).where(
-        "field_code is not null and year is not null and value is not null")
-    keys = ["field_code", "qualifier"]
-    reported = reports.groupBy(*keys, "year").agg(F.min(F.struct("row_key", "value"))["value"].alias("value"))
-    return S.fill_years(reported, keys)
+    read = records.select("row_key", "field_code", valid_year("nf").alias("year"), *[finite_decimal(COLUMN_OF[q]).alias(q) for q in figures])
+    first = [F.min(F.when(F.col(q).isNotNull(), F.struct("row_key", q)))[q].alias(q) for q in figures]
+    yearly = read.where("field_code is not null and year is not null").groupBy("field_code", "year").agg(*first)
+    # A field has at most one row per year here, so all its years fit one task; dealt now, they need no shuffle per figure.
+    # Without a given number of tasks Spark would merge them by their size now, before each row becomes several.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    each = F.inline(F.array(*[F.struct(F.lit(q).alias("qualifier"), F.col(q).alias("value")) for q in figures]))
+    reported = yearly.repartition(tasks, "field_code").select("field_code", "year", each).where("value is not null")
+    return S.fill_years(reported, ["field_code", "qualifier"])
 
 
 def reading_alarms(spark: SparkSession, data_dir: str, metric: str = "ZHHSL", level: float = 90.0) -> DataFrame:

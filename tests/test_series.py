@@ -3,10 +3,12 @@
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 
 from petrolens.operators import series
+from petrolens.plans.series import figure_series
 
 
 def test_runs_cross_the_edges_of_stretches(spark):
@@ -32,6 +34,24 @@ def test_years_between_reports_lie_on_the_line(spark):
                    ("a", 2004, 3.0, False), ("a", 2005, 0.0, False), ("b", 1999, 7.0, False)]
 
 
+def test_figures_of_a_year_are_shuffled_together(spark, tmp_path):
+    # Made-up records: several of one field and year, texts that don't read, and records without a code or year.
+    records = {
+        "a1": ("F", "2000", "n/a", "5"), "a2": ("F", "2000", "1", "6"), "a3": ("F", " 2000 ", "2", None), "b": ("F", "2002", "3", None),
+        "c": ("G", "2001", None, None), "d": (None, "2001", "8", "8"), "e": ("F", "20x1", "9", "9"), "f": ("", "1999", "-0.5", " 7 "),
+    }
+    cells = [(k, "info", q, 2, v) for k, values in records.items() for q, v in zip(("YQTBM", "NF", "MJ", "ZHHSL"), values)]
+    cells += cells[:6] + [("a2", "info", "MJ", 1, "77"), ("a2", "log", "MJ", 9, "77")]
+    df = spark.createDataFrame(cells, "row_key string, family string, qualifier string, version long, value string")
+    df.write.parquet(str(tmp_path / "field_cells.parquet"))
+    got = figure_series(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [
+        ("", "MJ", 1999, -0.5, False), ("", "ZHHSL", 1999, 7.0, False), ("F", "MJ", 2000, 1.0, False), ("F", "MJ", 2001, 2.0, True),
+        ("F", "MJ", 2002, 3.0, False), ("F", "ZHHSL", 2000, 5.0, False)]
+    dealt_by = re.findall(r"hashpartitioning\((.*?), \d+\)", got._jdf.queryExecution().executedPlan().toString())
+    assert dealt_by and not any("qualifier" in keys for keys in dealt_by)
+
+
 def test_forecast_goes_on_by_the_yearly_factor(spark):
     rows = [(1, y, 100 * 0.9 ** (y - 2000)) for y in (2000, 2001, 2004)] + [(1, 2006, -5.0), (1, 2007, math.nan), (1, 2008, math.inf), (2, 2000, 5.0)]
     df = spark.createDataFrame(rows, "field long, year int, output double")
